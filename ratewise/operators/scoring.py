@@ -92,11 +92,13 @@ def rmse_histogram(
     group_cols: list[str] | None = None,
     bins: int = settings.HIST_BINS,
     width: float = settings.HIST_WIDTH,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Histogram of ``col`` over [0, bins·width] with every bin present: (groups..., bin_start, n).
 
     Bins are half-open except the last, which also holds the upper edge; NULL, NaN and
-    values outside are not counted.  Groups are the distinct values of ``group_cols``.
+    values outside are not counted.  Groups are the rows of ``groups`` when given,
+    else the distinct values of ``group_cols`` in ``values``.
     """
     spark = values.sparkSession
     group_cols = group_cols or []
@@ -106,7 +108,8 @@ def rmse_histogram(
     counts = binned.groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("n"))
     all_bins = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)).cast("array<bigint>")).alias("bin")
     if group_cols:
-        spine = values.select(*group_cols).distinct().select(*group_cols, all_bins)
+        known = groups if groups is not None else values.select(*group_cols).distinct()
+        spine = known.select(*group_cols, all_bins)
     else:
         spine = spark.range(bins).select(F.col("id").alias("bin"))
     out = spine.join(counts, [*group_cols, "bin"], "left")
