@@ -140,35 +140,72 @@ def support_sweep(deduped: DataFrame, thresholds: Iterable[int] = range(1, 21))
     )
 
 
-def stage_counts(rows: DataFrame, stage_no: int, stage: str) -> DataFrame:
-    """One row: stage_no, stage, rows, distinct non-null readers and books."""
-    return rows.agg(
-        F.lit(stage_no).cast("int").alias("stage_no"),
-        F.lit(stage).alias("stage"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct("isbn").alias("n_items"),
+def pair_stage_counts(feed: DataFrame) -> DataFrame:
+    """Feed rows per (user_id, isbn): n_raw, n_valid and n_explicit, from one scan.
+
+    Every cleaning stage up to deduplication is a filter or a per-pair reduction, so
+    its row, reader and book counts follow from this table, and the feed is read once.
+    """
+    valid = F.col("user_id").isNotNull() & has_text(F.col("isbn")) & F.col("book_rating").between(0, 10)
+    return feed.groupBy("user_id", "isbn").agg(
+        F.count(F.lit(1)).alias("n_raw"),
+        F.count_if(valid).alias("n_valid"),
+        F.count_if(valid & explicit_rating(F.col("book_rating"))).alias("n_explicit"),
     )
 
 
 def cleaning_funnel(
     feed: DataFrame,
-    valid: DataFrame,
     min_user: int = settings.MIN_USER_SUPPORT,
     min_item: int = settings.MIN_ITEM_SUPPORT,
 ) -> DataFrame:
-    """Rows, readers and books after each stage: raw, valid, explicit, deduplicated, supported."""
-    explicit = explicit_ratings(valid)
-    deduped = dedupe_ratings(explicit)
-    supported = min_support(deduped, min_user, min_item)
-    stages = [
-        stage_counts(feed.select("user_id", "isbn"), 1, "raw"),
-        stage_counts(valid, 2, "valid"),
-        stage_counts(explicit, 3, "explicit"),
-        stage_counts(deduped, 4, "deduplicated"),
-        stage_counts(supported, 5, "supported"),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    """Rows, readers and books after each stage: raw, valid, explicit, deduplicated, supported.
+
+    Readers and books are distinct non-null ids.  Stages 1-4 come from per-pair counts
+    (one scan, checkpointed); deduplication keeps exactly the pairs with an explicit
+    row, so it shares the explicit stage's readers and books.  Stage 5 applies minimum
+    support to the deduplicated pairs.
+    """
+    spark = feed.sparkSession
+    settings.ensure_checkpoint_dir(spark)
+    pairs = pair_stage_counts(feed.select("user_id", "isbn", "book_rating")).checkpoint(eager=True)
+    rows = pairs.agg(
+        F.sum("n_raw").alias("r1"), F.sum("n_valid").alias("r2"), F.sum("n_explicit").alias("r3"),
+        F.count_if(F.col("n_explicit") > 0).alias("r4"),
+    )
+
+    def distinct_per_stage(key: str, prefix: str) -> DataFrame:
+        per_key = pairs.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.max("n_valid").alias("v"), F.max("n_explicit").alias("e")
+        )
+        return per_key.agg(
+            F.count(F.lit(1)).alias(f"{prefix}1"),
+            F.count_if(F.col("v") > 0).alias(f"{prefix}2"),
+            F.count_if(F.col("e") > 0).alias(f"{prefix}3"),
+        )
+
+    deduped = pairs.where(F.col("n_explicit") > 0).select("user_id", "isbn")
+    supported = min_support(deduped.withColumn("rating", F.lit(None)), min_user, min_item)
+    last = supported.agg(
+        F.count(F.lit(1)).alias("r5"), F.countDistinct("user_id").alias("u5"), F.countDistinct("isbn").alias("i5")
+    )
+    # Four one-row aggregates joined on a constant key: a broadcast of single rows.
+    one = (
+        rows.withColumn("_k", F.lit(0))
+        .join(F.broadcast(distinct_per_stage("user_id", "u").withColumn("_k", F.lit(0))), "_k")
+        .join(F.broadcast(distinct_per_stage("isbn", "i").withColumn("_k", F.lit(0))), "_k")
+        .join(F.broadcast(last.withColumn("_k", F.lit(0))), "_k")
+    )
+    stages = F.array(
+        *[
+            F.struct(
+                F.lit(no).cast("int").alias("stage_no"),
+                F.lit(name).alias("stage"),
+                F.col(f"r{no}").cast("bigint").alias("n_rows"),
+                F.col(f"u{min(no, 3) if no < 5 else 5}").cast("bigint").alias("n_users"),
+                F.col(f"i{min(no, 3) if no < 5 else 5}").cast("bigint").alias("n_items"),
+            )
+            for no, name in [(1, "raw"), (2, "valid"), (3, "explicit"), (4, "deduplicated"), (5, "supported")]
+        ]
+    )
+    return one.select(F.explode(stages).alias("s")).select("s.*")

@@ -34,10 +34,12 @@ def dataset_counts(profiles: DataFrame, catalog: DataFrame, explicit: DataFrame)
 
 def activity_histogram(explicit: DataFrame, key: str) -> DataFrame:
     """How many keys have exactly c rows: (bin = c, n); empty bins are absent."""
-    per_key = explicit.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    return per_key.groupBy("c").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("c").alias("bin"), "n"
-    )
+    return histogram_of_counts(explicit.groupBy(key).agg(F.count(F.lit(1)).alias("c")))
+
+
+def histogram_of_counts(per_key: DataFrame) -> DataFrame:
+    """(bin, n) from per-key counts (key, c): how many keys have exactly c rows."""
+    return per_key.groupBy("c").agg(F.count(F.lit(1)).alias("n")).select(F.col("c").alias("bin"), "n")
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -60,6 +62,11 @@ def top_items(explicit: DataFrame, catalog: DataFrame, k: int = settings.TOP_K)
     first, then isbn.
     """
     per_isbn = explicit.groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return top_items_from_counts(per_isbn, catalog, k)
+
+
+def top_items_from_counts(per_isbn: DataFrame, catalog: DataFrame, k: int = settings.TOP_K) -> DataFrame:
+    """:func:`top_items` from per-isbn explicit counts (isbn, n_ratings)."""
     copies = catalog.groupBy("isbn", "book_title").agg(F.count(F.lit(1)).alias("copies"))
     groups = per_isbn.join(copies, "isbn").select(
         "isbn", "book_title", (F.col("n_ratings") * F.col("copies")).alias("n")
@@ -70,7 +77,11 @@ def top_items(explicit: DataFrame, catalog: DataFrame, k: int = settings.TOP_K)
 
 def top_users(explicit: DataFrame, k: int = settings.TOP_K) -> DataFrame:
     """The k readers with most explicit rows, ties by user_id: rank, user_id, n."""
-    per_user = explicit.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return top_users_from_counts(explicit.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), k)
+
+
+def top_users_from_counts(per_user: DataFrame, k: int = settings.TOP_K) -> DataFrame:
+    """:func:`top_users` from per-reader explicit counts (user_id, n)."""
     order = [F.col("n").desc(), F.col("user_id").asc()]
     return _ranked(per_user, order, k).select("rank", "user_id", "n")
 
@@ -124,46 +135,53 @@ def profile_report(
     """The profile as report rows: section, pos, label, n, run_date.
 
     Sections: 'users', 'books', 'ratings' (pos 0), 'user_hist' and 'book_hist'
-    (pos = activity), 'top_books' and 'top_users' (pos = rank).
+    (pos = activity), 'top_books' and 'top_users' (pos = rank).  The explicit rows are
+    reduced once to counts per (user_id, isbn), checkpointed; every section then comes
+    from per-reader or per-book sums of that table instead of another scan of the feed.
     """
+    spark = explicit.sparkSession
+    settings.ensure_checkpoint_dir(spark)
     day = F.current_date() if run_date is None else F.lit(str(run_date)).cast("date")
-    counts = dataset_counts(profiles, catalog, explicit)
-    sizes = counts.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("users").alias("section"), F.col("n_users").alias("n")),
-                F.struct(F.lit("books").alias("section"), F.col("n_books").alias("n")),
-                F.struct(F.lit("ratings").alias("section"), F.col("n_ratings").alias("n")),
-            )
-        ).alias("s")
-    ).select(
-        "s.section",
+    pairs = explicit.groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    per_user = pairs.groupBy("user_id").agg(F.sum("c").alias("c"))
+    per_isbn = pairs.groupBy("isbn").agg(F.sum("c").alias("c"))
+
+    tagged = (
+        profiles.select(F.lit(0).alias("t"), F.lit(1).cast("bigint").alias("w"))
+        .unionByName(catalog.select(F.lit(1).alias("t"), F.lit(1).cast("bigint").alias("w")))
+        .unionByName(pairs.select(F.lit(2).alias("t"), F.col("c").cast("bigint").alias("w")))
+    )
+    totals = tagged.groupBy("t").agg(F.sum("w").alias("n"))
+    names = F.element_at(F.array(F.lit("users"), F.lit("books"), F.lit("ratings")), F.col("t") + 1)
+    spine = spark.range(3).select(F.col("id").cast("int").alias("t"))
+    sizes = spine.join(totals, "t", "left").select(
+        names.alias("section"),
         F.lit(0).cast("bigint").alias("pos"),
         F.lit(None).cast("string").alias("label"),
-        "s.n",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 
-    def hist(section: str, key: str) -> DataFrame:
-        return activity_histogram(explicit, key).select(
+    def hist(section: str, counts: DataFrame) -> DataFrame:
+        return histogram_of_counts(counts).select(
             F.lit(section).alias("section"),
             F.col("bin").cast("bigint").alias("pos"),
             F.lit(None).cast("string").alias("label"),
             "n",
         )
 
-    books = top_items(explicit, catalog, k).select(
+    books = top_items_from_counts(per_isbn.withColumnRenamed("c", "n_ratings"), catalog, k).select(
         F.lit("top_books").alias("section"),
         F.col("rank").cast("bigint").alias("pos"),
         F.col("book_title").alias("label"),
         "n",
     )
-    readers = top_users(explicit, k).select(
+    readers = top_users_from_counts(per_user.withColumnRenamed("c", "n"), k).select(
         F.lit("top_users").alias("section"),
         F.col("rank").cast("bigint").alias("pos"),
         F.col("user_id").cast("string").alias("label"),
         "n",
     )
-    parts = [sizes, hist("user_hist", "user_id"), hist("book_hist", "isbn"), books, readers]
+    parts = [sizes, hist("user_hist", per_user), hist("book_hist", per_isbn), books, readers]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -59,3 +59,18 @@ def supported(
 ) -> DataFrame:
     """Deduplicated rows passing one-pass minimum support."""
     return cleaning.min_support(deduped(spark, tables_dir), min_user, min_item)
+
+
+def supported_once(
+    spark: SparkSession,
+    tables_dir: str,
+    min_user: int = settings.MIN_USER_SUPPORT,
+    min_item: int = settings.MIN_ITEM_SUPPORT,
+) -> DataFrame:
+    """Supported rows checkpointed to the shared folder, for jobs that read them twice.
+
+    Indexing and splitting both read the supported rows; materialising them once
+    replaces a second scan, deduplication shuffle and two semi-joins with a read.
+    """
+    settings.ensure_checkpoint_dir(spark)
+    return supported(spark, tables_dir, min_user, min_item).checkpoint(eager=True)

@@ -168,11 +168,9 @@ def _cv_folder(spark: SparkSession, tables_dir: str, k: int, seed: int) -> tuple
     rows = supported(spark, tables_dir)
     key = settings.run_key(_data_key(rows), k, seed, [(p.rank, p.reg, p.iterations) for p in fz.PRESETS])
     out = settings.job_path(spark, "cross_validation", key)
-    training_path = f"{out}/training"
+    training_path = f"{out}/prepared/training"
     if not settings.path_exists(spark, f"{training_path}/_SUCCESS"):
-        prepare_training_ratings(spark, tables_dir, out_dir=f"{out}/prepared", k=k, seed=seed).write.mode(
-            "overwrite"
-        ).parquet(training_path)
+        prepare_training_ratings(spark, tables_dir, out_dir=f"{out}/prepared", k=k, seed=seed)
     return out, spark.read.parquet(training_path)
 
 

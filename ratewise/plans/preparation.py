@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise import settings
 from ratewise.operators import cleaning, indexing, splits
-from ratewise.plans.common import DEDUPED_SQL, VALID_SQL, deduped, supported, supported_sql
+from ratewise.plans.common import DEDUPED_SQL, VALID_SQL, deduped, supported, supported_once, supported_sql
 from ratewise.sources import read_catalog, read_ratings_feed
 from ratewise.sources.validate import valid_ratings, write_split_feed
 
@@ -79,8 +79,7 @@ FROM t
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, readers and books after each cleaning stage."""
-    feed = read_ratings_feed(spark, tables_dir)
-    return cleaning.cleaning_funnel(feed, valid_ratings(feed))
+    return cleaning.cleaning_funnel(read_ratings_feed(spark, tables_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""
@@ -213,8 +212,14 @@ FROM ({ASSIGN_FOLDS_SQL}) a CROSS JOIN range(0, 5) f
 
 
 def fold_sizes(spark: SparkSession, tables_dir: str, k: int = settings.NUM_FOLDS) -> DataFrame:
-    """Size and cold-start exposure of each fold."""
-    return splits.fold_sizes(splits.assign_folds(supported(spark, tables_dir), k), k)
+    """Size and cold-start exposure of each fold.
+
+    The folded rows are read three times (per-fold sizes and the reader and book
+    presence tables), so they are checkpointed once.
+    """
+    settings.ensure_checkpoint_dir(spark)
+    folded = splits.assign_folds(supported(spark, tables_dir), k).checkpoint(eager=True)
+    return splits.fold_sizes(folded, k)
 
 
 FOLD_SIZES_SQL = f"""
@@ -232,7 +237,7 @@ FROM f
 
 def cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out test rows whose reader and book both occur in train rows."""
-    return splits.cold_start_coverage(splits.holdout_split(supported(spark, tables_dir)))
+    return splits.cold_start_coverage(splits.holdout_split(supported_once(spark, tables_dir)))
 
 
 COLD_START_COVERAGE_SQL = f"""

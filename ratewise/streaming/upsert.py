@@ -72,10 +72,18 @@ def explicit_by_load_day(feed: DataFrame) -> DataFrame:
     """Explicit feed rows with the UTC day they were loaded: user_id, isbn, rating, load_day."""
     ok = F.col("user_id").isNotNull() & has_text(F.col("isbn")) & explicit_rating(F.col("book_rating"))
     return feed.where(ok).select(
-        "user_id", "isbn", F.col("book_rating").alias("rating"), utc_day(F.col("loaded_at")).alias("load_day")
+        "user_id",
+        "isbn",
+        F.col("book_rating").alias("rating"),
+        utc_day(F.col("loaded_at")).alias("load_day"),
+        "loaded_at",
     )
 
 
+def _day_start(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def upsert_days(
     spark: SparkSession,
     feed: DataFrame,
@@ -85,15 +93,18 @@ def upsert_days(
     """Merge every load day after the store's last merged day, oldest first.
 
     Days are grouped ``days_per_batch`` at a time (1 = one merge per day).  Only the
-    list of pending calendar days is brought to the driver.
+    list of pending calendar days is brought to the driver.  Each batch selects its
+    rows by a ``loaded_at`` range, which the Parquet scan uses to skip row groups.
     """
     rows = explicit_by_load_day(feed)
     done = merged_through(spark, store)
-    pending = rows if done is None else rows.where(F.col("load_day") > F.lit(done))
-    days = [r["load_day"] for r in pending.select("load_day").distinct().orderBy("load_day").collect()]
+    if done is not None:
+        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(done + dt.timedelta(days=1))))
+    days = [r["load_day"] for r in rows.select("load_day").distinct().orderBy("load_day").collect()]
     for start in range(0, len(days), days_per_batch):
         chunk = days[start:start + days_per_batch]
-        batch = pending.where(F.col("load_day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        lo, hi = _day_start(chunk[0]), _day_start(chunk[-1] + dt.timedelta(days=1))
+        batch = rows.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
         merge_batch(spark, store, batch, chunk[-1])
     return current_table(spark, store)
 
@@ -102,9 +113,13 @@ def upsert_deduped_ratings(
     spark: SparkSession,
     tables_dir: str,
     store: str | None = None,
-    days_per_batch: int = 30,
+    days_per_batch: int = 92,
 ) -> DataFrame:
-    """Catch the stored deduplicated table up with the feed, merging load days in order."""
+    """Catch the stored deduplicated table up with the feed, merging load days in order.
+
+    A daily schedule passes ``days_per_batch=1``; catching up on a long backlog merges
+    about a quarter of load days at a time, which gives the same table.
+    """
     store = store or settings.job_path(spark, "deduped_store", settings.run_key(tables_dir))
     return upsert_days(spark, read_ratings_feed(spark, tables_dir), store, days_per_batch)
 
