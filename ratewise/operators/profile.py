@@ -186,3 +186,36 @@ def profile_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("run_date", day)
+
+
+def rating_value_distribution(explicit: DataFrame) -> DataFrame:
+    """(rating, n, share) for every explicit value 1..10, unused values with n = 0."""
+    spark = explicit.sparkSession
+    counts = explicit.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    values = spark.range(1, 11).select(F.col("id").cast("int").alias("rating"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    total = F.sum(n).over(Window.partitionBy())
+    return values.join(counts, "rating", "left").select(
+        "rating", n.alias("n"), (n / F.when(total > 0, total)).alias("share")
+    )
+
+
+def arrival_delay_profile(valid: DataFrame) -> DataFrame:
+    """(delay_days, n, share, cumulative_share): whole days from rated_at to loaded_at.
+
+    Per-day counts combine map-side, so only one row per delay value and partition is
+    shuffled; the final table has one row per day of delay, from 0 to the largest.
+    """
+    delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros("rated_at")) / F.lit(86_400_000_000)).cast("bigint")
+    counts = valid.select(delay.alias("delay_days")).groupBy("delay_days").agg(F.count(F.lit(1)).alias("c"))
+    bounds = counts.agg(F.max("delay_days").alias("hi"))
+    spine = bounds.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("hi"))).alias("delay_days"))
+    n = F.coalesce(F.col("c"), F.lit(0)).cast("bigint")
+    everything = Window.partitionBy()
+    running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spine.join(counts, "delay_days", "left").select(
+        "delay_days",
+        n.alias("n"),
+        (n / F.sum(n).over(everything)).alias("share"),
+        (F.sum(n).over(running) / F.sum(n).over(everything)).alias("cumulative_share"),
+    )

@@ -244,3 +244,44 @@ SELECT *, current_date AS run_date FROM (
   SELECT * FROM sizes UNION ALL SELECT * FROM uh UNION ALL SELECT * FROM bh
   UNION ALL SELECT * FROM tb UNION ALL SELECT * FROM tu)
 """
+
+
+def rating_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How explicit ratings spread over the values 1..10: rating, n, share of all explicit rows.
+
+    Every value from 1 to 10 is present, with n = 0 when unused.
+    """
+    return profile.rating_value_distribution(explicit(spark, tables_dir))
+
+
+RATING_VALUE_DISTRIBUTION_SQL = f"""
+WITH e AS ({EXPLICIT_SQL}), v AS (SELECT CAST(range AS INTEGER) AS rating FROM range(1, 11)),
+c AS (SELECT rating, count(*) AS n FROM e GROUP BY rating)
+SELECT v.rating, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / nullif((SELECT count(*) FROM e), 0)::DOUBLE AS share
+FROM v LEFT JOIN c USING (rating)
+"""
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late valid rows reach the feed: delay_days, n, share, cumulative share.
+
+    delay_days is the whole number of days from rated_at to loaded_at (floor), with
+    every delay from 0 to the largest observed present.  It shows how long streaming
+    state must stay open for late rows to be counted.
+    """
+    from ratewise.sources.validate import valid_ratings
+
+    return profile.arrival_delay_profile(valid_ratings(read_ratings_feed(spark, tables_dir)))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+WITH v AS ({VALID_SQL}),
+d AS (SELECT CAST(floor((epoch_us(loaded_at) - epoch_us(rated_at)) / 86400000000) AS BIGINT) AS delay_days FROM v),
+c AS (SELECT delay_days, count(*) AS n FROM d GROUP BY delay_days),
+r AS (SELECT range AS delay_days FROM range(0, (SELECT max(delay_days) + 1 FROM d)))
+SELECT r.delay_days, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / (SELECT count(*) FROM d)::DOUBLE AS share,
+       sum(coalesce(c.n, 0)) OVER (ORDER BY r.delay_days) / (SELECT count(*) FROM d)::DOUBLE AS cumulative_share
+FROM r LEFT JOIN c USING (delay_days)
+"""
