@@ -53,7 +53,8 @@ def min_support(
     """Rows whose reader and book both have enough rows, counted once before removal.
 
     Both key lists come from the same input; the filter is two left-semi joins, which
-    adaptive execution splits when one reader or book dominates a partition.
+    adaptive execution splits when one reader or book dominates a partition.  The input
+    is read three times, so pass a materialised DataFrame when it is costly to rebuild.
     """
     users = supported_keys(deduped, "user_id", min_user).select("user_id")
     items = supported_keys(deduped, "isbn", min_item).select("isbn")

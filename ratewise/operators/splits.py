@@ -33,13 +33,14 @@ def assign_folds(
     """
     h = keyed_digest("fold", seed, F.col("user_id"), F.col("isbn"))
     keyed = rows.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, salt_digits))
-    counts = keyed.groupBy("user_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("user_id", "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy("user_id", "_b").orderBy("_h", "isbn"))
-    numbered = keyed.withColumn("_j", local).join(offsets, ["user_id", "_b"])
+    numbered = keyed.withColumn("_j", local)
+    # Bucket sizes are read off the numbered rows, so both branches share one shuffle.
+    sizes = numbered.groupBy("user_id", "_b").agg(F.max("_j").alias("_c"))
+    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("user_id", "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
     fold = ((F.col("_off") + F.col("_j")) % F.lit(k)).cast("int")
-    return numbered.select(*rows.columns, fold.alias("fold"))
+    return numbered.join(offsets, ["user_id", "_b"]).select(*rows.columns, fold.alias("fold"))
 
 
 def fold_split(folded: DataFrame, f: int) -> DataFrame:

@@ -51,14 +51,24 @@ def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedupe_ratings(explicit(spark, tables_dir))
 
 
+def deduped_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated rows checkpointed to the shared folder.
+
+    Minimum support reads the deduplicated rows three times (the rows, reader counts
+    and book counts); materialising them once means the raw feed is scanned once.
+    """
+    settings.ensure_checkpoint_dir(spark)
+    return deduped(spark, tables_dir).checkpoint(eager=True)
+
+
 def supported(
     spark: SparkSession,
     tables_dir: str,
     min_user: int = settings.MIN_USER_SUPPORT,
     min_item: int = settings.MIN_ITEM_SUPPORT,
 ) -> DataFrame:
-    """Deduplicated rows passing one-pass minimum support."""
-    return cleaning.min_support(deduped(spark, tables_dir), min_user, min_item)
+    """Deduplicated rows passing one-pass minimum support (over checkpointed deduplicated rows)."""
+    return cleaning.min_support(deduped_once(spark, tables_dir), min_user, min_item)
 
 
 def supported_once(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratewise import settings
 from ratewise.operators import factorization as fz
 from ratewise.operators import indexing, ranking, scoring, splits
-from ratewise.plans.common import supported
+from ratewise.plans.common import supported, supported_once
 from ratewise.plans.preparation import prepare_training_ratings
 from ratewise.sources import read_catalog, read_ratings_feed
 from ratewise.sources.validate import valid_ratings
@@ -41,8 +41,7 @@ def _data_key(rows: DataFrame) -> str:
 
 def holdout_data(spark: SparkSession, tables_dir: str, seed: int = settings.SEED) -> HoldoutData:
     """Indexed supported rows split 80/20, with both id dictionaries; all checkpointed."""
-    settings.ensure_checkpoint_dir(spark)
-    rows = supported(spark, tables_dir).checkpoint(eager=True)
+    rows = supported_once(spark, tables_dir)
     users = indexing.user_index(rows).checkpoint(eager=True)
     items = indexing.item_index(rows).checkpoint(eager=True)
     split = splits.holdout_split(indexing.attach_indices(rows, users, items), seed).checkpoint(eager=True)

@@ -93,7 +93,7 @@ UNION ALL SELECT 5, 'supported', count(*), count(DISTINCT user_id), count(DISTIN
 
 def user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense reader index over supported rows: user_id, user_idx (most active first)."""
-    return indexing.user_index(supported(spark, tables_dir))
+    return indexing.user_index(supported_once(spark, tables_dir))
 
 
 USER_INDEX_SQL = f"""
@@ -104,7 +104,7 @@ FROM ({supported_sql(5, 5)}) GROUP BY user_id
 
 def item_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense book index over supported rows: isbn, item_idx (most rated first)."""
-    return indexing.item_index(supported(spark, tables_dir))
+    return indexing.item_index(supported_once(spark, tables_dir))
 
 
 ITEM_INDEX_SQL = f"""
@@ -115,8 +115,7 @@ FROM ({supported_sql(5, 5)}) GROUP BY isbn
 
 def _indexed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Supported rows (checkpointed), user index and item index."""
-    settings.ensure_checkpoint_dir(spark)
-    rows = supported(spark, tables_dir).checkpoint(eager=True)
+    rows = supported_once(spark, tables_dir)
     return rows, indexing.user_index(rows), indexing.item_index(rows)
 
 
@@ -134,7 +133,7 @@ FROM ({supported_sql(5, 5)}) s JOIN ({USER_INDEX_SQL}) u USING (user_id) JOIN ({
 
 def item_title_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed books present in the catalogue with their title: isbn, item_idx, book_title."""
-    items = indexing.item_index(supported(spark, tables_dir))
+    items = indexing.item_index(supported_once(spark, tables_dir))
     return indexing.item_title_map(items, read_catalog(spark, tables_dir))
 
 
@@ -146,7 +145,7 @@ FROM ({ITEM_INDEX_SQL}) i JOIN (SELECT isbn, min(book_title) AS book_title FROM
 
 def assign_folds(spark: SparkSession, tables_dir: str, k: int = settings.NUM_FOLDS, seed: int = settings.SEED) -> DataFrame:
     """Supported rows dealt into k folds per reader: user_id, isbn, rating, fold."""
-    return splits.assign_folds(supported(spark, tables_dir), k, seed)
+    return splits.assign_folds(supported_once(spark, tables_dir), k, seed)
 
 
 def _fold_sql(k: int = 5, seed: int = 42) -> str:
@@ -163,7 +162,7 @@ ASSIGN_FOLDS_SQL = _fold_sql()
 
 def fold_split(spark: SparkSession, tables_dir: str, f: int = 0) -> DataFrame:
     """Train and test rows of fold ``f``: user_id, isbn, rating, role."""
-    return splits.fold_split(splits.assign_folds(supported(spark, tables_dir)), f)
+    return splits.fold_split(splits.assign_folds(supported_once(spark, tables_dir)), f)
 
 
 FOLD_SPLIT_SQL = f"""
@@ -202,7 +201,7 @@ LIMIT 500
 
 def evaluation_sets(spark: SparkSession, tables_dir: str, k: int = settings.NUM_FOLDS) -> DataFrame:
     """Train and test membership of every row in every fold: fold, role, user_id, isbn."""
-    return splits.evaluation_sets(splits.assign_folds(supported(spark, tables_dir), k), k)
+    return splits.evaluation_sets(splits.assign_folds(supported_once(spark, tables_dir), k), k)
 
 
 EVALUATION_SETS_SQL = f"""
@@ -218,7 +217,7 @@ def fold_sizes(spark: SparkSession, tables_dir: str, k: int = settings.NUM_FOLDS
     presence tables), so they are checkpointed once.
     """
     settings.ensure_checkpoint_dir(spark)
-    folded = splits.assign_folds(supported(spark, tables_dir), k).checkpoint(eager=True)
+    folded = splits.assign_folds(supported_once(spark, tables_dir), k).checkpoint(eager=True)
     return splits.fold_sizes(folded, k)
 
 
