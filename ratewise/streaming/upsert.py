@@ -1,7 +1,8 @@
 """Daily merge of new explicit ratings into a stored one-rating-per-pair table.
 
 The store keeps numbered versions of the table (``data/v=<n>``) and a log of merged
-batches (``log/v=<n>``, each naming the last UTC load day it covers).  A merge reads
+batches (``log/v=<n>/last_day=<day>`` marker files naming the last UTC load day each
+version covers).  A merge reads
 the newest version, adds the batch's explicit rows, keeps the larger rating per
 (user_id, isbn) and writes the next version before logging it, so a merge that stops
 half-way leaves the newest logged version intact and is simply redone.  Keeping the
@@ -25,46 +26,54 @@ from ratewise.sources import read_ratings_feed
 STORE_SCHEMA = "user_id long, isbn string, rating int"
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    return [int(v) for v in _list_numbered(spark, f"{store}/log", "v=")]
-
-
-def _list_numbered(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def _fs(spark: SparkSession, path: str):
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def log_entries(spark: SparkSession, store: str) -> list[tuple[int, dt.date]]:
+    """(version, last load day) of every logged merge, oldest first; read by listing."""
+    jpath, fs = _fs(spark, f"{store}/log")
     if not fs.exists(jpath):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-    return sorted((n[len(prefix):] for n in names if n.startswith(prefix)), key=int)
+    entries = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marks = [m.getPath().getName() for m in fs.listStatus(status.getPath())]
+            days = [m[len("last_day="):] for m in marks if m.startswith("last_day=")]
+            if days:
+                entries.append((int(name[2:]), dt.date.fromisoformat(days[0])))
+    return sorted(entries)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """The newest logged version of the stored table (empty before the first merge)."""
-    versions = _versions(spark, store)
-    if not versions:
+    entries = log_entries(spark, store)
+    if not entries:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.parquet(f"{store}/data/v={versions[-1]}").select("user_id", "isbn", "rating")
+    return spark.read.parquet(f"{store}/data/v={entries[-1][0]}").select("user_id", "isbn", "rating")
 
 
 def merged_through(spark: SparkSession, store: str) -> dt.date | None:
     """Last load day covered by the newest logged version, or None."""
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/log/v={versions[-1]}").first()["last_day"]
+    entries = log_entries(spark, store)
+    return entries[-1][1] if entries else None
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, last_day: dt.date) -> int:
-    """Merge explicit rows (user_id, isbn, rating) into the store; returns the new version."""
-    versions = _versions(spark, store)
-    version = (versions[-1] + 1) if versions else 0
+    """Merge explicit rows (user_id, isbn, rating) into the store; returns the new version.
+
+    The new version's data is written first and its log marker
+    (``log/v=<n>/last_day=<day>``) last, so only complete versions are ever read.
+    """
+    entries = log_entries(spark, store)
+    version = (entries[-1][0] + 1) if entries else 0
     combined = current_table(spark, store).unionByName(batch.select("user_id", "isbn", "rating"))
-    merged = dedupe_ratings(combined)
-    merged.write.mode("overwrite").parquet(f"{store}/data/v={version}")
-    spark.createDataFrame([(last_day,)], "last_day date").coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/log/v={version}"
-    )
+    dedupe_ratings(combined).write.mode("overwrite").parquet(f"{store}/data/v={version}")
+    marker, fs = _fs(spark, f"{store}/log/v={version}/last_day={last_day.isoformat()}")
+    fs.create(marker, True).close()
     return version
 
 

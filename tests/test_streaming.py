@@ -64,7 +64,7 @@ def test_stream_quarantine_counts(spark, tmp_path):
     assert valid + bad == pq.read_metadata(os.path.join(src, "book_ratings.parquet")).num_rows
 
 
-@pytest.mark.parametrize("days", [1, 45])
+@pytest.mark.parametrize("days", [45, 400])
 def test_upsert_any_batches_equals_dedupe(spark, tmp_path, days):
     from ratewise.plans.common import DEDUPED_SQL
 
@@ -74,6 +74,22 @@ def test_upsert_any_batches_equals_dedupe(spark, tmp_path, days):
     assert_same(result, src, DEDUPED_SQL)
 
 
+def test_upsert_day_by_day(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ratewise.operators.cleaning import dedupe_ratings, explicit_from_feed
+    from ratewise.sources import read_ratings_feed
+
+    feed = read_ratings_feed(spark, data_dir("odd"))
+    first_days = feed.where(F.col("loaded_at") < F.lit("2023-03-01").cast("timestamp"))
+    store = str(tmp_path / "store")
+    got = upsert.upsert_days(spark, first_days, store, days_per_batch=1)
+    want = dedupe_ratings(explicit_from_feed(first_days))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    days = upsert.explicit_by_load_day(first_days).select("load_day").distinct().count()
+    assert len(upsert.log_entries(spark, store)) == days
+
+
 def test_upsert_reapply_and_resume(spark, tmp_path):
     from pyspark.sql import functions as F
 
