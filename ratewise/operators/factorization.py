@@ -53,10 +53,16 @@ def estimator(preset: Preset, seed: int = settings.SEED, blocks: int = 10) -> AL
     )
 
 
-def fit(train: DataFrame, preset: Preset, seed: int = settings.SEED, blocks: int = 10) -> ALSModel:
-    """Fit a preset on indexed rows (user_idx int, item_idx int, rating float)."""
-    settings.ensure_checkpoint_dir(train.sparkSession)
-    return estimator(preset, seed, blocks).fit(train.select("user_idx", "item_idx", "rating"))
+def fit(train: DataFrame, preset: Preset, seed: int = settings.SEED, blocks: int | None = None) -> ALSModel:
+    """Fit a preset on indexed rows (user_idx int, item_idx int, rating float).
+
+    ``blocks`` defaults to the session's ``ratewise.als.blocks`` (10 when unset); the
+    same data, seed and block count give the same model.
+    """
+    spark = train.sparkSession
+    settings.ensure_checkpoint_dir(spark)
+    n_blocks = blocks or settings.als_blocks(spark)
+    return estimator(preset, seed, n_blocks).fit(train.select("user_idx", "item_idx", "rating"))
 
 
 def predictions(model: ALSModel, rows: DataFrame) -> DataFrame:

@@ -54,7 +54,16 @@ def holdout_data(spark: SparkSession, tables_dir: str, seed: int = settings.SEED
 
 
 def _fit_presets(data: HoldoutData, presets=fz.PRESETS, seed: int = settings.SEED) -> dict[str, ALSModel]:
-    return {p.name: fz.fit(data.train, p, seed) for p in presets}
+    """Fit each preset on the hold-out train rows, as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = data.train.sparkSession
+    workers = settings.int_conf(spark, settings.CV_PARALLELISM_CONF, settings.CV_PARALLELISM)
+    if workers <= 1:
+        return {p.name: fz.fit(data.train, p, seed) for p in presets}
+    with ThreadPoolExecutor(max_workers=min(workers, len(presets))) as pool:
+        futures = {p.name: pool.submit(fz.fit, data.train, p, seed) for p in presets}
+        return {name: fut.result() for name, fut in futures.items()}
 
 
 def als_ubcf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +121,33 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _fold_result(
+    spark: SparkSession, training: DataFrame, out: str, p: fz.Preset, f: int, seed: int, blocks: int | None
+) -> None:
+    """Fit preset ``p`` without fold ``f``, score fold ``f`` and write its per-reader and fold results."""
+    done = f"{out}/metrics/model={p.name}/fold={f}"
+    train = training.where(F.col("fold") != f)
+    test = training.where(F.col("fold") == f)
+    model = fz.fit(train, p, seed, blocks)
+    scored = fz.predictions(model, test)
+    per_user = scored.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(scoring.squared_error()).alias("sse")
+    ).withColumn("rmse", F.sqrt(F.col("sse") / F.col("n")))
+    user_path = f"{out}/per_user/model={p.name}/fold={f}"
+    per_user.write.mode("overwrite").parquet(user_path)
+    stored = spark.read.parquet(user_path)
+    n_test = test.count()
+    metrics = stored.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored"),
+        F.sum("sse").alias("sse"),
+    ).select(
+        F.lit(n_test).cast("bigint").alias("n_test"),
+        "n_scored",
+        F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
+    )
+    metrics.coalesce(1).write.mode("overwrite").parquet(done)
+
+
 def cross_validate(
     spark: SparkSession,
     training: DataFrame,
@@ -119,7 +155,8 @@ def cross_validate(
     presets=fz.PRESETS,
     k: int = settings.NUM_FOLDS,
     seed: int = settings.SEED,
-    blocks: int = 10,
+    blocks: int | None = None,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """k-fold cross-validation of each preset; returns (model, fold, n_test, n_scored, rmse).
 
@@ -127,33 +164,27 @@ def cross_validate(
     the model can score, and write the per-reader (n, sse, rmse) table to
     ``out/per_user/model=<m>/fold=<f>`` and the fold's metrics to
     ``out/metrics/model=<m>/fold=<f>``.  The metrics folder is written last, so its
-    presence marks a finished fold, which a later run skips.  No model is selected.
+    presence marks a finished fold, which a later run skips.  Up to ``parallelism``
+    fits (default: the session's ``ratewise.cv.parallelism``, else 2) run at once as
+    concurrent Spark jobs.  No model is selected.
     """
-    for p in presets:
-        for f in range(k):
-            done = f"{out}/metrics/model={p.name}/fold={f}"
-            if settings.path_exists(spark, f"{done}/_SUCCESS"):
-                continue
-            train = training.where(F.col("fold") != f)
-            test = training.where(F.col("fold") == f)
-            model = fz.fit(train, p, seed, blocks)
-            scored = fz.predictions(model, test)
-            per_user = scored.groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(scoring.squared_error()).alias("sse")
-            ).withColumn("rmse", F.sqrt(F.col("sse") / F.col("n")))
-            user_path = f"{out}/per_user/model={p.name}/fold={f}"
-            per_user.write.mode("overwrite").parquet(user_path)
-            stored = spark.read.parquet(user_path)
-            n_test = test.count()
-            metrics = stored.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored"),
-                F.sum("sse").alias("sse"),
-            ).select(
-                F.lit(n_test).cast("bigint").alias("n_test"),
-                "n_scored",
-                F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
-            )
-            metrics.coalesce(1).write.mode("overwrite").parquet(done)
+    from concurrent.futures import ThreadPoolExecutor
+
+    todo = [
+        (p, f)
+        for p in presets
+        for f in range(k)
+        if not settings.path_exists(spark, f"{out}/metrics/model={p.name}/fold={f}/_SUCCESS")
+    ]
+    workers = parallelism or settings.int_conf(spark, settings.CV_PARALLELISM_CONF, settings.CV_PARALLELISM)
+    if workers <= 1 or len(todo) <= 1:
+        for p, f in todo:
+            _fold_result(spark, training, out, p, f, seed, blocks)
+    else:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = [pool.submit(_fold_result, spark, training, out, p, f, seed, blocks) for p, f in todo]
+            for fut in futures:
+                fut.result()
     names = [p.name for p in presets]
     return (
         spark.read.parquet(f"{out}/metrics")
@@ -162,10 +193,12 @@ def cross_validate(
     )
 
 
-def _cv_folder(spark: SparkSession, tables_dir: str, k: int, seed: int) -> tuple[str, DataFrame]:
+def _cv_folder(
+    spark: SparkSession, tables_dir: str, k: int, seed: int, presets=fz.PRESETS
+) -> tuple[str, DataFrame]:
     """Resumable folder of the cross-validation of these tables, and the fold-tagged rows."""
     rows = supported(spark, tables_dir)
-    key = settings.run_key(_data_key(rows), k, seed, [(p.rank, p.reg, p.iterations) for p in fz.PRESETS])
+    key = settings.run_key(_data_key(rows), k, seed, [(p.name, p.rank, p.reg, p.iterations) for p in presets])
     out = settings.job_path(spark, "cross_validation", key)
     training_path = f"{out}/prepared/training"
     if not settings.path_exists(spark, f"{training_path}/_SUCCESS"):
@@ -190,8 +223,8 @@ def cv_per_user_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _preset_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(p.name,) for p in fz.PRESETS], "model string")
+def _preset_names(spark: SparkSession, presets=fz.PRESETS) -> DataFrame:
+    return spark.createDataFrame([(p.name,) for p in presets], "model string")
 
 
 def cv_rmse_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +297,13 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return parts[0].unionByName(parts[1])
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 class RunResult(NamedTuple):
     evaluation: DataFrame
     manifest: DataFrame
@@ -277,6 +317,7 @@ def modelling_run(
     seed: int = settings.SEED,
     n_users: int = settings.SAMPLE_USERS,
     top_k: int = settings.TOP_K,
+    presets=fz.PRESETS,
 ) -> RunResult:
     """The modelling job end to end, writing every artefact under ``out_dir``.
 
@@ -287,7 +328,7 @@ def modelling_run(
     membership and the sparse rating matrix.  Returns the hold-out evaluation and a
     manifest of (artifact, path, rows).
     """
-    cv_out, training = _cv_folder(spark, tables_dir, k, seed)
+    cv_out, training = _cv_folder(spark, tables_dir, k, seed, presets)
     out = out_dir or settings.job_path(spark, "modelling_run", settings.run_key(cv_out))
     paths: dict[str, str] = {}
 
@@ -306,15 +347,15 @@ def modelling_run(
     save("item_index", items)
     save("title_map", spark.read.parquet(f"{prepared}/title_map"))
 
-    cross_validate(spark, training, f"{cv_out}/cv", k=k, seed=seed)
+    folds = cross_validate(spark, training, f"{cv_out}/cv", presets=presets, k=k, seed=seed)
     per_user = spark.read.parquet(f"{cv_out}/cv/per_user").select(
         "model", F.col("fold").cast("int").alias("fold"), "user_id", "n", "rmse"
     )
     save("cv_per_user_rmse", per_user, ["model"])
-    save("cv_fold_rmse", cross_validate(spark, training, f"{cv_out}/cv", k=k, seed=seed), ["model"])
+    save("cv_fold_rmse", folds, ["model"])
     save(
         "cv_rmse_histogram",
-        scoring.rmse_histogram(per_user, group_cols=["model"], groups=_preset_names(spark)),
+        scoring.rmse_histogram(per_user, group_cols=["model"], groups=_preset_names(spark, presets)),
     )
     save("evaluation_sets", splits.evaluation_sets(training, k), ["fold"])
 
@@ -330,8 +371,9 @@ def modelling_run(
     subset = _sampled_train_users(data, n_users, seed).select("user_idx")
     catalog = read_catalog(spark, tables_dir)
     evaluations, recs, ufs, ifs = [], [], [], []
-    for p in fz.PRESETS:
-        model = fz.fit(data.train, p, seed)
+    models = _fit_presets(data, presets, seed)
+    for p in presets:
+        model = models[p.name]
         model.write().overwrite().save(f"{out}/models/{p.name}")
         paths[f"model_{p.name}"] = f"{out}/models/{p.name}"
         evaluations.append(_evaluate(model, p.name, data))
@@ -339,12 +381,12 @@ def modelling_run(
         recs.append(titled.select(F.lit(p.name).alias("model"), "user_id", "rank", "isbn", "score", "title"))
         ufs.append(fz.user_factor_table(model, users).withColumn("model", F.lit(p.name)))
         ifs.append(fz.item_factor_table(model, items).withColumn("model", F.lit(p.name)))
-    save("final_rmse", evaluations[0].unionByName(evaluations[1]))
-    save("recommendations", recs[0].unionByName(recs[1]), ["model"])
+    save("final_rmse", _union(evaluations))
+    save("recommendations", _union(recs), ["model"])
     stored_recs = spark.read.parquet(paths["recommendations"])
     save("recommendations_wide", ranking.wide_report(stored_recs, top_k, ["model", "user_id"]), ["model"])
-    save("user_factors", ufs[0].unionByName(ufs[1]), ["model"])
-    save("item_factors", ifs[0].unionByName(ifs[1]), ["model"])
+    save("user_factors", _union(ufs), ["model"])
+    save("item_factors", _union(ifs), ["model"])
     valid = valid_ratings(read_ratings_feed(spark, tables_dir))
     save("rating_matrix", valid.groupBy("user_id", "isbn").agg(F.avg(F.col("rating").cast("double")).alias("rating")))
 

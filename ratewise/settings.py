@@ -22,6 +22,14 @@ TITLE_CHARS = 12
 HIST_BINS = 20
 HIST_WIDTH = 0.25
 
+# Session settings read by the library, with their defaults: ALS reader and book block
+# counts (fixed per deployment so that fits repeat; raise with the data size), and how
+# many cross-validation fits run at once.
+ALS_BLOCKS_CONF = "ratewise.als.blocks"
+ALS_BLOCKS = 10
+CV_PARALLELISM_CONF = "ratewise.cv.parallelism"
+CV_PARALLELISM = 2
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.sparkContext.getConf().get(key, None)
@@ -89,3 +97,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def int_conf(spark: SparkSession, key: str, default: int) -> int:
+    """An integer session setting of the library, or ``default`` when unset."""
+    value = _conf(spark, key)
+    return int(value) if value else default
+
+
+def als_blocks(spark: SparkSession) -> int:
+    """ALS block count for readers and for books (``ratewise.als.blocks``, default 10)."""
+    return int_conf(spark, ALS_BLOCKS_CONF, ALS_BLOCKS)

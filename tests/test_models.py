@@ -111,3 +111,24 @@ def test_cross_validation_resumes(spark, planted, tmp_path, monkeypatch):
     assert all(rows[f]["n_test"] == counts.get(f, 0) for f in range(3))
     per_user = spark.read.parquet(f"{out}/per_user")
     assert per_user.groupBy("fold").agg(F.sum("n")).count() == 3
+
+
+def test_modelling_run_writes_every_artifact(spark, tmp_path):
+    from tests.helpers import data_dir
+
+    tiny = (fz.Preset("a", rank=3, reg=0.1, iterations=3), fz.Preset("b", rank=2, reg=0.1, iterations=3))
+    run = modelling.modelling_run(spark, data_dir("sf0.001"), out_dir=str(tmp_path / "run"), presets=tiny)
+    names = {r["artifact"]: r["n_rows"] for r in run.manifest.collect()}
+    for want in ["user_index", "item_index", "title_map", "cv_per_user_rmse", "cv_fold_rmse", "cv_rmse_histogram",
+                 "evaluation_sets", "holdout_split", "final_rmse", "recommendations", "recommendations_wide",
+                 "user_factors", "item_factors", "rating_matrix", "model_a", "model_b"]:
+        assert want in names
+    assert names["cv_fold_rmse"] == 10 and names["cv_rmse_histogram"] == 40
+    ev = {r["model"]: r for r in run.evaluation.collect()}
+    assert set(ev) == {"a", "b"} and ev["a"]["n_train"] == ev["b"]["n_train"]
+    recs = spark.read.parquet(str(tmp_path / "run" / "recommendations"))
+    assert recs.where("title IS NULL").count() == 0
+    wide = spark.read.parquet(str(tmp_path / "run" / "recommendations_wide"))
+    assert set(wide.columns) == {"model", "user_id", *[f"book{r}" for r in range(1, 11)]}
+    factors = spark.read.parquet(str(tmp_path / "run" / "user_factors")).where("model = 'a'")
+    assert {len(r["features"]) for r in factors.collect()} == {3}
