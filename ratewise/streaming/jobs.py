@@ -191,7 +191,10 @@ def streaming_top_items(
     """
     out = _folder(spark, "streaming_top_items", tables_dir, out_dir)
     catalog = read_catalog(spark, tables_dir)
-    copies = catalog.groupBy("isbn", "book_title").agg(F.count(F.lit(1)).alias("copies"))
+    # The catalogue is a fixed table: its (isbn, title, copies) are computed once per run,
+    # not once per micro-batch.
+    settings.ensure_checkpoint_dir(spark)
+    copies = catalog.groupBy("isbn", "book_title").agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
     counts = _explicit(ratings_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     counts = counts.groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"))
     top_dir = f"{out}/top"
