@@ -40,10 +40,14 @@ def _data_key(rows: DataFrame) -> str:
 
 
 def holdout_data(spark: SparkSession, tables_dir: str, seed: int = settings.SEED) -> HoldoutData:
-    """Indexed supported rows split 80/20, with both id dictionaries; all checkpointed."""
+    """Indexed supported rows split 80/20, with both id dictionaries.
+
+    The supported rows and the split are checkpointed; the dictionaries are joins of
+    their own checkpointed numbering with a per-partition offset table.
+    """
     rows = supported_once(spark, tables_dir)
-    users = indexing.user_index(rows).checkpoint(eager=True)
-    items = indexing.item_index(rows).checkpoint(eager=True)
+    users = indexing.user_index(rows)
+    items = indexing.item_index(rows)
     split = splits.holdout_split(indexing.attach_indices(rows, users, items), seed).checkpoint(eager=True)
     return HoldoutData(
         split.where(F.col("role") == "train").drop("role"),
