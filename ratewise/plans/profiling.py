@@ -285,3 +285,35 @@ SELECT r.delay_days, coalesce(c.n, 0) AS n,
        sum(coalesce(c.n, 0)) OVER (ORDER BY r.delay_days) / (SELECT count(*) FROM d)::DOUBLE AS cumulative_share
 FROM r LEFT JOIN c USING (delay_days)
 """
+
+
+def export_profile(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date | str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the profile report as pipe-separated text and read it back.
+
+    The report rows of :func:`profile_report` are written with a header, labels cleaned
+    for one-line cells (NULL as an empty cell); the returned rows are the published
+    file read with the report's declared schema.
+    """
+    from ratewise.sources.sinks import publish, read_published_text
+
+    rows = profile.profile_report(
+        read_profiles(spark, tables_dir), read_catalog(spark, tables_dir), explicit(spark, tables_dir), run_date
+    )
+    out = out_dir or settings.job_path(spark, "export_profile", settings.run_key(tables_dir))
+    publish(rows.coalesce(1), f"{out}/profile", fmt="text")
+    schema = "section string, pos bigint, label string, n bigint, run_date date"
+    back = read_published_text(spark, f"{out}/profile", schema)
+    return back.select("section", "pos", F.coalesce(F.col("label"), F.lit("")).alias("label"), "n", "run_date")
+
+
+EXPORT_PROFILE_SQL = f"""
+SELECT section, pos,
+       replace(replace(replace(coalesce(label, ''), chr(13), ' '), chr(10), ' '), '|', chr(166)) AS label,
+       n, run_date
+FROM ({PROFILE_REPORT_SQL})
+"""

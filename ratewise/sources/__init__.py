@@ -4,6 +4,7 @@ from ratewise.sources.tables import (
     CATALOG_SCHEMA,
     PROFILES_SCHEMA,
     RATINGS_FEED_SCHEMA,
+    normalize_columns,
     read_catalog,
     read_profiles,
     read_ratings_feed,
@@ -16,6 +17,7 @@ __all__ = [
     "PROFILES_SCHEMA",
     "RATINGS_FEED_SCHEMA",
     "FeedSplit",
+    "normalize_columns",
     "quarantine_reason",
     "read_catalog",
     "read_profiles",

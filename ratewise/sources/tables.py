@@ -69,3 +69,27 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader profiles, one row per user_id."""
     return spark.read.schema(PROFILES_SCHEMA).parquet(table_path(tables_dir, PROFILES_TABLE))
+
+
+# Column names of the original book-rating exports and the library's names for them.
+ORIGINAL_COLUMN_NAMES = {
+    "User-ID": "user_id",
+    "ISBN": "isbn",
+    "Book-Rating": "book_rating",
+    "Book-Title": "book_title",
+    "Book-Author": "book_author",
+    "Year-Of-Publication": "year_of_publication",
+    "Image-URL-S": "image_url_s",
+    "Image-URL-M": "image_url_m",
+    "Image-URL-L": "image_url_l",
+}
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename the original export's hyphenated columns to the library's names.
+
+    Columns that are not in :data:`ORIGINAL_COLUMN_NAMES` keep their names, so the
+    function also accepts tables that already use the library's names.
+    """
+    present = {old: new for old, new in ORIGINAL_COLUMN_NAMES.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
