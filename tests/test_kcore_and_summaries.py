@@ -69,3 +69,23 @@ def test_heavy_items_bounds(spark):
             assert isbn not in got
     for isbn, est in got.items():
         assert abs(est - true[isbn]) <= 0.001 * n
+
+
+def test_misra_gries_bounds_on_skewed_rows(spark):
+    from ratewise.operators.summaries import heavy_items
+
+    # Made-up skewed ids: a few hot books among many rare ones, spread over partitions.
+    rng = np.random.default_rng(11)
+    hot = [f"hot{i}" for i in range(5)]
+    ids = list(rng.choice(hot, 4000)) + [f"b{i}" for i in rng.integers(0, 30000, 60000)]
+    df = spark.createDataFrame([(str(i),) for i in ids], "isbn string").repartition(6)
+    n = len(ids)
+    true = pd.Series(ids).value_counts()
+    got = {r["isbn"]: r["n_est"] for r in heavy_items(df, share=0.005, error=0.0005).collect()}
+    for isbn, c in true.items():
+        if c >= 0.005 * n:
+            assert isbn in got
+        if c < 0.004 * n:
+            assert isbn not in got
+    for isbn, est in got.items():
+        assert est <= true[isbn] and true[isbn] - est <= 0.0005 * n
