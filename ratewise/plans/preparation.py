@@ -368,4 +368,10 @@ def rating_matrix_wide(spark: SparkSession, tables_dir: str, isbns: list[str] |
         isbns = [r["isbn"] for r in top.collect()]
     wanted = valid.where(F.col("isbn").isin(isbns))
     wide = wanted.groupBy("user_id").pivot("isbn", isbns).agg(F.avg(F.col("rating").cast("double")))
-    return wide.na.fill(0.0, subset=isbns).select("user_id", *[F.col(f"`{i}`") for i in isbns])
+
+    def cell(isbn: str):
+        # Isbns are free text: quote the column name so dots and backticks stay literal.
+        quoted = "`" + isbn.replace("`", "``") + "`"
+        return F.coalesce(F.col(quoted), F.lit(0.0)).alias(isbn)
+
+    return wide.select("user_id", *[cell(i) for i in isbns])

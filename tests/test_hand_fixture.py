@@ -116,3 +116,15 @@ def test_quarantine_reasons(spark, tmp_path):
     reasons = sorted(r["reason"] for r in split.quarantine.collect())
     assert reasons == ["bad_rating", "bad_rating", "blank_isbn", "blank_isbn", "null_user"]
     assert split.valid.count() + len(reasons) == len(bad)
+
+
+def test_rating_matrix_wide_odd_names(spark, tmp_path):
+    from tests.fixtures import write_tables
+
+    # Made-up ids with a dot, a backtick and a space.
+    rows = [(1, "a.b", 4), (1, "c`d", 6), (2, "e f", 8), (2, "a.b", 0)]
+    folder = write_tables(str(tmp_path / "t"), rows, [("a.b", "t")], [1, 2])
+    wide = preparation.rating_matrix_wide(spark, folder, ["a.b", "c`d", "e f"])
+    assert wide.columns == ["user_id", "a.b", "c`d", "e f"]
+    got = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert got == {1: (4.0, 6.0, 0.0), 2: (0.0, 0.0, 8.0)}
