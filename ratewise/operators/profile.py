@@ -105,6 +105,19 @@ def catalog_duplicates(catalog: DataFrame) -> DataFrame:
     )
 
 
+def title_variants(catalog: DataFrame) -> DataFrame:
+    """Spellings of isbns listed with two or more distinct non-null titles: isbn, book_title, n_rows.
+
+    One row per (isbn, title spelling) with the catalogue rows carrying it, so a report
+    can show the spellings side by side and pick one.
+    """
+    spellings = catalog.where(F.col("book_title").isNotNull()).groupBy("isbn", "book_title").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    varied = spellings.groupBy("isbn").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("isbn")
+    return spellings.join(varied, "isbn", "left_semi")
+
+
 def uncatalogued_items(explicit: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated isbns missing from the catalogue: isbn, n (rows), n_users (distinct readers).
 

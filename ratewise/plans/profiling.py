@@ -184,6 +184,17 @@ FROM book_catalog GROUP BY isbn HAVING count(*) >= 2
 """
 
 
+def catalog_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title spellings of catalogue isbns that carry more than one: isbn, book_title, n_rows."""
+    return profile.title_variants(read_catalog(spark, tables_dir))
+
+
+CATALOG_TITLE_VARIANTS_SQL = """
+WITH s AS (SELECT isbn, book_title, count(*) AS n_rows FROM book_catalog WHERE book_title IS NOT NULL GROUP BY isbn, book_title)
+SELECT * FROM s WHERE isbn IN (SELECT isbn FROM s GROUP BY isbn HAVING count(*) >= 2)
+"""
+
+
 def uncatalogued_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated isbns the catalogue does not know: isbn, n, n_users."""
     return profile.uncatalogued_items(explicit(spark, tables_dir), read_catalog(spark, tables_dir))

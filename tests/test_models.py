@@ -132,3 +132,16 @@ def test_modelling_run_writes_every_artifact(spark, tmp_path):
     assert set(wide.columns) == {"model", "user_id", *[f"book{r}" for r in range(1, 11)]}
     factors = spark.read.parquet(str(tmp_path / "run" / "user_factors")).where("model = 'a'")
     assert {len(r["features"]) for r in factors.collect()} == {3}
+
+
+def test_real_model_scores_exactly_the_coverage_rows(spark):
+    from ratewise.plans import preparation
+    from tests.helpers import data_dir
+
+    tables = data_dir("sf0.001")
+    covered = {(r["user_id"], r["isbn"]) for r in preparation.cold_start_coverage(spark, tables).collect()}
+    pred = modelling.predict_holdout_ratings(spark, tables).collect()
+    for name in ("ubcf", "ibcf"):
+        got = {(r["user_id"], r["isbn"]) for r in pred if r["model"] == name}
+        assert got == covered
+    assert all(math.isfinite(r["prediction"]) for r in pred)
