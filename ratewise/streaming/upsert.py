@@ -1,18 +1,23 @@
 """Daily merge of new explicit ratings into a stored one-rating-per-pair table.
 
-The store keeps numbered versions of the table (``data/v=<n>``) and a log of merged
-batches (``log/v=<n>/last_day=<day>`` marker files naming the last UTC load day each
-version covers).  A merge reads
-the newest version, adds the batch's explicit rows, keeps the larger rating per
-(user_id, isbn) and writes the next version before logging it, so a merge that stops
-half-way leaves the newest logged version intact and is simply redone.  Keeping the
-larger rating is idempotent and order-free, so re-applying a batch changes nothing
-and any batch boundaries give the same final table.
+Keeping the larger rating per (user_id, isbn) is idempotent and order-free, so the
+store is merge-on-read:
+
+* every merge appends the batch's rows, deduplicated, as ``delta/seq=<n>``;
+* every ``compact_every`` merges, the current table is written as ``base/seq=<n>``;
+* the current table is the newest base plus the deltas after it, deduplicated.
+
+A merge costs a write of its own batch instead of a rewrite of the whole table.  The
+log (``log/seq=<n>/last_day=<day>``, and ``log/seq=<n>/base`` after a compaction) is a
+set of marker files written after the data they describe, so a merge or compaction
+that stops half-way is ignored and simply redone.  Re-applying a batch adds rows that
+change no maximum, and any batch boundaries give the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,13 @@ from ratewise.plans.common import DEDUPED_SQL
 from ratewise.sources import read_ratings_feed
 
 STORE_SCHEMA = "user_id long, isbn string, rating int"
+COMPACT_EVERY = 30
+
+
+class LogEntry(NamedTuple):
+    seq: int
+    last_day: dt.date
+    base: bool
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,53 +44,73 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
 
 
-def log_entries(spark: SparkSession, store: str) -> list[tuple[int, dt.date]]:
-    """(version, last load day) of every logged merge, oldest first; read by listing."""
+def _touch(spark: SparkSession, path: str) -> None:
+    marker, fs = _fs(spark, path)
+    fs.create(marker, True).close()
+
+
+def log_entries(spark: SparkSession, store: str) -> list[LogEntry]:
+    """Every logged merge, oldest first, read by listing the marker files."""
     jpath, fs = _fs(spark, f"{store}/log")
     if not fs.exists(jpath):
         return []
     entries = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marks = [m.getPath().getName() for m in fs.listStatus(status.getPath())]
-            days = [m[len("last_day="):] for m in marks if m.startswith("last_day=")]
-            if days:
-                entries.append((int(name[2:]), dt.date.fromisoformat(days[0])))
+        if not (status.isDirectory() and name.startswith("seq=")):
+            continue
+        marks = [m.getPath().getName() for m in fs.listStatus(status.getPath())]
+        days = [m[len("last_day="):] for m in marks if m.startswith("last_day=")]
+        if days:
+            entries.append(LogEntry(int(name[4:]), dt.date.fromisoformat(days[0]), "base" in marks))
     return sorted(entries)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The newest logged version of the stored table (empty before the first merge)."""
+    """The stored table: the newest base and the later deltas, one row per pair."""
     entries = log_entries(spark, store)
-    if not entries:
+    bases = [e.seq for e in entries if e.base]
+    start = bases[-1] if bases else -1
+    parts = [f"{store}/base/seq={start}"] if bases else []
+    parts += [f"{store}/delta/seq={e.seq}" for e in entries if e.seq > start]
+    if not parts:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.parquet(f"{store}/data/v={entries[-1][0]}").select("user_id", "isbn", "rating")
+    rows = spark.read.schema(STORE_SCHEMA).parquet(*parts)
+    if len(parts) == 1:
+        return rows
+    return dedupe_ratings(rows)
 
 
 def merged_through(spark: SparkSession, store: str) -> dt.date | None:
-    """Last load day covered by the newest logged version, or None."""
+    """Last load day covered by the store, or None before the first merge."""
     entries = log_entries(spark, store)
-    return entries[-1][1] if entries else None
-
+    return entries[-1].last_day if entries else None
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, last_day: dt.date) -> int:
-    """Merge explicit rows (user_id, isbn, rating) into the store; returns the new version.
 
-    The new version's data is written first and its log marker
-    (``log/v=<n>/last_day=<day>``) last, so only complete versions are ever read.
-    """
+def merge_batch(
+    spark: SparkSession,
+    store: str,
+    batch: DataFrame,
+    last_day: dt.date,
+    compact_every: int = COMPACT_EVERY,
+) -> int:
+    """Merge explicit rows (user_id, isbn, rating) into the store; returns the merge's sequence number."""
     entries = log_entries(spark, store)
-    version = (entries[-1][0] + 1) if entries else 0
-    combined = current_table(spark, store).unionByName(batch.select("user_id", "isbn", "rating"))
-    dedupe_ratings(combined).write.mode("overwrite").parquet(f"{store}/data/v={version}")
-    marker, fs = _fs(spark, f"{store}/log/v={version}/last_day={last_day.isoformat()}")
-    fs.create(marker, True).close()
-    return version
+    seq = (entries[-1].seq + 1) if entries else 0
+    dedupe_ratings(batch.select("user_id", "isbn", "rating")).write.mode("overwrite").parquet(
+        f"{store}/delta/seq={seq}"
+    )
+    _touch(spark, f"{store}/log/seq={seq}/last_day={last_day.isoformat()}")
+    bases = [e.seq for e in entries if e.base]
+    since = seq - (bases[-1] if bases else -1)
+    if since >= compact_every:
+        current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
+        _touch(spark, f"{store}/log/seq={seq}/base")
+    return seq
 
 
 def explicit_by_load_day(feed: DataFrame) -> DataFrame:
-    """Explicit feed rows with the UTC day they were loaded: user_id, isbn, rating, load_day."""
+    """Explicit feed rows with the UTC day they were loaded: user_id, isbn, rating, load_day, loaded_at."""
     ok = F.col("user_id").isNotNull() & has_text(F.col("isbn")) & explicit_rating(F.col("book_rating"))
     return feed.where(ok).select(
         "user_id",
@@ -98,6 +130,7 @@ def upsert_days(
     feed: DataFrame,
     store: str,
     days_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge every load day after the store's last merged day, oldest first.
 
@@ -114,7 +147,7 @@ def upsert_days(
         chunk = days[start:start + days_per_batch]
         lo, hi = _day_start(chunk[0]), _day_start(chunk[-1] + dt.timedelta(days=1))
         batch = rows.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        merge_batch(spark, store, batch, chunk[-1])
+        merge_batch(spark, store, batch, chunk[-1], compact_every)
     return current_table(spark, store)
 
 

@@ -83,11 +83,13 @@ def test_upsert_day_by_day(spark, tmp_path):
     feed = read_ratings_feed(spark, data_dir("odd"))
     first_days = feed.where(F.col("loaded_at") < F.lit("2023-03-01").cast("timestamp"))
     store = str(tmp_path / "store")
-    got = upsert.upsert_days(spark, first_days, store, days_per_batch=1)
+    got = upsert.upsert_days(spark, first_days, store, days_per_batch=1, compact_every=5)
     want = dedupe_ratings(explicit_from_feed(first_days))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     days = upsert.explicit_by_load_day(first_days).select("load_day").distinct().count()
-    assert len(upsert.log_entries(spark, store)) == days
+    entries = upsert.log_entries(spark, store)
+    assert len(entries) == days
+    assert [e.seq for e in entries if e.base] == [s for s in range(days) if s % 5 == 4]
 
 
 def test_upsert_reapply_and_resume(spark, tmp_path):
