@@ -3,14 +3,14 @@
 Keeping the larger rating per (user_id, isbn) is idempotent and order-free, so the
 store is merge-on-read:
 
-* every merge appends the batch's rows, deduplicated, as ``delta/seq=<n>``;
+* every merge appends the batch's explicit rows as ``delta/seq=<n>``;
 * every ``compact_every`` merges, the current table is written as ``base/seq=<n>``;
 * the current table is the newest base plus the deltas after it, deduplicated.
 
 A merge costs a write of its own batch instead of a rewrite of the whole table.  The
-log (``log/seq=<n>/last_day=<day>``, and ``log/seq=<n>/base`` after a compaction) is a
-set of marker files written after the data they describe, so a merge or compaction
-that stops half-way is ignored and simply redone.  Re-applying a batch adds rows that
+log is a folder of empty marker files (``seq=<n>,last_day=<day>`` for a merge and
+``seq=<n>,kind=base`` for a compaction) written after the data they describe, so a
+merge or compaction that stops half-way is ignored and simply redone.  Re-applying a batch adds rows that
 change no maximum, and any batch boundaries give the same table.
 """
 
@@ -50,20 +50,22 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 
 def log_entries(spark: SparkSession, store: str) -> list[LogEntry]:
-    """Every logged merge, oldest first, read by listing the marker files."""
+    """Every logged merge, oldest first, from one listing of the log's marker files."""
     jpath, fs = _fs(spark, f"{store}/log")
     if not fs.exists(jpath):
         return []
-    entries = []
+    days: dict[int, dt.date] = {}
+    bases: set[int] = set()
     for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("seq=")):
+        fields = dict(part.split("=", 1) for part in status.getPath().getName().split(",") if "=" in part)
+        if "seq" not in fields:
             continue
-        marks = [m.getPath().getName() for m in fs.listStatus(status.getPath())]
-        days = [m[len("last_day="):] for m in marks if m.startswith("last_day=")]
-        if days:
-            entries.append(LogEntry(int(name[4:]), dt.date.fromisoformat(days[0]), "base" in marks))
-    return sorted(entries)
+        seq = int(fields["seq"])
+        if "last_day" in fields:
+            days[seq] = dt.date.fromisoformat(fields["last_day"])
+        if fields.get("kind") == "base":
+            bases.add(seq)
+    return [LogEntry(seq, days[seq], seq in bases) for seq in sorted(days)]
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
@@ -71,14 +73,12 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     entries = log_entries(spark, store)
     bases = [e.seq for e in entries if e.base]
     start = bases[-1] if bases else -1
-    parts = [f"{store}/base/seq={start}"] if bases else []
-    parts += [f"{store}/delta/seq={e.seq}" for e in entries if e.seq > start]
+    deltas = [f"{store}/delta/seq={e.seq}" for e in entries if e.seq > start]
+    parts = ([f"{store}/base/seq={start}"] if bases else []) + deltas
     if not parts:
         return spark.createDataFrame([], STORE_SCHEMA)
     rows = spark.read.schema(STORE_SCHEMA).parquet(*parts)
-    if len(parts) == 1:
-        return rows
-    return dedupe_ratings(rows)
+    return dedupe_ratings(rows) if deltas else rows
 
 
 def merged_through(spark: SparkSession, store: str) -> dt.date | None:
@@ -94,18 +94,20 @@ def merge_batch(
     last_day: dt.date,
     compact_every: int = COMPACT_EVERY,
 ) -> int:
-    """Merge explicit rows (user_id, isbn, rating) into the store; returns the merge's sequence number."""
+    """Merge explicit rows (user_id, isbn, rating) into the store; returns the merge's sequence number.
+
+    The batch is appended as it is (a filter and a write, no shuffle); duplicates
+    within and across deltas are resolved when the table is read or compacted.
+    """
     entries = log_entries(spark, store)
     seq = (entries[-1].seq + 1) if entries else 0
-    dedupe_ratings(batch.select("user_id", "isbn", "rating")).write.mode("overwrite").parquet(
-        f"{store}/delta/seq={seq}"
-    )
-    _touch(spark, f"{store}/log/seq={seq}/last_day={last_day.isoformat()}")
+    batch.select("user_id", "isbn", "rating").write.mode("overwrite").parquet(f"{store}/delta/seq={seq}")
+    _touch(spark, f"{store}/log/seq={seq},last_day={last_day.isoformat()}")
     bases = [e.seq for e in entries if e.base]
     since = seq - (bases[-1] if bases else -1)
     if since >= compact_every:
         current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
-        _touch(spark, f"{store}/log/seq={seq}/base")
+        _touch(spark, f"{store}/log/seq={seq},kind=base")
     return seq
 
 
@@ -134,20 +136,39 @@ def upsert_days(
 ) -> DataFrame:
     """Merge every load day after the store's last merged day, oldest first.
 
-    Days are grouped ``days_per_batch`` at a time (1 = one merge per day).  Only the
-    list of pending calendar days is brought to the driver.  Each batch selects its
-    rows by a ``loaded_at`` range, which the Parquet scan uses to skip row groups.
+    Days are grouped ``days_per_batch`` at a time (1 = one merge per day), each group one
+    merge with its own sequence number.  All pending merges are written by one job: the
+    rows are tagged with their merge's number through a broadcast table of pending days
+    (bounded by the calendar) and written partitioned by it, replacing only those
+    partitions; the log markers follow in order, then a compaction when one is due.
+    Only the list of pending days is brought to the driver, and the pending range is a
+    ``loaded_at`` filter the Parquet scan uses to skip row groups.
     """
     rows = explicit_by_load_day(feed)
-    done = merged_through(spark, store)
-    if done is not None:
-        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(done + dt.timedelta(days=1))))
+    entries = log_entries(spark, store)
+    if entries:
+        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(entries[-1].last_day + dt.timedelta(days=1))))
     days = [r["load_day"] for r in rows.select("load_day").distinct().orderBy("load_day").collect()]
-    for start in range(0, len(days), days_per_batch):
-        chunk = days[start:start + days_per_batch]
-        lo, hi = _day_start(chunk[0]), _day_start(chunk[-1] + dt.timedelta(days=1))
-        batch = rows.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        merge_batch(spark, store, batch, chunk[-1], compact_every)
+    if not days:
+        return current_table(spark, store)
+    first = (entries[-1].seq + 1) if entries else 0
+    plan = [(day, first + i // days_per_batch) for i, day in enumerate(days)]
+    seqs = spark.createDataFrame(plan, "load_day date, seq int")
+    tagged = rows.join(F.broadcast(seqs), "load_day").select("user_id", "isbn", "rating", "seq")
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("seq").parquet(
+        f"{store}/delta"
+    )
+    last_days: dict[int, dt.date] = {}
+    for day, seq in plan:
+        last_days[seq] = day
+    bases = [e.seq for e in entries if e.base]
+    last_base = bases[-1] if bases else -1
+    for seq in sorted(last_days):
+        _touch(spark, f"{store}/log/seq={seq},last_day={last_days[seq].isoformat()}")
+        if seq - last_base >= compact_every:
+            current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
+            _touch(spark, f"{store}/log/seq={seq},kind=base")
+            last_base = seq
     return current_table(spark, store)
 
 
