@@ -22,7 +22,7 @@ from ratewise.plans.common import EXPLICIT_SQL, VALID_SQL
 from ratewise.plans.profiling import TOP_ITEMS_SQL, USER_ACTIVITY_HISTOGRAM_SQL
 from ratewise.sources import read_catalog
 from ratewise.sources.validate import quarantine_reason
-from ratewise.streaming.feed import batch_ids, latest_per_key, ratings_stream, write_batch
+from ratewise.streaming.feed import batch_ids, current_by_key, ratings_stream, write_batch, write_changes
 
 
 def _folder(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
@@ -98,24 +98,24 @@ def streaming_item_counts(
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Running count of explicit ratings per isbn: isbn, n.
 
     A streaming aggregation keeps the counts in the state store; each batch writes the
-    isbns it changed with their new totals, and the current table is the newest row
-    per isbn.
+    isbns it changed with their new totals, every ``snapshot_every`` batches a snapshot
+    of all totals is written, and the current table is the newest row per isbn.
     """
     out = _folder(spark, "streaming_item_counts", tables_dir, out_dir)
     counts = _explicit(ratings_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     counts = counts.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/changes", batch_id)
+        write_changes(df, out, batch_id, ["isbn"], ["n"], snapshot_every)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", once)
-    if not batch_ids(spark, f"{out}/changes"):
-        return spark.createDataFrame([], "isbn string, n bigint")
-    return latest_per_key(spark.read.parquet(f"{out}/changes"), ["isbn"], ["n"])
+    current = current_by_key(spark, out, ["isbn"], ["n"])
+    return current if current is not None else spark.createDataFrame([], "isbn string, n bigint")
 
 
 STREAMING_ITEM_COUNTS_SQL = f"SELECT isbn, count(*) AS n FROM ({EXPLICIT_SQL}) GROUP BY isbn"
@@ -229,6 +229,7 @@ def daily_rating_counts_stream(
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Explicit and zero ratings per UTC day of rated_at, corrected as late rows arrive.
 
@@ -243,12 +244,11 @@ def daily_rating_counts_stream(
     )
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/changes", batch_id)
+        write_changes(df, out, batch_id, ["day"], ["n_explicit", "n_zero"], snapshot_every)
 
     _run(daily.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", once)
-    if not batch_ids(spark, f"{out}/changes"):
-        return spark.createDataFrame([], "day date, n_explicit bigint, n_zero bigint")
-    return latest_per_key(spark.read.parquet(f"{out}/changes"), ["day"], ["n_explicit", "n_zero"])
+    current = current_by_key(spark, out, ["day"], ["n_explicit", "n_zero"])
+    return current if current is not None else spark.createDataFrame([], "day date, n_explicit bigint, n_zero bigint")
 
 
 DAILY_RATING_COUNTS_STREAM_SQL = f"""

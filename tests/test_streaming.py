@@ -110,3 +110,14 @@ def test_upsert_reapply_and_resume(spark, tmp_path):
     from ratewise.plans.common import DEDUPED_SQL
 
     assert_same(upsert.upsert_days(spark, feed, store, days_per_batch=200), src, DEDUPED_SQL)
+
+
+@pytest.mark.parametrize("job,sql", JOBS[1:2] + JOBS[4:5], ids=["item_counts", "daily_counts"])
+def test_snapshots_give_the_same_counts(spark, tmp_path, job, sql):
+    src = data_dir("odd")
+    feed_dir = str(tmp_path / "feed")
+    _release(_feed_parts(src, feed_dir, 5))
+    out = str(tmp_path / "out")
+    result = job(spark, feed_dir, out_dir=out, max_files_per_trigger=1, snapshot_every=2)
+    assert os.path.isdir(os.path.join(out, "base", "batch_id=3"))
+    assert_same(result, src, sql)
