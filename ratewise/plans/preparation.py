@@ -9,7 +9,7 @@ from ratewise import settings
 from ratewise.operators import cleaning, indexing, splits
 from ratewise.plans.common import DEDUPED_SQL, VALID_SQL, deduped, supported, supported_once, supported_sql
 from ratewise.sources import read_catalog, read_ratings_feed
-from ratewise.sources.validate import valid_ratings, write_split_feed
+from ratewise.sources.validate import valid_ratings, write_quarantine
 
 
 def dedupe_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,12 +292,12 @@ def prepare_training_ratings(
 
     Quarantines invalid feed rows, keeps explicit ratings, deduplicates, applies
     minimum support, indexes readers and books, deals five folds, and writes under
-    ``out_dir``: ``feed/`` (status-partitioned feed), ``training/``, ``user_index/``,
-    ``item_index/`` and ``title_map/``, each overwritten.
+    ``out_dir``: ``quarantine/`` (rejected feed rows with their reason), ``training/``,
+    ``user_index/``, ``item_index/`` and ``title_map/``, each overwritten.
     """
     out = out_dir or settings.job_path(spark, "prepare", settings.run_key(tables_dir, min_user, min_item, k, seed))
-    split = write_split_feed(read_ratings_feed(spark, tables_dir), f"{out}/feed")
-    rows = cleaning.min_support(cleaning.dedupe_ratings(cleaning.explicit_ratings(split.valid)), min_user, min_item)
+    valid = write_quarantine(read_ratings_feed(spark, tables_dir), f"{out}/quarantine")
+    rows = cleaning.min_support(cleaning.dedupe_ratings(cleaning.explicit_ratings(valid)), min_user, min_item)
     settings.ensure_checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
     users = indexing.user_index(rows)

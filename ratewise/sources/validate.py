@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import has_text
@@ -63,19 +63,41 @@ def split_feed(feed: DataFrame) -> FeedSplit:
     return FeedSplit(valid, quarantine, counts)
 
 
+REASONS = ("null_user", "blank_isbn", "bad_rating")
+
+
 def write_split_feed(feed: DataFrame, path: str) -> FeedSplit:
     """Write the feed once, partitioned by status, and return the split read back.
 
     One scan of the input writes both the valid table (``status=valid``) and the
     quarantine (every other status, which is the reason); reading a status back prunes
-    to its partition folders.
+    to its partition folders.  The counts per status are observed while writing, so
+    reporting them needs no second scan.
     """
     spark = feed.sparkSession
-    _with_status(feed).write.mode("overwrite").partitionBy("status").parquet(path)
+    observation = Observation("feed_status_counts")
+    statuses = (VALID, *REASONS)
+    tagged = _with_status(feed).observe(
+        observation, *[F.count_if(F.col("status") == s).alias(s) for s in statuses]
+    )
+    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    seen = observation.get
+    counts = spark.createDataFrame([(s, int(seen[s])) for s in statuses if seen[s]], "status string, n long")
     stored = spark.read.parquet(path)
     valid = stored.where(F.col("status") == VALID).select(
         "user_id", "isbn", F.col("book_rating").alias("rating"), "rated_at", "loaded_at"
     )
     quarantine = stored.where(F.col("status") != VALID).withColumnRenamed("status", "reason")
-    counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return FeedSplit(valid, quarantine, counts)
+
+
+def write_quarantine(feed: DataFrame, path: str) -> DataFrame:
+    """Write only the rejected rows (with their reason) and return the valid rows, lazily.
+
+    For jobs that go on to clean the valid rows, this avoids copying the whole feed:
+    the quarantine is small, and the valid rows are read again with the validity
+    filter pushed down to the scan.
+    """
+    split = split_feed(feed)
+    split.quarantine.write.mode("overwrite").parquet(path)
+    return split.valid

@@ -113,3 +113,18 @@ def test_support_sweep_matches_one_pass_support(spark, rows):
     for t in (1, 3, 7):
         s = cleaning.min_support(deduped, t, t)
         assert sweep[t] == (s.count(), s.select("user_id").distinct().count(), s.select("isbn").distinct().count())
+
+
+def test_preparation_quarantines_rejected_rows(spark, tmp_path):
+    from ratewise.plans.preparation import prepare_training_ratings
+    from ratewise.sources import read_ratings_feed, split_feed
+
+    out = str(tmp_path / "prep")
+    training = prepare_training_ratings(spark, data_dir("odd"), out_dir=out)
+    feed = read_ratings_feed(spark, data_dir("odd"))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == split_feed(feed).quarantine.count()
+    assert quarantine.count() + split_feed(feed).valid.count() == feed.count()
+    assert set(training.columns) == {"user_id", "isbn", "user_idx", "item_idx", "rating", "fold"}
+    for name in ("user_index", "item_index", "title_map", "training"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0
