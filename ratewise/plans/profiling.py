@@ -15,6 +15,22 @@ from ratewise.sources import read_catalog, read_profiles, read_ratings_feed
 from ratewise.sources.validate import write_split_feed
 
 
+def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings feed read as stored, with original export column names renamed.
+
+    Hyphenated names of the original exports ('User-ID', 'ISBN', 'Book-Rating') become
+    the library's names and the columns are cast to the declared feed schema, so files
+    in either naming feed the same jobs.
+    """
+    from ratewise.sources import RATINGS_FEED_SCHEMA, normalize_columns as rename, table_path
+
+    stored = rename(spark.read.parquet(table_path(tables_dir, "book_ratings")))
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RATINGS_FEED_SCHEMA.fields])
+
+
+NORMALIZE_COLUMNS_SQL = "SELECT user_id, isbn, book_rating, rated_at, loaded_at FROM book_ratings"
+
+
 def load_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the feed, writing valid rows and the quarantine; return the valid rows.
 
