@@ -32,13 +32,12 @@ CV_PARALLELISM = 2
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.sparkContext.getConf().get(key, None)
-    if value:
-        return value
+    """A setting from the session (set at run time or at start-up), else None."""
     try:
-        return spark.conf.get(key, None) or None
+        value = spark.conf.get(key, None)
     except Exception:
-        return None
+        value = None
+    return value or spark.sparkContext.getConf().get(key, None) or None
 
 
 def shared_root(spark: SparkSession) -> str:

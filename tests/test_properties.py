@@ -128,3 +128,14 @@ def test_preparation_quarantines_rejected_rows(spark, tmp_path):
     assert set(training.columns) == {"user_id", "isbn", "user_idx", "item_idx", "rating", "fold"}
     for name in ("user_index", "item_index", "title_map", "training"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_runtime_setting_wins(spark):
+    from ratewise import settings
+
+    spark.conf.set(settings.ALS_BLOCKS_CONF, "3")
+    try:
+        assert settings.als_blocks(spark) == 3
+    finally:
+        spark.conf.unset(settings.ALS_BLOCKS_CONF)
+    assert settings.als_blocks(spark) == settings.ALS_BLOCKS
