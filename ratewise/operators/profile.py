@@ -232,3 +232,32 @@ def arrival_delay_profile(valid: DataFrame) -> DataFrame:
         (n / F.sum(n).over(everything)).alias("share"),
         (F.sum(n).over(running) / F.sum(n).over(everything)).alias("cumulative_share"),
     )
+
+
+# Age bands of reader profiles: lower bound and label; ages outside 5..99 and NULL are 'unknown'.
+AGE_BANDS = [(5, "5-17"), (18, "18-24"), (25, "25-34"), (35, "35-44"), (45, "45-54"), (55, "55-64"), (65, "65-99")]
+
+
+def age_band(age: Column) -> Column:
+    """The band of a reader's age; NULL and implausible ages (below 5, above 99) are 'unknown'."""
+    band = F.lit("unknown")
+    for low, label in AGE_BANDS:
+        band = F.when((age >= low) & (age <= 99), F.lit(label)).otherwise(band)
+    return band
+
+
+def activity_by_age(explicit: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(age_band, n_readers, n_ratings, mean_rating) of readers with explicit ratings.
+
+    Ratings are first reduced to per-reader counts and sums, so the join with the
+    profiles sees one row per reader; readers without a profile fall in 'unknown'.
+    """
+    per_user = explicit.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum(F.col("rating").cast("bigint")).alias("s")
+    )
+    joined = per_user.join(profiles.select("user_id", "age"), "user_id", "left")
+    return joined.groupBy(age_band(F.col("age")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("n_readers"),
+        F.sum("c").cast("bigint").alias("n_ratings"),
+        (F.sum("s") / F.sum("c")).alias("mean_rating"),
+    )

@@ -344,3 +344,26 @@ SELECT section, pos,
        n, run_date
 FROM ({PROFILE_REPORT_SQL})
 """
+
+
+def activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers, explicit ratings and mean rating per reader age band: age_band, n_readers, n_ratings, mean_rating."""
+    return profile.activity_by_age(explicit(spark, tables_dir), read_profiles(spark, tables_dir))
+
+
+ACTIVITY_BY_AGE_SQL = f"""
+WITH e AS ({EXPLICIT_SQL}),
+u AS (SELECT user_id, count(*) AS c, sum(rating) AS s FROM e GROUP BY user_id),
+j AS (SELECT u.*, CASE
+        WHEN p.age >= 65 AND p.age <= 99 THEN '65-99'
+        WHEN p.age >= 55 AND p.age <= 99 THEN '55-64'
+        WHEN p.age >= 45 AND p.age <= 99 THEN '45-54'
+        WHEN p.age >= 35 AND p.age <= 99 THEN '35-44'
+        WHEN p.age >= 25 AND p.age <= 99 THEN '25-34'
+        WHEN p.age >= 18 AND p.age <= 99 THEN '18-24'
+        WHEN p.age >= 5 AND p.age <= 99 THEN '5-17'
+        ELSE 'unknown' END AS age_band
+      FROM u LEFT JOIN reader_profiles p USING (user_id))
+SELECT age_band, count(*) AS n_readers, CAST(sum(c) AS BIGINT) AS n_ratings, sum(s) / sum(c)::DOUBLE AS mean_rating
+FROM j GROUP BY age_band
+"""
