@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"ratewise.{module_name}"), func_name)
-    spark = SparkSession.builder.appName(f"ratewise {args.job}").getOrCreate()
+    # A batch run needs no web UI; leave it off.
+    spark = SparkSession.builder.appName(f"ratewise {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     publish(job(spark, args.tables_dir), args.out_path, fmt=args.format)
 
 
