@@ -39,3 +39,13 @@ def test_publish_parquet(spark, tmp_path):
     df = spark.createDataFrame([(1, "m")], "n int, model string")
     publish(df, str(tmp_path / "p"), partition_by=["model"])
     assert spark.read.parquet(str(tmp_path / "p")).count() == 1
+
+
+def test_command_line_runner(spark, tmp_path):
+    from ratewise.__main__ import main
+    from tests.helpers import data_dir
+
+    out = str(tmp_path / "top")
+    main(["plans.profiling:top_users", data_dir("sf0.001"), out])
+    got = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and 0 < len(got) <= 10
