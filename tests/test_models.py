@@ -18,8 +18,8 @@ SMALL = fz.Preset("small", rank=4, reg=0.01, iterations=10)
 @pytest.fixture(scope="module")
 def planted(spark):
     """100 readers x 60 books, half the pairs kept, rating = dot of two rank-2 factor rules."""
-    grid = spark.range(100).select(F.col("id").cast("int").alias("u")).crossJoin(
-        spark.range(60).select(F.col("id").cast("int").alias("i"))
+    grid = spark.range(100).select(
+        F.col("id").cast("int").alias("u"), F.explode(F.sequence(F.lit(0), F.lit(59))).alias("i")
     )
     kept = grid.where(F.abs(F.hash("u", "i")) % 2 == 0)
     rating = scoring.dot(scoring.stand_in_user_features(F.col("u")), scoring.stand_in_item_features(F.col("i")))
