@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m ratewise \\
-        plans.profiling:top_items <tables_dir> <out_path> [--format parquet|text]
+    python -m ratewise plans.profiling:top_items <tables_dir> <out_path> [--format parquet|text]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files ratewise.zip \\
+        ratewise/__main__.py plans.profiling:top_items <tables_dir> <out_path>
 
 The job is named as ``<module under ratewise>:<function>``; it receives the session and
 the tables folder, and its DataFrame is written to ``out_path``.
