@@ -99,15 +99,19 @@ def predict_holdout_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _evaluate(model: ALSModel, name: str, data: HoldoutData) -> DataFrame:
+def _split_sizes(data: HoldoutData) -> tuple[int, int]:
+    """Rows in the train and test sets."""
+    return data.train.count(), data.test.count()
+
+
+def _evaluate(model: ALSModel, name: str, data: HoldoutData, sizes: tuple[int, int]) -> DataFrame:
     """One row: model, n_train, n_test, n_scored and hold-out RMSE over scored rows."""
     scored = fz.predictions(model, data.test)
     err = scored.agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.sqrt(F.avg(scoring.squared_error())).alias("rmse"),
     )
-    n_train = data.train.count()
-    n_test = data.test.count()
+    n_train, n_test = sizes
     return err.select(
         F.lit(name).alias("model"),
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -121,12 +125,20 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit both presets on 80% of the rows and report their error on the other 20%."""
     data = holdout_data(spark, tables_dir)
     models = _fit_presets(data)
-    parts = [_evaluate(m, name, data) for name, m in models.items()]
+    sizes = _split_sizes(data)
+    parts = [_evaluate(m, name, data, sizes) for name, m in models.items()]
     return parts[0].unionByName(parts[1])
 
 
 def _fold_result(
-    spark: SparkSession, training: DataFrame, out: str, p: fz.Preset, f: int, seed: int, blocks: int | None
+    spark: SparkSession,
+    training: DataFrame,
+    out: str,
+    p: fz.Preset,
+    f: int,
+    seed: int,
+    blocks: int | None,
+    n_test: int,
 ) -> None:
     """Fit preset ``p`` without fold ``f``, score fold ``f`` and write its per-reader and fold results."""
     done = f"{out}/metrics/model={p.name}/fold={f}"
@@ -140,7 +152,6 @@ def _fold_result(
     user_path = f"{out}/per_user/model={p.name}/fold={f}"
     per_user.write.mode("overwrite").parquet(user_path)
     stored = spark.read.parquet(user_path)
-    n_test = test.count()
     metrics = stored.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_scored"),
         F.sum("sse").alias("sse"),
@@ -181,12 +192,19 @@ def cross_validate(
         if not settings.path_exists(spark, f"{out}/metrics/model={p.name}/fold={f}/_SUCCESS")
     ]
     workers = parallelism or settings.int_conf(spark, settings.CV_PARALLELISM_CONF, settings.CV_PARALLELISM)
+    sizes = {}
+    if todo:
+        # At most k rows: the test size of every fold from one aggregation.
+        sizes = {r["fold"]: r["n"] for r in training.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     if workers <= 1 or len(todo) <= 1:
         for p, f in todo:
-            _fold_result(spark, training, out, p, f, seed, blocks)
+            _fold_result(spark, training, out, p, f, seed, blocks, sizes.get(f, 0))
     else:
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            futures = [pool.submit(_fold_result, spark, training, out, p, f, seed, blocks) for p, f in todo]
+            futures = [
+                pool.submit(_fold_result, spark, training, out, p, f, seed, blocks, sizes.get(f, 0))
+                for p, f in todo
+            ]
             for fut in futures:
                 fut.result()
     names = [p.name for p in presets]
@@ -376,11 +394,12 @@ def modelling_run(
     catalog = read_catalog(spark, tables_dir)
     evaluations, recs, ufs, ifs = [], [], [], []
     models = _fit_presets(data, presets, seed)
+    sizes = _split_sizes(data)
     for p in presets:
         model = models[p.name]
         model.write().overwrite().save(f"{out}/models/{p.name}")
         paths[f"model_{p.name}"] = f"{out}/models/{p.name}"
-        evaluations.append(_evaluate(model, p.name, data))
+        evaluations.append(_evaluate(model, p.name, data, sizes))
         titled = ranking.titled(fz.recommendations(model, users, items, top_k, subset=subset), catalog)
         recs.append(titled.select(F.lit(p.name).alias("model"), "user_id", "rank", "isbn", "score", "title"))
         ufs.append(fz.user_factor_table(model, users).withColumn("model", F.lit(p.name)))
