@@ -139,3 +139,12 @@ def test_runtime_setting_wins(spark):
     finally:
         spark.conf.unset(settings.ALS_BLOCKS_CONF)
     assert settings.als_blocks(spark) == settings.ALS_BLOCKS
+
+
+def test_explicit_rows_push_filters_and_prune_columns(spark):
+    from ratewise.plans.common import explicit
+
+    plan = explicit(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(book_rating,1)" in plan and "LessThanOrEqual(book_rating,10)" in plan
+    read = plan[plan.index("ReadSchema"):]
+    assert "rated_at" not in read.split("\n")[0] and "loaded_at" not in read.split("\n")[0]
