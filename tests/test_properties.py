@@ -144,7 +144,11 @@ def test_runtime_setting_wins(spark):
 def test_explicit_rows_push_filters_and_prune_columns(spark):
     from ratewise.plans.common import explicit
 
-    plan = explicit(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = explicit(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(book_rating,1)" in plan and "LessThanOrEqual(book_rating,10)" in plan
     read = plan[plan.index("ReadSchema"):]
     assert "rated_at" not in read.split("\n")[0] and "loaded_at" not in read.split("\n")[0]
