@@ -80,24 +80,24 @@ def evaluation_sets(folded: DataFrame, k: int = settings.NUM_FOLDS) -> DataFrame
     return exploded.select(F.col("f").cast("int").alias("fold"), role.alias("role"), "user_id", "isbn")
 
 
-def fold_train_presence(folded: DataFrame, key: str) -> DataFrame:
-    """(key, fold, has_train): whether ``key`` has a row outside ``fold``, for the folds it
-    has rows in; computed from per-(key, fold) counts, never by materialising train sets."""
-    per_fold = folded.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("_kf"))
-    total = per_fold.groupBy(key).agg(F.sum("_kf").alias("_kt"))
-    return per_fold.join(total, key).select(
-        key, "fold", (F.col("_kt") > F.col("_kf")).alias(f"_{key}_known")
-    )
+def single_fold_keys(folded: DataFrame, key: str) -> DataFrame:
+    """(key, _<key>_alone): whether all of the key's rows lie in one fold.
+
+    A key is missing from the training rows of fold f exactly when every one of its
+    rows is in fold f, so one min/max aggregation per key decides it for every fold.
+    """
+    spans = folded.groupBy(key).agg(F.min("fold").alias("_lo"), F.max("fold").alias("_hi"))
+    return spans.select(key, (F.col("_lo") == F.col("_hi")).alias(f"_{key}_alone"))
 
 
 def scoreable_in_fold(folded: DataFrame) -> DataFrame:
     """Rows + ``scoreable``: its reader and book both have rows in other folds, i.e. a model
     trained without the row's fold knows both."""
-    users = fold_train_presence(folded, "user_id")
-    items = fold_train_presence(folded, "isbn")
-    joined = folded.join(users, ["user_id", "fold"]).join(items, ["isbn", "fold"])
-    return joined.withColumn("scoreable", F.col("_user_id_known") & F.col("_isbn_known")).drop(
-        "_user_id_known", "_isbn_known"
+    users = single_fold_keys(folded, "user_id")
+    items = single_fold_keys(folded, "isbn")
+    joined = folded.join(users, "user_id").join(items, "isbn")
+    return joined.withColumn("scoreable", ~F.col("_user_id_alone") & ~F.col("_isbn_alone")).drop(
+        "_user_id_alone", "_isbn_alone"
     )
 
 
