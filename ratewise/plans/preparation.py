@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from ratewise import settings
 from ratewise.operators import cleaning, indexing, splits
-from ratewise.plans.common import DEDUPED_SQL, VALID_SQL, deduped, supported, supported_once, supported_sql
+from ratewise.plans.common import (
+    DEDUPED_SQL,
+    VALID_SQL,
+    deduped,
+    deduped_once,
+    supported,
+    supported_once,
+    supported_sql,
+)
 from ratewise.sources import read_catalog, read_ratings_feed
 from ratewise.sources.validate import valid_ratings, write_quarantine
 
@@ -60,7 +68,7 @@ def kcore_support(spark: SparkSession, tables_dir: str, t: int = 5) -> DataFrame
 
 def support_threshold_sweep(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """Rows, readers and books surviving one-pass minimum support for t = 1..top."""
-    return cleaning.support_sweep(deduped(spark, tables_dir), range(1, top + 1))
+    return cleaning.support_sweep(deduped_once(spark, tables_dir), range(1, top + 1))
 
 
 SUPPORT_THRESHOLD_SWEEP_SQL = f"""
