@@ -305,9 +305,10 @@ def prepare_training_ratings(
     """
     out = out_dir or settings.job_path(spark, "prepare", settings.run_key(tables_dir, min_user, min_item, k, seed))
     valid = write_quarantine(read_ratings_feed(spark, tables_dir), f"{out}/quarantine")
-    rows = cleaning.min_support(cleaning.dedupe_ratings(cleaning.explicit_ratings(valid)), min_user, min_item)
     settings.ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
+    # Minimum support reads the deduplicated rows three times: materialise them once.
+    deduped_rows = cleaning.dedupe_ratings(cleaning.explicit_ratings(valid)).checkpoint(eager=True)
+    rows = cleaning.min_support(deduped_rows, min_user, min_item).checkpoint(eager=True)
     users = indexing.user_index(rows)
     items = indexing.item_index(rows)
     users.write.mode("overwrite").parquet(f"{out}/user_index")
