@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratewise import settings
@@ -73,16 +73,21 @@ def kcore_support(deduped: DataFrame, t: int = 5, max_passes: int = 1000) -> Dat
     """
     spark = deduped.sparkSession
     settings.ensure_checkpoint_dir(spark)
-    current = deduped.select("user_id", "isbn", "rating").checkpoint(eager=True)
-    size = current.count()
+
+    def materialise(df: DataFrame) -> tuple[DataFrame, int]:
+        # The row count is observed while the checkpoint is written: no extra job.
+        seen = Observation("kcore_rows")
+        stored = df.select("user_id", "isbn", "rating").observe(seen, F.count(F.lit(1)).alias("n"))
+        stored = stored.checkpoint(eager=True)
+        return stored, int(seen.get["n"])
+
+    current, size = materialise(deduped)
     for _ in range(max_passes):
         if size == 0:
             break
         users = supported_keys(current, "user_id", t).select("user_id")
         items = supported_keys(current, "isbn", t).select("isbn")
-        nxt = current.join(users, "user_id", "left_semi").join(items, "isbn", "left_semi")
-        nxt = nxt.select("user_id", "isbn", "rating").checkpoint(eager=True)
-        new_size = nxt.count()
+        nxt, new_size = materialise(current.join(users, "user_id", "left_semi").join(items, "isbn", "left_semi"))
         current = nxt
         if new_size == size:
             break
