@@ -121,3 +121,17 @@ def test_snapshots_give_the_same_counts(spark, tmp_path, job, sql):
     result = job(spark, feed_dir, out_dir=out, max_files_per_trigger=1, snapshot_every=2)
     assert os.path.isdir(os.path.join(out, "base", "batch_id=3"))
     assert_same(result, src, sql)
+
+
+def test_stream_quarantine_reasons_match_batch(spark, tmp_path):
+    from ratewise.sources import read_ratings_feed, split_feed
+
+    src = data_dir("odd")
+    feed_dir = str(tmp_path / "feed")
+    _release(_feed_parts(src, feed_dir, 3))
+    out = str(tmp_path / "out")
+    jobs.streaming_load_ratings(spark, feed_dir, out_dir=out, max_files_per_trigger=2).count()
+    streamed = {r["reason"]: r["count"] for r in jobs.quarantine_table(spark, out).groupBy("reason").count().collect()}
+    batch = split_feed(read_ratings_feed(spark, src)).quarantine
+    expected = {r["reason"]: r["count"] for r in batch.groupBy("reason").count().collect()}
+    assert streamed == expected
