@@ -28,6 +28,7 @@ class HoldoutData(NamedTuple):
     test: DataFrame
     users: DataFrame
     items: DataFrame
+    digest: str = ""
 
 
 def _data_key(rows: DataFrame) -> str:
@@ -54,6 +55,7 @@ def holdout_data(spark: SparkSession, tables_dir: str, seed: int = settings.SEED
         split.where(F.col("role") == "test").drop("role"),
         users,
         items,
+        settings.run_key(_data_key(rows), seed),
     )
 
 
@@ -70,16 +72,47 @@ def _fit_presets(data: HoldoutData, presets=fz.PRESETS, seed: int = settings.SEE
         return {name: fut.result() for name, fut in futures.items()}
 
 
+def holdout_models(
+    spark: SparkSession, data: HoldoutData, presets=fz.PRESETS, seed: int = settings.SEED
+) -> dict[str, ALSModel]:
+    """The presets fitted on the hold-out train rows, fitted once per input and kept.
+
+    Models are saved under a folder named by a digest of the supported rows, the
+    preset, the seed and the block count; a later job on the same input loads them
+    instead of fitting again.  A marker written after the save marks a complete model.
+    """
+    blocks = settings.als_blocks(spark)
+    models: dict[str, ALSModel] = {}
+    todo = []
+    for p in presets:
+        path = settings.job_path(
+            spark, "holdout_models", settings.run_key(data.digest, p.name, p.rank, p.reg, p.iterations, seed, blocks)
+        )
+        if data.digest and settings.path_exists(spark, f"{path}/_READY"):
+            models[p.name] = ALSModel.load(path)
+        else:
+            todo.append((p, path))
+    fitted = _fit_presets(data, [p for p, _ in todo], seed) if todo else {}
+    for p, path in todo:
+        model = fitted[p.name]
+        if data.digest:
+            model.write().overwrite().save(path)
+            jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_READY")
+            jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, True).close()
+        models[p.name] = model
+    return models
+
+
 def als_ubcf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of the 'ubcf' preset (rank 50, λ 0.01) fitted on hold-out train rows."""
     data = holdout_data(spark, tables_dir)
-    return fz.factor_table(fz.fit(data.train, fz.UBCF), data.users, data.items)
+    return fz.factor_table(holdout_models(spark, data, [fz.UBCF])["ubcf"], data.users, data.items)
 
 
 def als_ibcf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of the 'ibcf' preset (rank 20, λ 0.1) fitted on hold-out train rows."""
     data = holdout_data(spark, tables_dir)
-    return fz.factor_table(fz.fit(data.train, fz.IBCF), data.users, data.items)
+    return fz.factor_table(holdout_models(spark, data, [fz.IBCF])["ibcf"], data.users, data.items)
 
 
 def _scored(model: ALSModel, name: str, test: DataFrame) -> DataFrame:
@@ -91,7 +124,7 @@ def _scored(model: ALSModel, name: str, test: DataFrame) -> DataFrame:
 def predict_holdout_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both presets' predictions for hold-out rows they can score: model, user_id, isbn, rating, prediction."""
     data = holdout_data(spark, tables_dir)
-    models = _fit_presets(data)
+    models = holdout_models(spark, data)
     out = None
     for name, model in models.items():
         part = _scored(model, name, data.test)
@@ -124,7 +157,7 @@ def _evaluate(model: ALSModel, name: str, data: HoldoutData, sizes: tuple[int, i
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit both presets on 80% of the rows and report their error on the other 20%."""
     data = holdout_data(spark, tables_dir)
-    models = _fit_presets(data)
+    models = holdout_models(spark, data)
     sizes = _split_sizes(data)
     parts = [_evaluate(m, name, data, sizes) for name, m in models.items()]
     return parts[0].unionByName(parts[1])
@@ -269,7 +302,7 @@ def recommend_top_k(
     subset = _sampled_train_users(data, n, settings.SEED).select("user_idx")
     catalog = read_catalog(spark, tables_dir)
     out = None
-    for name, model in _fit_presets(data).items():
+    for name, model in holdout_models(spark, data).items():
         recs = fz.recommendations(model, data.users, data.items, k, subset=subset)
         part = ranking.titled(recs, catalog).select(
             F.lit(name).alias("model"), "user_id", "rank", "isbn", "score", "title"
@@ -282,7 +315,7 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, k: int = settings.
     """Top-k books for every reader each preset knows: model, user_id, rank, isbn, score."""
     data = holdout_data(spark, tables_dir)
     out = None
-    for name, model in _fit_presets(data).items():
+    for name, model in holdout_models(spark, data).items():
         part = fz.recommendations(model, data.users, data.items, k).select(
             F.lit(name).alias("model"), "user_id", "rank", "isbn", "score"
         )
@@ -293,13 +326,13 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, k: int = settings.
 def user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader factors of the fitted 'ubcf' preset: user_id, user_idx, features."""
     data = holdout_data(spark, tables_dir)
-    return fz.user_factor_table(fz.fit(data.train, fz.UBCF), data.users)
+    return fz.user_factor_table(holdout_models(spark, data, [fz.UBCF])["ubcf"], data.users)
 
 
 def item_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book factors of the fitted 'ibcf' preset: isbn, item_idx, features."""
     data = holdout_data(spark, tables_dir)
-    return fz.item_factor_table(fz.fit(data.train, fz.IBCF), data.items)
+    return fz.item_factor_table(holdout_models(spark, data, [fz.IBCF])["ibcf"], data.items)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -307,7 +340,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     data = holdout_data(spark, tables_dir)
     out = out_dir or settings.job_path(spark, "models", settings.run_key(tables_dir))
     parts = []
-    for name, model in _fit_presets(data).items():
+    for name, model in holdout_models(spark, data).items():
         path = f"{out}/{name}"
         model.write().overwrite().save(path)
         loaded = ALSModel.load(path)
