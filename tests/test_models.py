@@ -145,3 +145,19 @@ def test_real_model_scores_exactly_the_coverage_rows(spark):
         got = {(r["user_id"], r["isbn"]) for r in pred if r["model"] == name}
         assert got == covered
     assert all(math.isfinite(r["prediction"]) for r in pred)
+
+
+def test_holdout_models_are_fitted_once(spark, monkeypatch):
+    from tests.helpers import data_dir
+
+    data = modelling.holdout_data(spark, data_dir("sf0.001"))
+    tiny = [fz.Preset("tiny", rank=2, reg=0.1, iterations=2)]
+    first = modelling.holdout_models(spark, data, tiny)["tiny"]
+    calls = []
+    real_fit = fz.fit
+    monkeypatch.setattr(fz, "fit", lambda *a, **kw: calls.append(1) or real_fit(*a, **kw))
+    again = modelling.holdout_models(spark, data, tiny)["tiny"]
+    assert calls == []
+    a = {(r["user_id"], r["isbn"]): r["prediction"] for r in fz.predictions(first, data.test).collect()}
+    b = {(r["user_id"], r["isbn"]): r["prediction"] for r in fz.predictions(again, data.test).collect()}
+    assert a == b
