@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise import settings
 from ratewise.functions.columns import explicit_rating, has_text
+from ratewise.operators.stored import stored
 
 
 def explicit_ratings(valid: DataFrame) -> DataFrame:
@@ -52,18 +53,19 @@ def min_support(
 ) -> DataFrame:
     """Rows whose reader and book both have enough rows, counted once before removal.
 
-    Both key lists come from the same input; the filter is two left-semi joins, which
-    adaptive execution splits when one reader or book dominates a partition.  The input
-    is read three times, so pass a materialised DataFrame when it is costly to rebuild.
+    Both key lists come from the same input and are written before the two left-semi
+    joins, so that adaptive execution can split a reader or book that dominates a
+    partition.  The input is read three times, so pass a materialised DataFrame when it
+    is costly to rebuild.
     """
-    users = supported_keys(deduped, "user_id", min_user).select("user_id")
-    items = supported_keys(deduped, "isbn", min_item).select("isbn")
+    users = stored(supported_keys(deduped, "user_id", min_user).select("user_id"), "supported-readers")
+    items = stored(supported_keys(deduped, "isbn", min_item).select("isbn"), "supported-books")
     return deduped.join(users, "user_id", "left_semi").join(items, "isbn", "left_semi").select(
         "user_id", "isbn", "rating"
     )
 
 
-def kcore_support(deduped: DataFrame, t: int = 5, max_passes: int = 1000) -> DataFrame:
+def kcore_support(deduped: DataFrame, t: int = 5) -> DataFrame:
     """Repeat minimum support until every remaining reader and book has ``t`` rows.
 
     Each pass removes all rows whose reader or book has fewer than ``t`` remaining
@@ -82,18 +84,11 @@ def kcore_support(deduped: DataFrame, t: int = 5, max_passes: int = 1000) -> Dat
         return stored, int(seen.get["n"])
 
     current, size = materialise(deduped)
-    for _ in range(max_passes):
-        if size == 0:
-            break
-        users = supported_keys(current, "user_id", t).select("user_id")
-        items = supported_keys(current, "isbn", t).select("isbn")
-        nxt, new_size = materialise(current.join(users, "user_id", "left_semi").join(items, "isbn", "left_semi"))
-        current = nxt
+    while size:
+        current, new_size = materialise(min_support(current, t, t))
         if new_size == size:
             break
         size = new_size
-    else:
-        raise RuntimeError(f"k-core did not settle within {max_passes} passes")
     return current
 
 
@@ -108,8 +103,8 @@ def support_sweep(deduped: DataFrame, thresholds: Iterable[int] = range(1, 21))
     spark = deduped.sparkSession
     ts = sorted(set(int(t) for t in thresholds))
     top = ts[-1]
-    user_n = deduped.groupBy("user_id").agg(F.count(F.lit(1)).alias("nu"))
-    item_n = deduped.groupBy("isbn").agg(F.count(F.lit(1)).alias("ni"))
+    user_n = stored(deduped.groupBy("user_id").agg(F.count(F.lit(1)).alias("nu")), "reader-counts")
+    item_n = stored(deduped.groupBy("isbn").agg(F.count(F.lit(1)).alias("ni")), "book-counts")
     rows = (
         deduped.select("user_id", "isbn")
         .join(user_n, "user_id")
@@ -176,7 +171,7 @@ def cleaning_funnel(
     settings.ensure_checkpoint_dir(spark)
     pairs = pair_stage_counts(feed.select("user_id", "isbn", "book_rating")).checkpoint(eager=True)
     rows = pairs.agg(
-        F.sum("n_raw").alias("r1"), F.sum("n_valid").alias("r2"), F.sum("n_explicit").alias("r3"),
+        *(F.coalesce(F.sum(n), F.lit(0)).alias(r) for n, r in (("n_raw", "r1"), ("n_valid", "r2"), ("n_explicit", "r3"))),
         F.count_if(F.col("n_explicit") > 0).alias("r4"),
     )
 

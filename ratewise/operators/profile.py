@@ -121,15 +121,14 @@ def title_variants(catalog: DataFrame) -> DataFrame:
 def uncatalogued_items(explicit: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated isbns missing from the catalogue: isbn, n (rows), n_users (distinct readers).
 
-    Rows are first reduced to (isbn, user_id) counts, so the anti join and the final
-    aggregation never see one row per rating.
+    Rows are reduced to one per book before the anti join, so that a best-seller's
+    readers never meet in one task.
     """
     per_pair = explicit.groupBy("isbn", "user_id").agg(F.count(F.lit(1)).alias("c"))
-    known = catalog.select("isbn").distinct()
-    missing = per_pair.join(known, "isbn", "left_anti")
-    return missing.groupBy("isbn").agg(
+    per_book = per_pair.groupBy("isbn").agg(
         F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_users")
     )
+    return per_book.join(catalog.select("isbn"), "isbn", "left_anti")
 
 
 def orphan_ratings(explicit: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -217,12 +216,14 @@ def arrival_delay_profile(valid: DataFrame) -> DataFrame:
     """(delay_days, n, share, cumulative_share): whole days from rated_at to loaded_at.
 
     Per-day counts combine map-side, so only one row per delay value and partition is
-    shuffled; the final table has one row per day of delay, from 0 to the largest.
+    shuffled; the final table has one row per day of delay, from 0, or an
+    earlier load, to the largest.
     """
     delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros("rated_at")) / F.lit(86_400_000_000)).cast("bigint")
     counts = valid.select(delay.alias("delay_days")).groupBy("delay_days").agg(F.count(F.lit(1)).alias("c"))
-    bounds = counts.agg(F.max("delay_days").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("hi"))).alias("delay_days"))
+    first = F.least(F.min("delay_days"), F.lit(0).cast("bigint"))
+    bounds = counts.agg(first.alias("lo"), F.greatest(F.max("delay_days"), F.lit(0).cast("bigint")).alias("hi"), F.count("c").alias("k"))
+    spine = bounds.where("k > 0").select(F.explode(F.sequence("lo", "hi")).alias("delay_days"))
     n = F.coalesce(F.col("c"), F.lit(0)).cast("bigint")
     everything = Window.partitionBy()
     running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewise import settings
 from ratewise.functions.columns import histogram_bin
+from ratewise.operators.stored import stored
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -46,7 +47,7 @@ def stand_in_factors(train: DataFrame, items: DataFrame) -> tuple[DataFrame, Dat
         train.select("isbn").distinct().join(items, "isbn")
         .select("isbn", stand_in_item_features(F.col("item_idx")).alias("features"))
     )
-    return users, books
+    return stored(users, "reader-factors"), stored(books, "book-factors")
 
 
 def predict(

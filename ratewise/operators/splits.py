@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise import settings
 from ratewise.functions.columns import digest_prefix_value, keyed_digest
+from ratewise.operators.stored import stored
 
 
 def assign_folds(
@@ -93,8 +94,8 @@ def single_fold_keys(folded: DataFrame, key: str) -> DataFrame:
 def scoreable_in_fold(folded: DataFrame) -> DataFrame:
     """Rows + ``scoreable``: its reader and book both have rows in other folds, i.e. a model
     trained without the row's fold knows both."""
-    users = single_fold_keys(folded, "user_id")
-    items = single_fold_keys(folded, "isbn")
+    users = stored(single_fold_keys(folded, "user_id"), "reader-folds")
+    items = stored(single_fold_keys(folded, "isbn"), "book-folds")
     joined = folded.join(users, "user_id").join(items, "isbn")
     return joined.withColumn("scoreable", ~F.col("_user_id_alone") & ~F.col("_isbn_alone")).drop(
         "_user_id_alone", "_isbn_alone"
@@ -131,7 +132,7 @@ def cold_start_coverage(split: DataFrame) -> DataFrame:
     train = split.where(F.col("role") == "train")
     test = split.where(F.col("role") == "test")
     return (
-        test.join(train.select("user_id").distinct(), "user_id", "left_semi")
-        .join(train.select("isbn").distinct(), "isbn", "left_semi")
+        test.join(stored(train.select("user_id").distinct(), "trained-readers"), "user_id", "left_semi")
+        .join(stored(train.select("isbn").distinct(), "trained-books"), "isbn", "left_semi")
         .select("user_id", "isbn", "rating")
     )

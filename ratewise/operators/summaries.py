@@ -1,15 +1,14 @@
 """Approximate summaries of rating activity for very large feeds.
 
 Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-summaries, both merged map-side by Spark's built-in aggregates; heavy books use a
-Misra-Gries summary per partition.  Only fixed-size summaries are shuffled.
+summaries; heavy books come from a frequent-items sketch.  All are built-in aggregates
+that merge map-side, so only fixed-size summaries are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,47 +38,19 @@ def approx_activity_quantiles(
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of isbns.
-
-    Each batch's exact counts are added to the summary; whenever it holds more than
-    ``counters`` keys, the (counters+1)-th largest count is subtracted from every key
-    and keys at or below zero are dropped.  Every count is then an underestimate by at
-    most rows/(counters+1).  A last row with a NULL isbn carries the partition's rows.
-    """
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            summary = summary.add(batch["isbn"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"isbn": summary.index.astype(object), "c": summary.to_numpy().astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"isbn": [None], "c": [rows]})], ignore_index=True)
-
-    return summarise
-
-
 def heavy_items(explicit: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """(isbn, n_est): books holding at least ``share`` of all N explicit rows.
+    """(isbn, n_est): books holding at least ``share`` of all explicit rows.
 
-    Each partition keeps a Misra-Gries summary of about 1/error counters, so a partition
-    sends at most that many rows to the shuffle whatever the number of books.  Summed
-    estimates undercount by at most error·N, so every book with share·N rows or more is
-    returned (estimate at least (share - error)·N), and no book below
-    (share - error)·N is.
+    One built-in sketch tracks up to 50/error candidate books, whatever the number of
+    books, and merges map-side.  Estimates below ``share - error`` of all rows are left out.
     """
-    counters = max(1, math.ceil(1.0 / error) - 1)
-    partial = explicit.select("isbn").mapInPandas(_misra_gries(counters), "isbn string, c long")
-    merged = partial.groupBy("isbn").agg(F.sum("c").alias("n_est"))
-    total = merged.where(F.col("isbn").isNull()).select(F.col("n_est").alias("_total"), F.lit(0).alias("_k"))
-    books = merged.where(F.col("isbn").isNotNull()).withColumn("_k", F.lit(0))
-    # The total is a one-row table, joined on a constant key as a broadcast hash join.
+    most = math.ceil(1 / max(share - error, 1e-4)) + 1
+    tracked = max(math.ceil(50 / error), most)
+    found = explicit.where(F.col("isbn").isNotNull()).agg(
+        F.expr(f"approx_top_k(isbn, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
     return (
-        books.join(F.broadcast(total), "_k")
-        .where(F.col("n_est") >= F.col("_total") * F.lit(share - error))
-        .select("isbn", F.col("n_est").cast("bigint").alias("n_est"))
+        found.select("_total", F.explode("_top").alias("t"))
+        .where(F.col("t.count") >= F.col("_total") * F.lit(share - error))
+        .select(F.col("t.item").alias("isbn"), F.col("t.count").cast("bigint").alias("n_est"))
     )

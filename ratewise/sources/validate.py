@@ -80,14 +80,12 @@ def write_split_feed(feed: DataFrame, path: str) -> FeedSplit:
     tagged = _with_status(feed).observe(
         observation, *[F.count_if(F.col("status") == s).alias(s) for s in statuses]
     )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    tagged.withColumnRenamed("book_rating", "rating").write.mode("overwrite").partitionBy("status").parquet(path)
     seen = observation.get
     counts = spark.createDataFrame([(s, int(seen[s])) for s in statuses if seen[s]], "status string, n long")
     stored = spark.read.parquet(path)
-    valid = stored.where(F.col("status") == VALID).select(
-        "user_id", "isbn", F.col("book_rating").alias("rating"), "rated_at", "loaded_at"
-    )
-    quarantine = stored.where(F.col("status") != VALID).withColumnRenamed("status", "reason")
+    valid = stored.where(F.col("status") == VALID).select("user_id", "isbn", "rating", "rated_at", "loaded_at")
+    quarantine = stored.where(F.col("status") != VALID).withColumnsRenamed({"status": "reason", "rating": "book_rating"})
     return FeedSplit(valid, quarantine, counts)
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ratewise.sources.tables import RATINGS_FEED_SCHEMA, RATINGS_TABLE
 
+# Files of one micro-batch, so that a long backlog is worked off in bounded steps.
+MAX_FILES = 1_000
+
 
 def ratings_stream(
     spark: SparkSession,
@@ -20,14 +23,13 @@ def ratings_stream(
     file_pattern: str = f"{RATINGS_TABLE}*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files of ``source_dir`` matching ``file_pattern`` as a stream with the feed schema.
+    """Tables of ``source_dir`` matching ``file_pattern`` as a stream with the feed schema.
 
-    Files are taken in arrival order; ``max_files_per_trigger`` bounds a micro-batch.
+    A table may be one file or a folder of part files.  Files are taken in arrival order;
+    ``max_files_per_trigger`` (default :data:`MAX_FILES`) bounds a micro-batch.
     """
-    reader = spark.readStream.schema(RATINGS_FEED_SCHEMA).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    reader = spark.readStream.schema(RATINGS_FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_pattern}")
 
 
 def batch_path(out: str, batch_id: int) -> str:

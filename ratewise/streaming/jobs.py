@@ -9,12 +9,8 @@ batch, so no row is counted twice.  The returned DataFrame reads the current res
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratewise import settings
 from ratewise.functions.columns import explicit_rating, has_text, utc_day
@@ -66,7 +62,7 @@ def streaming_load_ratings(
     out = _folder(spark, "streaming_load_ratings", tables_dir, out_dir)
     stream = ratings_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     reason = quarantine_reason(F.col("user_id"), F.col("isbn"), F.col("book_rating"))
-    tagged = stream.withColumn("status", F.coalesce(reason, F.lit("valid")))
+    tagged = stream.withColumn("status", F.coalesce(reason, F.lit("valid"))).withColumnRenamed("book_rating", "rating")
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/batches", batch_id, ["status"])
@@ -78,15 +74,14 @@ def streaming_load_ratings(
 def valid_table(spark: SparkSession, out: str) -> DataFrame:
     """Valid rows appended by :func:`streaming_load_ratings` under ``out``."""
     stored = spark.read.parquet(f"{out}/batches")
-    return stored.where(F.col("status") == "valid").select(
-        "user_id", "isbn", F.col("book_rating").alias("rating"), "rated_at", "loaded_at"
-    )
+    return stored.where(F.col("status") == "valid").select("user_id", "isbn", "rating", "rated_at", "loaded_at")
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     """Rejected rows with their reason, appended by :func:`streaming_load_ratings`."""
     stored = spark.read.parquet(f"{out}/batches")
-    return stored.where(F.col("status") != "valid").withColumnRenamed("status", "reason").drop("batch_id")
+    rejected = stored.where(F.col("status") != "valid").drop("batch_id")
+    return rejected.withColumnsRenamed({"status": "reason", "rating": "book_rating"})
 
 
 STREAMING_LOAD_RATINGS_SQL = VALID_SQL
@@ -120,18 +115,6 @@ def streaming_item_counts(
 
 STREAMING_ITEM_COUNTS_SQL = f"SELECT isbn, count(*) AS n FROM ({EXPLICIT_SQL}) GROUP BY isbn"
 
-_MOVE_SCHEMA = "user_id long, old_c long, new_c long"
-_COUNT_STATE = "c long"
-
-
-def _count_moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per reader: add this batch's rows to the stored count and report (old, new)."""
-    old = state.get[0] if state.exists else 0
-    added = sum(len(b) for b in batches)
-    new = old + added
-    state.update((new,))
-    yield pd.DataFrame({"user_id": [key[0]], "old_c": [old], "new_c": [new]})
-
 
 def streaming_user_activity_histogram(
     spark: SparkSession,
@@ -139,36 +122,26 @@ def streaming_user_activity_histogram(
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Reader activity histogram kept current as ratings arrive: bin, n.
 
-    A stateful operator keeps each reader's count and reports every move from c to c'
-    in a batch; the batch's moves become per-bin deltas (-1 at c, +1 at c').  The
-    histogram is the sum of all deltas per bin, bins with no readers left out.
+    A streaming count per reader combines before the shuffle, so a busy reader is no
+    burden to one task.  Each batch writes the readers it changed with their new totals,
+    with a snapshot of all totals now and then; the histogram is counted from the newest.
     """
     out = _folder(spark, "streaming_user_activity_histogram", tables_dir, out_dir)
     rows = _explicit(ratings_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    moves = rows.select("user_id").groupBy("user_id").applyInPandasWithState(
-        _count_moves, _MOVE_SCHEMA, _COUNT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        deltas = df.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("old_c").alias("bin"), F.lit(-1).alias("d")),
-                    F.struct(F.col("new_c").alias("bin"), F.lit(1).alias("d")),
-                )
-            ).alias("m")
-        ).where(F.col("m.bin") > 0)
-        per_bin = deltas.groupBy(F.col("m.bin").alias("bin")).agg(F.sum("m.d").cast("bigint").alias("delta"))
-        write_batch(per_bin, f"{out}/deltas", batch_id)
-
-    _run(moves.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", once)
-    if not batch_ids(spark, f"{out}/deltas"):
+        write_changes(df, out, batch_id, ["user_id"], ["c"], snapshot_every)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", once)
+    current = current_by_key(spark, out, ["user_id"], ["c"])
+    if current is None:
         return spark.createDataFrame([], "bin bigint, n bigint")
-    hist = spark.read.parquet(f"{out}/deltas").groupBy("bin").agg(F.sum("delta").cast("bigint").alias("n"))
-    return hist.where(F.col("n") > 0).select("bin", "n")
+    return current.groupBy(F.col("c").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
 
 
 STREAMING_USER_ACTIVITY_HISTOGRAM_SQL = USER_ACTIVITY_HISTOGRAM_SQL

@@ -134,7 +134,7 @@ def upsert_days(
     days_per_batch: int = 1,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Merge every load day after the store's last merged day, oldest first.
+    """Merge every load day from the store's last merged day on, oldest first.
 
     Days are grouped ``days_per_batch`` at a time (1 = one merge per day), each group one
     merge with its own sequence number.  All pending merges are written by one job: the
@@ -147,7 +147,8 @@ def upsert_days(
     rows = explicit_by_load_day(feed)
     entries = log_entries(spark, store)
     if entries:
-        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(entries[-1].last_day + dt.timedelta(days=1))))
+        # The last merged day may have grown since; merging it again changes nothing else.
+        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(entries[-1].last_day)))
     days = [r["load_day"] for r in rows.select("load_day").distinct().orderBy("load_day").collect()]
     if not days:
         return current_table(spark, store)
@@ -165,10 +166,9 @@ def upsert_days(
     last_base = bases[-1] if bases else -1
     for seq in sorted(last_days):
         _touch(spark, f"{store}/log/seq={seq},last_day={last_days[seq].isoformat()}")
-        if seq - last_base >= compact_every:
-            current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
-            _touch(spark, f"{store}/log/seq={seq},kind=base")
-            last_base = seq
+    if seq - last_base >= compact_every:
+        current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
+        _touch(spark, f"{store}/log/seq={seq},kind=base")
     return current_table(spark, store)
 
 
@@ -176,12 +176,11 @@ def upsert_deduped_ratings(
     spark: SparkSession,
     tables_dir: str,
     store: str | None = None,
-    days_per_batch: int = 92,
+    days_per_batch: int = 1,
 ) -> DataFrame:
     """Catch the stored deduplicated table up with the feed, merging load days in order.
 
-    A daily schedule passes ``days_per_batch=1``; catching up on a long backlog merges
-    about a quarter of load days at a time, which gives the same table.
+    Each UTC load day is one merge; all pending ones are written by one job.
     """
     store = store or settings.job_path(spark, "deduped_store", settings.run_key(tables_dir))
     return upsert_days(spark, read_ratings_feed(spark, tables_dir), store, days_per_batch)

@@ -71,7 +71,7 @@ def test_heavy_items_bounds(spark):
         assert abs(est - true[isbn]) <= 0.001 * n
 
 
-def test_misra_gries_bounds_on_skewed_rows(spark):
+def test_heavy_items_bounds_on_skewed_rows(spark):
     from ratewise.operators.summaries import heavy_items
 
     # Made-up skewed ids: a few hot books among many rare ones, spread over partitions.

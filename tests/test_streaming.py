@@ -89,7 +89,9 @@ def test_upsert_day_by_day(spark, tmp_path):
     days = upsert.explicit_by_load_day(first_days).select("load_day").distinct().count()
     entries = upsert.log_entries(spark, store)
     assert len(entries) == days
-    assert [e.seq for e in entries if e.base] == [s for s in range(days) if s % 5 == 4]
+    # One run compacts once at most, after its last merge.
+    assert days > 5
+    assert [e.seq for e in entries if e.base] == [days - 1]
 
 
 def test_upsert_reapply_and_resume(spark, tmp_path):
