@@ -33,8 +33,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = tables.stored(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id"), "copies")
+    return docs.join(tables.sent_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

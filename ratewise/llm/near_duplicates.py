@@ -201,9 +201,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "shingle-sets",
     )
     pairs = tables.stored(candidate_pairs(sets), "candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    involved = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     compared = tables.stored(
-        rows.join(involved, "id", "left_semi").dropDuplicates(["id"]), "compared-texts"
+        rows.join(tables.sent_if_small(involved), "id", "left_semi").dropDuplicates(["id"]), "compared-texts"
     )
     groups = _linked_groups(pairs, compared)
     joined = sets.select("set_key", "id").join(groups, "id", "left").select(

@@ -1,13 +1,17 @@
-"""Reading inputs and keeping intermediate tables where every executor can read them."""
+"""Reading inputs, keeping intermediate tables, and selecting rows by id."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewise import settings
+from ratewise.operators.stored import new_folder, stored
+
+__all__ = ["new_folder", "read", "sent_if_small", "stored", "widened"]
+
+# Ids that a task may be sent as a whole: about 30 MB.
+MAX_SENT_IDS = 1_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,22 +19,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for a new folder under the shared root, never used before."""
-    return settings.job_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
+def widened(df: DataFrame, columns: str) -> StructType:
+    """The schema of ``df`` followed by further columns, given as DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared root and read it back.
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """A table of ids, marked for broadcast when it has at most ``MAX_SENT_IDS`` rows.
 
-    Later jobs start from the written rows: a lost executor costs a read instead of the
-    work before it, and joins see real exchanges, so that skewed keys can be split.
+    A join that selects texts by id then leaves the texts where they are; with more ids
+    it shuffles them.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def widened(df: DataFrame, columns: str) -> StructType:
-    """The schema of ``df`` followed by further columns, given as DDL."""
-    return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
+    return F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
