@@ -253,7 +253,8 @@ def _cv_folder(
 ) -> tuple[str, DataFrame]:
     """Resumable folder of the cross-validation of these tables, and the fold-tagged rows."""
     rows = supported(spark, tables_dir)
-    key = settings.run_key(_data_key(rows), k, seed, [(p.name, p.rank, p.reg, p.iterations) for p in presets])
+    fits = [(p.name, p.rank, p.reg, p.iterations) for p in presets]
+    key = settings.run_key(_data_key(rows), k, seed, fits, settings.als_blocks(spark))
     out = settings.job_path(spark, "cross_validation", key)
     training_path = f"{out}/prepared/training"
     if not settings.path_exists(spark, f"{training_path}/_SUCCESS"):
@@ -400,7 +401,9 @@ def modelling_run(
     items = spark.read.parquet(f"{prepared}/item_index")
     save("user_index", users)
     save("item_index", items)
-    save("title_map", spark.read.parquet(f"{prepared}/title_map"))
+    # Titles may change while the ratings stay, so they come from the current catalogue.
+    catalog = read_catalog(spark, tables_dir)
+    save("title_map", indexing.item_title_map(items, catalog))
 
     folds = cross_validate(spark, training, f"{cv_out}/cv", presets=presets, k=k, seed=seed)
     per_user = spark.read.parquet(f"{cv_out}/cv/per_user").select(
@@ -410,13 +413,15 @@ def modelling_run(
     save("cv_fold_rmse", folds, ["model"])
     save(
         "cv_rmse_histogram",
-        scoring.rmse_histogram(per_user, group_cols=["model"], groups=_preset_names(spark, presets)),
+        scoring.rmse_histogram(per_user, group_cols=["model"], groups=_preset_names(spark, presets)).withColumn(
+            "run_date", F.current_date()
+        ),
     )
     save("evaluation_sets", splits.evaluation_sets(training, k), ["fold"])
 
     split = splits.holdout_split(training.drop("fold"), seed)
-    save("holdout_split", split.select("user_id", "isbn", "role"))
-    split = spark.read.parquet(paths["holdout_split"]).join(training.drop("fold"), ["user_id", "isbn"])
+    save("holdout_split", split)
+    split = spark.read.parquet(paths["holdout_split"])
     data = HoldoutData(
         split.where(F.col("role") == "train").drop("role"),
         split.where(F.col("role") == "test").drop("role"),
@@ -424,7 +429,6 @@ def modelling_run(
         items,
     )
     subset = _sampled_train_users(data, n_users, seed).select("user_idx")
-    catalog = read_catalog(spark, tables_dir)
     evaluations, recs, ufs, ifs = [], [], [], []
     models = _fit_presets(data, presets, seed)
     sizes = _split_sizes(data)
@@ -437,8 +441,8 @@ def modelling_run(
         recs.append(titled.select(F.lit(p.name).alias("model"), "user_id", "rank", "isbn", "score", "title"))
         ufs.append(fz.user_factor_table(model, users).withColumn("model", F.lit(p.name)))
         ifs.append(fz.item_factor_table(model, items).withColumn("model", F.lit(p.name)))
-    save("final_rmse", _union(evaluations))
-    save("recommendations", _union(recs), ["model"])
+    save("final_rmse", _union(evaluations).withColumn("run_date", F.current_date()))
+    save("recommendations", _union(recs).withColumn("run_date", F.current_date()), ["model"])
     stored_recs = spark.read.parquet(paths["recommendations"])
     save("recommendations_wide", ranking.wide_report(stored_recs, top_k, ["model", "user_id"]), ["model"])
     save("user_factors", _union(ufs), ["model"])

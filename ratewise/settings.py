@@ -22,6 +22,9 @@ TITLE_CHARS = 12
 HIST_BINS = 20
 HIST_WIDTH = 0.25
 
+# Raised whenever stored results or streaming state change their meaning or layout.
+RESULT_VERSION = 2
+
 # Session settings read by the library, with their defaults: ALS reader and book block
 # counts (fixed per deployment so that fits repeat; raise with the data size), and how
 # many cross-validation fits run at once.
@@ -77,8 +80,9 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 
 def run_key(*values: object) -> str:
-    """Short stable digest naming a job's output folder after its inputs and parameters."""
-    text = "|".join(str(v) for v in values)
+    """Short stable digest naming a job's output folder after its inputs, parameters and
+    :data:`RESULT_VERSION`, so that no job goes on from what an older version computed."""
+    text = "|".join(str(v) for v in (RESULT_VERSION, *values))
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
