@@ -36,6 +36,8 @@ END_OF_TEXT = 0
 _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _DOC_BITS = np.uint64(16)
 _FLUSH_KEYS = 2_000_000
+# Text scored at once: the more, the more often a byte sequence is looked up only once.
+_SCORED_BYTES = 4 << 20
 
 
 @dataclass
@@ -222,7 +224,7 @@ def score(docs: DataFrame, tree: ContextTree) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in texts.slices(batch):
+            for part in texts.slices(batch, max_bytes=_SCORED_BYTES):
                 logs = _text_scores(part.column("text"), model)
                 sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False) + 1
                 yield pa.RecordBatch.from_arrays(
