@@ -12,9 +12,10 @@
 
 Two texts of similarity 0.75 share no band with a probability of 5 in a million.  Bands
 are read in sorted order.  In a band of up to five texts all pairs are compared; in a
-larger one each text meets its neighbours and the first text of its task, so that large
-groups give a number of pairs in proportion to their size.  The order within a band
-differs from band to band, so that over all bands a text meets many others of its group.
+larger one each text first meets its neighbours and the first text of its task, which
+joins most large groups by a number of pairs in proportion to their size.  Crowded bands
+whose texts are then still in several groups are compared in full, block by block: every
+text outside the band's largest group meets all texts of other groups.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ KEPT_BITS = 2
 MIN_ESTIMATE = 0.55
 # Texts before it in its band that a text is compared with, besides the first.
 NEIGHBOURS = 4
+# Texts that one block of a crowded band holds on average.
+BLOCK_ROWS = 512
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,12 +78,12 @@ def packed_bits(lowest: np.ndarray) -> bytes:
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity of packed signatures (rows of 64-bit words): share of equal minima, less chance hits."""
-    half = a.shape[1] // KEPT_BITS
-    differs = a[:, :half] ^ b[:, :half]
+    half = a.shape[-1] // KEPT_BITS
+    differs = a[..., :half] ^ b[..., :half]
     for bit in range(1, KEPT_BITS):
         part = slice(bit * half, (bit + 1) * half)
-        differs |= a[:, part] ^ b[:, part]
-    equal = 1 - np.bitwise_count(differs).sum(axis=1) / len(_FACTORS)
+        differs |= a[..., part] ^ b[..., part]
+    equal = 1 - np.bitwise_count(differs).sum(axis=-1) / len(_FACTORS)
     chance = 2.0**-KEPT_BITS
     return (equal - chance) / (1 - chance)
 
@@ -166,6 +169,57 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
+def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different ``groups`` that share a crowded band and look similar: a > b, estimate.
+
+    ``sets`` has id, n_shingles, signature and bands; ``groups`` (id, component) is what
+    links found so far connect.  Bands whose texts are all in one group need no more
+    comparing.  In the others, texts outside the largest group are packed in blocks, and
+    these meet blocks of all texts of the band.
+    """
+    width = len(_FACTORS) * KEPT_BITS // 64
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, others in zip(batch.column("some"), batch.column("others")):
+                (i, g, n, x), (j, h, m, y) = (
+                    (*(c.to_numpy() for c in block[:3]), texts.binary_rows(block[3], width))
+                    for block in (some.values.flatten(), others.values.flatten())
+                )
+                estimate = estimated_similarity(x[:, None], y[None])
+                n, m = n[:, None], m[None]
+                alike = 100 * np.minimum(n, m) >= THRESHOLD_PERCENT * np.maximum(n, m)
+                a, b = np.nonzero(alike & (estimate >= MIN_ESTIMATE) & (g[:, None] != h[None]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.maximum(i[a], j[b])), pa.array(np.minimum(i[a], j[b])), pa.array(estimate[a, b])],
+                    ["a", "b", "estimate"],
+                )
+
+    known = sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = tables.stored(known.select("id", "component", "n_shingles", "signature", "bands"), "grouped-sets")
+    crowded = (
+        grouped.select("component", F.explode("bands").alias("band")).groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") != F.col("high")))
+    )
+    crowded = tables.stored(crowded.select("band", "n"), "crowded-bands")
+    rows = grouped.select(F.explode("bands").alias("band"), "id", "component", "n_shingles", "signature").join(
+        tables.sent_if_small(crowded), "band"
+    )
+    largest = (
+        rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    )
+    rows = tables.stored(rows.join(tables.stored(largest, "largest-groups"), "band"), "crowded-rows")
+    text = F.struct("id", "component", "n_shingles", "signature")
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS))).groupBy("band", "block")
+    some = F.collect_list(F.when(F.col("component") != F.col("largest"), text))
+    packed = tables.stored(blocks.agg(some.alias("some"), F.collect_list(text).alias("others")), "crowded-blocks")
+    met = packed.where(F.size("some") > 0).select("band", "some").join(packed.select("band", "others"), "band")
+    pairs = met.select("some", "others").mapInArrow(run, "a bigint, b bigint, estimate double")
+    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold; ``docs`` has id and text."""
 
@@ -197,15 +251,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = tables.stored(signatures(rows), "signatures")
     named = signed.where("id IS NOT NULL AND set_key IS NOT NULL")
     sets = tables.stored(
-        named.groupBy("set_key").agg(F.min(F.struct("id", "signature", "bands")).alias("s")).select("set_key", "s.*"),
+        named.groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("s")).select("set_key", "s.*"),
         "shingle-sets",
     )
     pairs = tables.stored(candidate_pairs(sets), "candidates")
-    involved = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    compared = tables.stored(
-        rows.join(tables.sent_if_small(involved), "id", "left_semi").dropDuplicates(["id"]), "compared-texts"
-    )
-    groups = _linked_groups(pairs, compared)
+    groups = _linked_groups(pairs, _compared_texts(pairs, rows))
+    pairs = tables.stored(crowded_pairs(sets, groups), "crowded-candidates")
+    if not pairs.isEmpty():
+        groups = _linked_groups(pairs, _compared_texts(pairs, rows), groups)
     joined = sets.select("set_key", "id").join(groups, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("_component")
     )
@@ -217,21 +270,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def _linked_groups(pairs: DataFrame, compared: DataFrame) -> DataFrame:
-    """Components of the confirmed pairs, testing no pair whose ends are already connected.
+def _compared_texts(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows (id, text) that any of the pairs names, written once."""
+    involved = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    return tables.stored(
+        rows.join(tables.sent_if_small(involved), "id", "left_semi").dropDuplicates(["id"]), "compared-texts"
+    )
+
+
+def _linked_groups(pairs: DataFrame, compared: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Components of the confirmed pairs and of ``groups`` (id, component), which earlier links gave.
+
+    No pair is tested whose ends are already connected.
 
     In the first pass each document tests the smallest id it may be a copy of; in the
     second, each group that came of it does so again; the third tests all pairs left.
     """
     tested = links = None
-    groups = None
+    if groups is not None:
+        links = groups.where("id != component").toDF("a", "b")
     for last in (False, False, True):
         if groups is None:
             left = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
         else:
             of = {c: groups.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab"}
             left = (
-                pairs.join(tested, ["a", "b"], "left_anti")
+                (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
                 .join(of["a"], "a", "left").join(of["b"], "b", "left")
                 .select("a", "b", "estimate", F.coalesce("_a", "a").alias("group_a"), F.coalesce("_b", "b").alias("group_b"))
                 .where("group_a != group_b")

@@ -57,6 +57,34 @@ def test_near_duplicates_equal_brute_force(docs):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def linked_groups(sets):
+    """The smallest id that each id reaches over links of similarity 0.75 or more."""
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if b < a and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    return group
+
+
+def test_no_link_is_lost_among_many_texts_with_a_common_passage(spark):
+    random = np.random.default_rng(11)
+    word = lambda n: [f"v{x}" for x in random.integers(0, 10**6, n)]
+    # Made-up texts: each shares about 0.6 with all others, and every tenth is a near copy of an earlier one.
+    common, rows = word(150), []
+    for i in range(400):
+        rows.append([*rows[int(random.integers(i))][:-4], *word(4)] if i % 10 == 9 else common + word(45))
+    made = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    want = linked_groups({i: shingles(t) for i, t in made})
+    assert 30 <= sum(i != g for i, g in want.items()) <= 60
+    docs = spark.createDataFrame(made, "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == want
+
+
 def test_signature_bits_estimate_similarity():
     random = np.random.default_rng(1)
     values = random.integers(0, 2**63, 3000, dtype=np.uint64)
