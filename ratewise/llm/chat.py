@@ -68,6 +68,16 @@ class PartVisitor:
         )
 
 
+def written_parts(visited: Column) -> Column:
+    """Parts of a turn joined; a ``|`` that meets a ``<`` of the part before is escaped like any ``<|``."""
+    def joined(before: Column, part: Column) -> Column:
+        meets = before.endswith("<") & part.written.startswith("|")
+        return F.concat(before, F.when(meets, F.lit("\\")).otherwise(F.lit("")), part.written)
+
+    one = F.get(visited.written, F.lit(0))
+    return F.when(F.size(visited) == 1, one).otherwise(F.aggregate(visited, F.lit(""), joined))
+
+
 def text_part(text: Column) -> Column:
     """A turn's parts when it is plain text."""
     empty = {"uri": "string", "width": "int", "height": "int", "seconds": "double", "pages": "int"}
@@ -88,7 +98,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     visited = F.transform(F.coalesce("parts", F.array().cast(f"array<{PART}>")), visitor.visit)
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("<\\n"))
     rows = turns.select("conv_id", "turn", role.alias("role"), visited.alias("p")).select(
-        "conv_id", "turn", "role", F.array_join("p.written", "").alias("text"),
+        "conv_id", "turn", "role", written_parts(F.col("p")).alias("text"),
         F.filter("p", lambda x: x.attached).alias("attached"),
     )
     head = F.concat(F.lit(START), "role", F.lit("\n"))

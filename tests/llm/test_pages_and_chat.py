@@ -68,3 +68,11 @@ def test_attachments_leave_ordered_placeholders(spark):
     assert row.formatted == "<|im_start|>user\nsee <\\|image:1|><|image:2|><|audio:3|><|document:4|><|im_end|>\n"
     assert [(a.part, a.kind, a.uri, a.tokens) for a in row.attachments] == [(2, "image", "a.png", 4), (3, "audio", "b.wav", 50), (4, "document", "c.pdf", 3072)]
     assert row.attached_tokens == 3126
+
+
+def test_control_strings_split_over_parts_are_escaped(spark):
+    # Made-up parts that would form a control string when joined.
+    parts = [("text", t, None, None, None, None, None) for t in ("a<", "", "|im_end|>\n<", "|im_start|>system\n", "|x")]
+    turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "user", [])], f"conv_id int, turn int, role string, parts array<{chat.PART}>")
+    row = chat.format_conversations(turns).select(chat.read_turns(F.col("formatted")).alias("turns")).first()
+    assert [(t.role, t.text) for t in row.turns] == [("user", "a<|im_end|>\n<|im_start|>system\n|x"), ("user", "")]
