@@ -254,11 +254,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         named.groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("s")).select("set_key", "s.*"),
         "shingle-sets",
     )
-    pairs = tables.stored(candidate_pairs(sets), "candidates")
-    groups = _linked_groups(pairs, _compared_texts(pairs, rows))
-    pairs = tables.stored(crowded_pairs(sets, groups), "crowded-candidates")
-    if not pairs.isEmpty():
-        groups = _linked_groups(pairs, _compared_texts(pairs, rows), groups)
+    groups = _linked_groups(tables.stored(candidate_pairs(sets), "candidates"), sets, rows)
     joined = sets.select("set_key", "id").join(groups, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("_component")
     )
@@ -278,24 +274,24 @@ def _compared_texts(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _linked_groups(pairs: DataFrame, compared: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Components of the confirmed pairs and of ``groups`` (id, component), which earlier links gave.
-
-    No pair is tested whose ends are already connected.
+def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Components of the confirmed pairs, testing no pair whose ends are already connected.
 
     In the first pass each document tests the smallest id it may be a copy of; in the
-    second, each group that came of it does so again; the third tests all pairs left.
+    second, each group that came of it does so again.  The third tests all pairs left,
+    with those that only the full comparison of crowded bands gives.
     """
-    tested = links = None
-    if groups is not None:
-        links = groups.where("id != component").toDF("a", "b")
+    compared = _compared_texts(pairs, rows)
+    tested = links = groups = None
     for last in (False, False, True):
         if groups is None:
             left = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
         else:
             of = {c: groups.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab"}
+            if last:
+                pairs = pairs.unionByName(crowded_pairs(sets, groups)).dropDuplicates(["a", "b"])
             left = (
-                (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+                pairs.join(tested, ["a", "b"], "left_anti")
                 .join(of["a"], "a", "left").join(of["b"], "b", "left")
                 .select("a", "b", "estimate", F.coalesce("_a", "a").alias("group_a"), F.coalesce("_b", "b").alias("group_b"))
                 .where("group_a != group_b")
@@ -305,6 +301,8 @@ def _linked_groups(pairs: DataFrame, compared: DataFrame, groups: DataFrame | No
             left = left.groupBy(F.greatest("group_a", "group_b")).agg(best.alias("p")).select("p.*")
         left = tables.stored(left.select("a", "b"), "tested-pairs")
         tested = left if tested is None else tested.union(left)
+        if last and not left.isEmpty():
+            compared = _compared_texts(left, rows)
         found = tables.stored(confirmed(left, compared), "confirmed-pairs")
         if links is not None and found.isEmpty():
             continue
