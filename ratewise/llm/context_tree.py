@@ -6,77 +6,35 @@ was 0 or 1 after that context in the training texts.  Context-tree weighting mix
 estimators of all depths: a node's weight is the posterior probability that no longer
 context is needed there.
 
-Counting follows the corpus (distinct byte sequences are counted per task, then summed
-by a shuffle).  The tree itself has a fixed size: nodes share ``2**table_bits`` hashed
-slots per depth, so the model that tasks receive has a proven bound.  Nodes that share a
-slot share their counts, which costs a little accuracy; probabilities still sum to one.
+The tree has one node for each context and choice of the corpus and lives in tables, one
+per depth, that grow with the corpus.  Texts are scored in chunks: the distinct byte
+sequences and words of a chunk meet their scores in joins, and come back to its texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import tables, texts
 
 DEPTH = 4
-TABLE_BITS = 20
 
 # Kinds of counted keys, and the key of the token that ends every text.
 BYTES, WORD = 0, 1
 END_OF_TEXT = 0
 
-_SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _DOC_BITS = np.uint64(16)
 _FLUSH_KEYS = 2_000_000
-# Text scored at once: the more, the more often a byte sequence is looked up only once.
-_SCORED_BYTES = 4 << 20
-
-
-@dataclass
-class ContextTree:
-    """Per depth and slot: probability of a 1 by this node alone, and the node's weight.
-
-    A slot that training never reached has weight -1: contexts there say nothing, and
-    the mixture stops at the next shorter one.
-    """
-
-    depth: int
-    table_bits: int
-    ones: np.ndarray
-    weight: np.ndarray
-
-    def log10_probability(self, sequences: np.ndarray) -> np.ndarray:
-        """log10 P(last byte | the bytes before it) of packed sequences of depth + 1 bytes."""
-        total = np.zeros(len(sequences))
-        for bit in range(8):
-            choice = (sequences >> np.uint64(7 - bit)) & np.uint64(1)
-            mixed = np.full(len(sequences), 0.5)
-            for depth in range(self.depth, -1, -1):
-                slot = _slots(sequences, depth, bit, self.table_bits)
-                weight = self.weight[depth][slot]
-                here = self.ones[depth][slot].astype(np.float64)
-                if depth < self.depth:
-                    here = np.where(longer, weight * here + (1 - weight) * mixed, here)
-                mixed = np.where(weight >= 0, here, mixed)
-                longer = weight >= 0
-            total += np.log10(np.where(choice == 1, mixed, 1 - mixed))
-        return total
-
-
-def _slots(sequences: np.ndarray, depth: int, bit: int, table_bits: int) -> np.ndarray:
-    """Slot of the node that decides one bit of the last byte, given ``depth`` bytes before it."""
-    context = (sequences >> np.uint64(8)) & np.uint64((1 << (8 * depth)) - 1)
-    decided = np.uint64(1 << bit) | ((sequences & np.uint64(0xFF)) >> np.uint64(8 - bit))
-    node = (context << np.uint64(8)) | decided
-    return ((node + np.uint64(1)) * _SLOT_FACTOR >> np.uint64(64 - table_bits)).astype(np.int64)
+# Text of a chunk: the more, the more often a byte sequence is looked up only once.
+_CHUNK_BYTES = 8 << 20
 
 
 def byte_sequences(column: pa.Array, depth: int) -> np.ndarray:
@@ -148,147 +106,172 @@ def count_sequences(docs: DataFrame, depth: int) -> DataFrame:
     return partial.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit(counts: DataFrame, depth: int = DEPTH, table_bits: int = TABLE_BITS) -> ContextTree:
-    """The weighted tree of counted byte sequences (rows of kind ``BYTES``).
+def log_gamma(x: Column) -> Column:
+    """Natural logarithm of the gamma function for positive values (Stirling's series from 8 up)."""
+    shift = x
+    for i in range(1, 8):
+        shift = shift * (x + i)
+    y = x + 8
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
 
-    At most ``(depth + 1) * 2**table_bits`` summed slots reach the driver.
-    """
 
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequences = batch.column("key").to_numpy().view(np.uint64)
-            n = batch.column("n").to_numpy()
-            for at in range(depth + 1):
-                slot, parent, one = (np.concatenate(x) for x in zip(*(
-                    (
-                        _slots(sequences, at, bit, table_bits),
-                        _slots(sequences, max(at - 1, 0), bit, table_bits),
-                        (sequences >> np.uint64(7 - bit)) & np.uint64(1),
-                    )
-                    for bit in range(8)
-                )))
-                slots, first, where = np.unique(slot, return_index=True, return_inverse=True)
-                weights = np.tile(n, 8)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(slots), at, dtype=np.int32)),
-                        pa.array(slots.astype(np.int32)),
-                        pa.array(parent[first].astype(np.int32)),
-                        pa.array(np.bincount(where, weights=weights * (one == 0), minlength=len(slots)).astype(np.int64)),
-                        pa.array(np.bincount(where, weights=weights * (one == 1), minlength=len(slots)).astype(np.int64)),
-                    ],
-                    ["depth", "slot", "parent", "zeros", "ones"],
-                )
-
-    rows = (
-        counts.where(F.col("kind") == BYTES).select("key", "n")
-        .mapInArrow(nodes, "depth int, slot int, parent int, zeros bigint, ones bigint")
-        .groupBy("depth", "slot")
-        .agg(F.max("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-        .toArrow()
+def _weighted(nodes: DataFrame, deepest: bool) -> DataFrame:
+    """Adds each node's evidence and weight to node, zeros, ones and below (its children's evidence)."""
+    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
+    alone = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    own = nodes.withColumn("_alone", alone)
+    if deepest:
+        return own.select("node", "zeros", "ones", F.col("_alone").alias("evidence"), F.lit(1.0).alias("weight"))
+    more = F.col("below") - F.col("_alone")
+    both = F.greatest("below", "_alone") + F.log1p(F.exp(-F.abs(more))) - math.log(2)
+    return own.select("node", "zeros", "ones", both.alias("evidence"), (1 / (1 + F.exp(more))).alias("weight"))
+
+
+def sequence_scores(counts: DataFrame, wanted: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """log10 P(last byte | the bytes before it) of each distinct ``wanted.key``: key, value.
+
+    Keys are packed sequences of depth + 1 bytes; ``counts`` comes from
+    :func:`count_sequences`.  Wanted sequences join the tree with a count of 0, which
+    changes no other node.  Where training never saw a context, the mixture stops at the
+    next shorter one.
+    """
+    seen = counts.where(F.col("kind") == BYTES).select("key", "n", F.lit(False).alias("wanted"))
+    asked = wanted.select("key").distinct().select("key", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("wanted"))
+    sequences = tables.stored(
+        seen.unionByName(asked).groupBy("key").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted")), "sequences"
     )
-    at, slot, parent, zeros, ones = (rows.column(c).to_numpy() for c in ("depth", "slot", "parent", "zeros", "ones"))
-    tree = ContextTree(
-        depth, table_bits,
-        np.full((depth + 1, 1 << table_bits), 0.5, dtype=np.float32),
-        np.full((depth + 1, 1 << table_bits), -1, dtype=np.float32),
+    # A node is its context, then a 1 and the bits of the last byte that are already decided.
+    last, context = F.col("key").bitwiseAND(0xFF), F.shiftleft(F.shiftright("key", 8), 8)
+    choices = sequences.select("*", F.explode(F.array(*(
+        F.struct(
+            context.bitwiseOR(F.shiftright(last, 8 - bit)).bitwiseOR(F.lit(1 << bit)).alias("node"),
+            F.shiftright(last, 7 - bit).bitwiseAND(1).alias("one"),
+        )
+        for bit in range(8)
+    ))).alias("c")).select("key", "n", "wanted", "c.node", "c.one")
+
+    parent = lambda d: F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1).cast("bigint"))
+    nodes = choices.groupBy("node").agg(F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"))
+    levels = [tables.stored(_weighted(nodes, True), f"nodes-{depth}")]
+    for d in range(depth, 0, -1):
+        nodes = levels[0].groupBy(parent(d).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("evidence").alias("below")
+        )
+        levels.insert(0, tables.stored(_weighted(nodes, False), f"nodes-{d - 1}"))
+
+    # From the root down: the settled part of the mixture, the share still open, and P(1) if it stops here.
+    mixed = None
+    for d, level in enumerate(levels):
+        if mixed is None:
+            level = level.withColumns({"_settled": F.lit(0.0), "_open": F.lit(1.0), "_above": F.lit(0.5)})
+        else:
+            level = level.withColumn("_parent", parent(d)).join(mixed, "_parent")
+        here = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        mixed = level.select(
+            F.col("node").alias("_parent"),
+            (F.col("_settled") + F.col("_open") * F.col("weight") * here).alias("_settled"),
+            (F.col("_open") * (1 - F.col("weight"))).alias("_open"),
+            F.when(F.col("zeros") + F.col("ones") > 0, F.col("_settled") + F.col("_open") * here).otherwise(F.col("_above")).alias("_above"),
+        )
+    found = mixed.select(F.col("_parent").alias("node"), F.col("_above").alias("p"))
+    chosen = F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p"))
+    return choices.where("wanted").join(found, "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
+
+
+def _word_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text's followed by its end, and the text of each."""
+    found = texts.words(column)
+    rows = np.arange(len(column))
+    return (
+        np.concatenate([found.hashes(), np.full(len(column), END_OF_TEXT, dtype=np.uint64)]),
+        np.concatenate([np.repeat(rows, np.diff(found.first)), rows]),
     )
-    below = np.zeros(1 << table_bits)
-    for d in range(depth, -1, -1):
-        own = at == d
-        s, n0, n1 = slot[own], zeros[own].astype(np.float64), ones[own].astype(np.float64)
-        alone = log_gamma(n0 + 0.5) + log_gamma(n1 + 0.5) - log_gamma(n0 + n1 + 1) - math.log(math.pi)
-        both = alone if d == depth else np.logaddexp(alone, below[s]) - math.log(2)
-        tree.ones[d][s] = (n1 + 0.5) / (n0 + n1 + 1)
-        tree.weight[d][s] = 1.0 if d == depth else np.exp(alone - math.log(2) - both)
-        below = np.bincount(parent[own], weights=both, minlength=1 << table_bits)
-    return tree
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for positive values (Stirling's series from 8 up)."""
-    shift = sum(np.log(x + i) for i in range(8))
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def score(docs: DataFrame, tree: ContextTree) -> DataFrame:
-    """``docs`` with ``log10_probability`` (of the text and its end) and ``code_bits_per_byte``.
+def _in_chunks(docs: DataFrame, depth: int) -> DataFrame:
+    """``docs`` with the _chunk of each row; a chunk's first row lists its distinct _bytes and _words."""
 
-    A null text counts as empty.  Columns of those names are replaced.  Needs a ``text``
-    column; all other columns pass through unchanged.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    kept = [c for c in docs.columns if c not in ("log10_probability", "code_bits_per_byte")]
+    names = [*docs.columns, "_chunk", "_bytes", "_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in texts.slices(batch, max_bytes=_SCORED_BYTES):
-                logs = _text_scores(part.column("text"), model)
-                sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(logs), pa.array(-logs * math.log2(10) / sizes)],
-                    [*kept, "log10_probability", "code_bits_per_byte"],
-                )
+            for part in texts.slices(batch, max_bytes=_CHUNK_BYTES):
+                column = part.column("text")
+                keys = _runs(byte_sequences(column, depth) >> _DOC_BITS)[0], np.unique(_word_runs(column)[0])
+                lists = [
+                    pa.ListArray.from_arrays(pa.array([0] + [len(k)] * len(part), pa.int32()), pa.array(k.view(np.int64)))
+                    for k in keys
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), chunk)), *lists], names)
+                chunk += 1
 
-    schema = tables.widened(docs.select(*kept), "log10_probability double, code_bits_per_byte double")
-    return docs.select(*kept).mapInArrow(run, schema)
+    return docs.mapInArrow(run, tables.widened(docs, "_chunk bigint, _bytes array<bigint>, _words array<bigint>"))
 
 
-def _text_scores(column: pa.Array, tree: ContextTree) -> np.ndarray:
-    keys = byte_sequences(column, tree.depth)
-    distinct, n = _runs(keys >> _DOC_BITS)
-    each = np.repeat(tree.log10_probability(distinct), n)
-    return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), weights=each, minlength=len(column))
+_SCORES = {
+    "log10_probability": "double", "code_bits_per_byte": "double",
+    "n_tokens": "bigint", "n_known": "bigint", "train_tokens": "bigint", "base_score": "double",
+}
 
 
-def unigram_score(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Baseline by single words with add-one smoothing, next to the columns of ``docs``.
+def score(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``docs`` with their scores by the tree and by single words.
 
-    Adds n_tokens, n_known (tokens that training texts hold), train_tokens and
-    base_score, the log10 probability of the text's tokens.  ``counts`` comes from
-    :func:`count_sequences`.  Words meet their counts in a join on the word, so the
-    vocabulary may be of any size.
+    Adds log10_probability (of the text and its end) and code_bits_per_byte by the tree.
+    The baseline of single words with add-one smoothing adds n_tokens, n_known (tokens
+    that training texts hold), train_tokens and base_score, the log10 probability of the
+    text's tokens.  ``counts`` comes from :func:`count_sequences` with the same depth.
+    A null text counts as empty.  Columns of those names are replaced.  Needs a ``text``
+    column; all other columns pass through unchanged.
     """
-    known = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), F.col("n").alias("_count"))
-    total = known.agg(F.sum("_count").alias("n"), F.count(F.lit(1)).alias("v")).first()
+    kept = [c for c in docs.columns if c not in _SCORES]
+    docs = docs.select(*kept)
+    known = counts.where(F.col("kind") == WORD)
+    total = known.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, slots = int(total["n"] or 0), int(total["n"] or 0) + int(total["v"]) + 1
-    others = [c for c in docs.columns if c != "text"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in texts.slices(batch):
-                found = texts.words(part.column("text"))
-                hashes, first = found.hashes(), found.first
-                each = [_runs(np.sort(np.append(hashes[a:b], np.uint64(END_OF_TEXT)))) for a, b in zip(first, first[1:])]
-                bounds = pa.array(np.cumsum([0, *(len(k) for k, _ in each)]), pa.int32())
-                lists = [
-                    pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([x[i] for x in each]).astype(np.int64)))
-                    for i in (0, 1)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in others), pa.array(np.diff(first) + 1), *lists],
-                    [*others, "n_tokens", "_words", "_times"],
-                )
-
-    schema = tables.widened(docs.select(*others), "n_tokens bigint, _words array<bigint>, _times array<bigint>")
-    listed = docs.mapInArrow(run, schema)
-    numbered = listed.withColumn("_row", F.monotonically_increasing_id())
-    single = numbered.select(
-        "_row", *others, "n_tokens", F.explode(F.arrays_zip("_words", "_times")).alias("_w")
-    ).select("_row", *others, "n_tokens", F.col("_w._words").alias("word"), F.col("_w._times").alias("_times"))
-    count = F.coalesce("_count", F.lit(0))
-    return (
-        single.join(known, "word", "left")
-        .groupBy("_row", *others, "n_tokens")
-        .agg(
-            F.sum(F.when(count > 0, F.col("_times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("_times") * (F.log10(count + 1) - math.log10(slots))).alias("base_score"),
-        )
-        .withColumn("train_tokens", F.lit(tokens).cast("bigint"))
-        .drop("_row")
+    chunks = tables.stored(_in_chunks(docs, depth), "text-chunks")
+    listed = lambda kind, name: chunks.where(F.size(name) > 0).select(
+        F.col("_chunk").alias("_for"), F.lit(kind).cast("tinyint").alias("kind"), F.explode(name).alias("key")
+    )
+    by_bytes = listed(BYTES, "_bytes")
+    values = tables.stored(
+        sequence_scores(counts, by_bytes, depth).select(F.lit(BYTES).cast("tinyint").alias("kind"), "key", "value")
+        .unionByName(known.select("kind", "key", F.col("n").cast("double").alias("value"))),
+        "sequence-scores",
     )
+    wanted = by_bytes.unionByName(listed(WORD, "_words")).join(values, ["kind", "key"])
+
+    def run(part: pa.Table, found: pa.Table) -> pa.Table:
+        column = part.column("text").combine_chunks()
+        kind, key, value = (found.column(c).to_numpy() for c in ("kind", "key", "value"))
+        key = key.view(np.uint64)
+
+        def looked_up(of: int, keys: np.ndarray) -> np.ndarray:
+            own, values = key[kind == of], value[kind == of]
+            order = np.argsort(own)
+            # Words that training never saw have no value.
+            own, values = np.append(own[order], np.uint64(0)), np.append(values[order], 0.0)
+            at = np.searchsorted(own[:-1], keys)
+            return np.where(own[at] == keys, values[at], 0.0)
+
+        sequences = byte_sequences(column, depth)
+        distinct, n = _runs(sequences >> _DOC_BITS)
+        summed = lambda rows, each: np.bincount(rows, weights=each, minlength=len(part))
+        logs = summed((sequences & np.uint64(0xFFFF)).astype(np.int64), np.repeat(looked_up(BYTES, distinct), n))
+        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) + 1
+        words, rows = _word_runs(column)
+        count = looked_up(WORD, words)
+        scores = [
+            logs, -logs * math.log2(10) / sizes,
+            np.bincount(rows, minlength=len(part)), summed(rows, count > 0).astype(np.int64),
+            np.full(len(part), tokens), summed(rows, np.log10(count + 1) - math.log10(slots)),
+        ]
+        return pa.table([*(part.column(c) for c in kept), *map(pa.array, scores)], [*kept, *_SCORES])
+
+    schema = tables.widened(docs, ", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
+    return chunks.drop("_bytes", "_words").groupBy("_chunk").cogroup(wanted.groupBy("_for")).applyInArrow(run, schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,8 +284,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out"), "text"
     )
     counts = tables.stored(count_sequences(docs.where(~F.col("held_out")), DEPTH), "sequence-counts")
-    scored = score(docs, fit(counts))
-    return unigram_score(scored, counts).select(
+    return score(docs, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
         F.col("log10_probability").alias("score"), "code_bits_per_byte",
     )

@@ -123,8 +123,7 @@ def test_hosts_are_shrunk_and_rejected(spark):
 def test_single_word_baseline_and_tree_scores(docs):
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     counts = tables.stored(context_tree.count_sequences(rows, 4), "test-counts")
-    tree = context_tree.fit(counts, 4, 16)
-    found = context_tree.unigram_score(context_tree.score(rows, tree), counts).collect()
+    found = context_tree.score(rows, counts).collect()
     texts = {r.doc_id: WORD.findall(lowered(r.text)) + ["\0"] for r in rows.collect()}
     seen = Counter(w for t in texts.values() for w in t)
     total = sum(seen.values())
@@ -134,8 +133,54 @@ def test_single_word_baseline_and_tree_scores(docs):
         assert row.train_tokens == total and row.log10_probability < 0
     # After any context, the probabilities of all 256 next bytes sum to one.
     context = int.from_bytes(b"w12 ", "big") << 8
-    every = np.array([context + byte for byte in range(256)], dtype=np.uint64)
-    assert (10 ** tree.log10_probability(every)).sum() == pytest.approx(1)
+    every = rows.sparkSession.range(context, context + 256).withColumnRenamed("id", "key")
+    assert sum(10 ** r.value for r in context_tree.sequence_scores(counts, every).collect()) == pytest.approx(1)
+
+
+def exact_tree_scores(trained, texts, depth):
+    """log10 probability of each text and its end by a tree of plain dictionaries."""
+    def choices(text):
+        data = b"\0" * depth + lowered(text).encode() + b"\0"
+        for i in range(depth, len(data)):
+            for bit in range(8):
+                yield data[i - depth:i], (1 << bit) | (data[i] >> (8 - bit)), data[i] >> (7 - bit) & 1
+
+    nodes, children = {}, {}
+    for context, decided, one in (c for t in trained for c in choices(t)):
+        for d in range(depth + 1):
+            node = (context[depth - d:], decided)
+            nodes.setdefault(node, [0, 0])[one] += 1
+            if d:
+                children.setdefault((node[0][1:], decided), set()).add(node)
+    evidence, weight = {}, {}
+    for node in sorted(nodes, key=lambda n: -len(n[0])):
+        a, b = nodes[node]
+        alone = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        below = sum(evidence[c] for c in children.get(node, ()))
+        evidence[node] = alone if len(node[0]) == depth else np.logaddexp(alone, below) - math.log(2)
+        weight[node] = 1 if len(node[0]) == depth else math.exp(alone - math.log(2) - evidence[node])
+
+    def chosen(context, decided, one):
+        path = [n for d in range(depth + 1) if (n := (context[depth - d:], decided)) in nodes]
+        p = 0.5
+        for node in reversed(path):
+            here = (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1)
+            p = here if node is path[-1] else weight[node] * here + (1 - weight[node]) * p
+        return p if one else 1 - p
+
+    return [sum(math.log10(chosen(*c)) for c in choices(text)) for text in texts]
+
+
+def test_tree_scores_equal_a_tree_with_one_node_for_each_context(spark):
+    random = np.random.default_rng(8)
+    # Made-up texts of random letters: far more contexts than a small table would hold.
+    made = ["".join(random.choice(list("abcdefghijklmnop é"), 400)) for _ in range(20)] + ["", "Abc abc"]
+    docs = spark.createDataFrame(list(enumerate([*made, None])), "doc_id int, text string").repartition(3)
+    counts = tables.stored(context_tree.count_sequences(docs.where("doc_id >= 5"), 4), "test-counts")
+    found = {r.doc_id: r.log10_probability for r in context_tree.score(docs, counts).collect()}
+    assert len(found) == len(made) + 1
+    want = exact_tree_scores([*made[5:], ""], [*made, ""], 4)
+    assert [found[i] for i in range(len(want))] == pytest.approx(want)
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
