@@ -38,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = decontamination.passage_matches(docs, tables.read(spark, tables_dir, "benchmark"))
-    return found.where(F.size("phrases") == 0).select(*docs.columns)
+    """Documents without an exact passage of the benchmark; ``near`` lists passages they hold in altered form."""
+    items = tables.read(spark, tables_dir, "benchmark")
+    found = decontamination.passage_matches(docs, items, slack=decontamination.SLACK)
+    return found.where(F.size("phrases") == 0).drop("n_words", "phrases")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -124,14 +124,18 @@ def check_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in all documents.
 
     Returns doc_id, n_words, n_hit (words inside a found window), n_items, items_sha256
-    (of the found item ids, sorted as strings and joined by commas) and contaminated.
+    (of the found item ids, sorted as strings and joined by commas), contaminated and
+    near.  Only ``near`` tells of proximity matches; the others stand for exact phrases.
     """
     docs = tables.read(spark, tables_dir, "documents").select("doc_id", "text")
-    found = passage_matches(docs, tables.read(spark, tables_dir, "benchmark"))
+    found = passage_matches(docs, tables.read(spark, tables_dir, "benchmark"), slack=SLACK)
     ids = F.array_sort(F.array_distinct(F.transform(F.flatten("phrases.items"), lambda i: i.cast("string"))))
-    return found.select("doc_id", "n_words", hit_words(F.col("phrases")).alias("n_hit"), ids.alias("item_ids")).select(
+    return found.select(
+        "doc_id", "n_words", hit_words(F.col("phrases")).alias("n_hit"), ids.alias("item_ids"), F.array_sort("near").alias("near")
+    ).select(
         "doc_id", "n_words", "n_hit",
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near",
     )

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ratewise.llm import (
     components, context_tree, decontamination, host_quality, language, mixture, near_duplicates, tables, toxicity,
 )
@@ -232,6 +233,20 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert {r.doc_id for r in near.where("size(near) > 0").collect()} == {8}
 
 
+def test_altered_passages_are_reported_next_to_exact_ones(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    # Made-up documents: an exact passage, one with an inserted word, and none.
+    docs = spark.createDataFrame([(1, item), (2, item.replace("six", "extra six")), (3, "nothing")], "doc_id int, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(7, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    altered = {r.doc_id: r for r in decontamination.check_documents(spark, str(tmp_path)).collect()}
+    assert {i: (r.contaminated, r.n_items, [n["items"] for n in r.near]) for i, r in altered.items()} == {
+        1: (True, 1, []), 2: (False, 0, [[7]]), 3: (False, 0, [])
+    }
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: len(r.near) for r in kept} == {2: 1, 3: 0}
+
+
 def test_budget_is_fitted_and_targets_are_capped(docs):
     assert mixture.target_sizes({"a": 10, "b": 100, "c": 1000}) == {"a": 30.0, "b": 300.0, "c": 780.0}
     lengths, counts = np.array([3, 7, 500]), np.array([4, 4, 2])
