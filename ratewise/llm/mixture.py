@@ -1,13 +1,15 @@
 """Mixes sources to target weights by fitting each source's word budget with whole documents.
 
 Documents are counted by exact length per source.  Each source first takes all its
-documents as often as its target allows, then the same share of every length.  What is
-left of the budget is fitted by a bounded knapsack over the lengths that remain.  Seeded
+documents as often as its target allows, then the same share of every range of lengths.
+The last few documents are chosen by a bounded knapsack over the lengths that remain.  Seeded
 choice then picks as many documents of each length as were counted.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +22,8 @@ MAX_REPEATS = 3
 SEED = 42
 # Words of budget that the knapsack fits exactly; what exceeds it is filled longest first.
 KNAPSACK_WORDS = 1 << 16
+# Documents of average length that are left to the knapsack, so that it can fit the budget.
+KNAPSACK_DOCS = 4
 # Documents that one choice bucket holds on average.
 BUCKET_ROWS = 1_000
 
@@ -47,18 +51,37 @@ def target_sizes(sizes: dict[str | None, int]) -> dict[str | None, float]:
         full |= {s: float(MAX_REPEATS * sizes[s]) for s in above}
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, offset: float = 0.5) -> np.ndarray:
     """How many documents of each length to take so that their words come closest to ``budget`` from below.
 
-    Takes an equal share of every length first, then the longest that fit, and leaves the
-    last ``KNAPSACK_WORDS`` to an exact bounded knapsack.
+    ``lengths`` ascend.  Every range of lengths gives an equal share: what a length's
+    share leaves of a whole document is carried to the next length, starting from
+    ``offset`` (0 to 1).  Words for one or two times ``KNAPSACK_DOCS`` documents are left to
+    an exact bounded knapsack.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64)
-    left = budget - int((lengths * taken).sum())
+    taken, left = np.zeros(len(counts), dtype=np.int64), budget
+    reserve = KNAPSACK_DOCS * total // int(counts.sum())
     order = np.argsort(-lengths, kind="stable")
+    while left > 2 * reserve:
+        free = np.where((lengths > 0) & (lengths <= left), counts - taken, 0)
+        share = min((left - reserve) / max(int((lengths * free).sum()), 1), 1.0)
+        whole = np.floor(np.cumsum(free * share) + offset).astype(np.int64)
+        more = np.minimum(np.diff(whole, prepend=0), free)
+        # Single texts far longer than the others may exceed the budget.
+        over = int((lengths * more).sum()) - left
+        for i in order:
+            if over <= 0:
+                break
+            fewer = min(int(more[i]), -(-over // max(int(lengths[i]), 1)))
+            more[i] -= fewer
+            over -= fewer * int(lengths[i])
+        if not more.any():
+            break
+        taken += more
+        left -= int((lengths * more).sum())
     for i in order:
         if left <= KNAPSACK_WORDS:
             break
@@ -99,7 +122,7 @@ def mix(docs: DataFrame, seed: int = SEED, id_column: str = "doc_id") -> DataFra
     added = ("size", "source_size", "target", "copies")
     rows = docs.select(*(c for c in docs.columns if c not in added)).withColumn("size", word_count(F.col("text")))
     draw = F.xxhash64(F.lit(seed), F.col(id_column), F.col("size"))
-    chosen = _copies(tables.stored(rows.select(F.col(id_column).alias("_id"), "source", "size", draw.alias("_draw")), "sizes"))
+    chosen = _copies(tables.stored(rows.select(F.col(id_column).alias("_id"), "source", "size", draw.alias("_draw")), "sizes"), seed)
     if id_column != "_id":
         chosen = chosen.withColumnRenamed("_id", id_column)
     # One decision per id, source and size, taken by every row that has them.
@@ -110,7 +133,7 @@ def mix(docs: DataFrame, seed: int = SEED, id_column: str = "doc_id") -> DataFra
     )
 
 
-def _copies(sized: DataFrame) -> DataFrame:
+def _copies(sized: DataFrame, seed: int) -> DataFrame:
     """Decides ``copies`` for rows of _id, source, size and _draw."""
     spark = sized.sparkSession
     lengths = tables.stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "length-counts")
@@ -125,7 +148,8 @@ def _copies(sized: DataFrame) -> DataFrame:
         size, target = int(rows["source_size"][0]), float(rows["target"][0])
         rounds = min(int(target // size), MAX_REPEATS) if size else 0
         budget = min(round(target - rounds * size), size) if rounds < MAX_REPEATS else 0
-        extra = fit_budget(rows["size"].to_numpy(), rows["n"].to_numpy(), budget)
+        offset = np.random.default_rng([seed % 2**64, zlib.crc32(str(rows["source"][0]).encode())]).random()
+        extra = fit_budget(rows["size"].to_numpy(), rows["n"].to_numpy(), budget, offset)
         return rows.assign(rounds=rounds, extra=np.where(rows["size"] > 0, extra, 0))
 
     same_source = F.col("l.source").eqNullSafe(F.col("t.source"))

@@ -247,6 +247,16 @@ def test_altered_passages_are_reported_next_to_exact_ones(spark, tmp_path):
     assert {r.doc_id: len(r.near) for r in kept} == {2: 1, 3: 0}
 
 
+def test_every_range_of_lengths_gives_its_share():
+    # Each length is held by one document, as is usual for long texts.
+    lengths, counts = np.arange(50, 5050), np.ones(5000, dtype=np.int64)
+    budget = int(lengths.sum()) * 2 // 5
+    for offset in (0.0, 0.3, 0.99):
+        taken = mixture.fit_budget(lengths, counts, budget, offset)
+        assert (lengths * taken).sum() == budget
+        assert all(abs(part.mean() - 0.4) < 0.02 for part in np.split(taken, 10))
+
+
 def test_budget_is_fitted_and_targets_are_capped(docs):
     assert mixture.target_sizes({"a": 10, "b": 100, "c": 1000}) == {"a": 30.0, "b": 300.0, "c": 780.0}
     lengths, counts = np.array([3, 7, 500]), np.array([4, 4, 2])
