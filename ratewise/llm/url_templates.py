@@ -1,8 +1,8 @@
 """Judges urls by explicit rules, and all others by templates of their host's paths.
 
 A path is a list of segments.  Per host, segments that vary become wildcards: numbers,
-long ids, and all segments below a node that has very many.  That gives a tree of
-templates.  Sibling branches whose labelled pages are blocked at similar rates are merged,
+long ids, and segments without labelled pages below a node whose segments seldom repeat.
+That gives a tree of templates.  Sibling branches whose labelled pages are blocked at similar rates are merged,
 so that small branches are judged by more pages.  A template is rejected when the share
 of blocked pages among its labelled ones, smoothed towards one half, is high.
 """
@@ -19,9 +19,11 @@ from ratewise.llm import tables
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
+# Stands for all unlabelled segments of a node whose segments vary.
+ANY_SEGMENT = "**"
 DEPTH = 3
-# A node with more different segments than this below it has variable ones.
-MAX_BRANCHES = 50
+# Segments vary where each is found on fewer pages than this on average.
+MIN_REPEATS = 2
 # Branches are merged when their rate lies within so many standard errors of their parent's.
 ALIKE = 2.0
 # Labelled pages that the even prior counts for, and the smoothed share that rejects.
@@ -84,16 +86,22 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     """
     found = pages.select("host", *_segments(F.col("path")), F.col("blocked").cast("int").alias("_b"))
     counted = tables.stored(
-        found.groupBy("host", *_LEVELS).agg(F.count("_b").alias("_n"), F.coalesce(F.sum("_b"), F.lit(0)).alias("_bad")),
+        found.groupBy("host", *_LEVELS).agg(F.count(F.lit(1)).alias("_pages"), F.count("_b").alias("_n"), F.coalesce(F.sum("_b"), F.lit(0)).alias("_bad")),
         "url-templates",
     )
     tree = counted.select("*", *(F.col(c).alias(f"{c}t") for c in _LEVELS))
     above = ["host"]
     for level in _LEVELS:
-        sizes = tree.groupBy(*above, f"{level}t").agg(F.lit(1).alias("_one")).groupBy(*above).agg(F.count("_one").alias("_wide"))
-        wide = F.when((F.col("_wide") > MAX_BRANCHES) & (F.col(f"{level}t") != ""), WILDCARD).otherwise(F.col(f"{level}t"))
-        tree = tree.join(sizes, above).withColumn(f"{level}t", wide).drop("_wide")
-        above = [*above, f"{level}t"]
+        segment = f"{level}t"
+        segments = tree.groupBy(*above, segment).agg(F.sum("_pages").alias("_found"), F.sum("_n").alias("_labelled"))
+        nodes = segments.groupBy(*above).agg(F.count(F.lit(1)).alias("_wide"), F.sum("_found").alias("_all"))
+        varies = (F.col("_wide") > 1) & (F.col("_all") < MIN_REPEATS * F.col("_wide"))
+        # A labelled page speaks for its own segment only.
+        merged = varies & (F.col("_labelled") == 0) & ~F.col(segment).isin("", WILDCARD)
+        tree = tree.join(segments.drop("_found"), [*above, segment]).join(nodes, above).withColumn(
+            segment, F.when(merged, ANY_SEGMENT).otherwise(F.col(segment))
+        ).drop("_labelled", "_wide", "_all")
+        above = [*above, segment]
     template = F.concat_ws("/", *(F.when(F.col(f"{c}t") != "", F.col(f"{c}t")) for c in _LEVELS))
     tree = tables.stored(tree.withColumn("template", template), "url-template-tree")
     branches = tree.groupBy("host", f"{_LEVELS[0]}t", "template").agg(F.sum("_n").alias("n"), F.sum("_bad").alias("bad"))
