@@ -20,7 +20,7 @@ from ratewise.llm.term_matrix import row_totals, term_matrix
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
-SYMBOLS = "[#$%&*|]"
+NO_SYMBOL = r"\A[^#$%&*|]*+\z"
 
 
 def failures(docs: DataFrame) -> DataFrame:
@@ -33,14 +33,13 @@ def failures(docs: DataFrame) -> DataFrame:
     and any other columns, of which those named A to E, n_words or n_distinct are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_distinct", "_digest", *"ABCDE")]
     flagged = docs.select(
-        *others, "text", (100 * capitals > MAX_CAPITALS_PERCENT * F.length(text)).alias("C"), text.rlike(SYMBOLS).alias("D"),
+        *others, "text", (100 * capitals > MAX_CAPITALS_PERCENT * F.length(text)).alias("C"), (~text.rlike(NO_SYMBOL)).alias("D"),
         F.unhex(F.sha2(text, 256)).alias("_digest"),
     )
-    matrix, _ = term_matrix(flagged)
-    counted = tables.stored(row_totals(matrix), "filter-measures")
+    counted = tables.stored(row_totals(term_matrix(flagged)), "filter-measures")
     first = tables.stored(counted.groupBy("_digest").agg(F.min("doc_id").alias("_first")), "first-copies")
     return counted.join(first, "_digest").select(
         *others, "n_words", "n_distinct",

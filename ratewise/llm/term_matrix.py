@@ -1,26 +1,28 @@
 """A sparse matrix of documents and words, in shards of compressed rows.
 
-Each shard holds the rows of a few megabytes of text.  Words first get a number within
-their shard; a dictionary over all shards then gives every word one id for the whole
-corpus, and the shards' columns are renamed to these ids.  Texts are read once and never
-shuffled; what is joined is one row per shard and distinct word.
+Each shard holds the rows of a few megabytes of text and numbers its own words.  A word's
+id for the whole corpus is its 64-bit hash as Spark's ``xxhash64`` gives it, so shards
+agree on their columns without a join, and any word's column can be looked up.  Counts
+within a shard rest on the words themselves, never on their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from ratewise.llm import tables, texts
+from ratewise.llm import texts
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+HASH_SEED = 42
 
 
 def _list_of_all(values: pa.Array) -> pa.Array:
@@ -44,48 +46,34 @@ def local_rows(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     return coded.dictionary.cast(pa.string()), starts, cells % width, counts
 
 
-def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The matrix of ``docs`` and its dictionary.
+def term_matrix(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The matrix of ``docs``, one row per shard.
 
-    A shard has docs (the other columns of its documents, in row order), row_starts (one
-    more than it has rows), word_ids and counts: the words of row i are those from
-    row_starts[i] to row_starts[i + 1].  The dictionary has word and word_id, distinct
-    but with gaps.
+    docs are the other columns of the shard's documents, words its distinct words and
+    word_ids their ids.  Row i has the entries from row_starts[i] to row_starts[i + 1] of
+    numbers (positions in words) and counts.
     """
-    others = [c for c in docs.columns if c != text_column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in texts.slices(batch, max_bytes=SHARD_BYTES):
                 words, *rows = local_rows(part.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), _list_of_all(part.column("doc")), _list_of_all(words), *(_list_of_all(pa.array(r, pa.int32())) for r in rows)],
-                    ["shard", "docs", "words", "row_starts", "numbers", "counts"],
-                )
-                number += 1
-
-    given = docs.select(F.struct(*others).alias("doc"), F.col(text_column).alias("text"))
-    schema = StructType([
-        StructField("shard", LongType()), StructField("docs", ArrayType(given.schema["doc"].dataType)),
-        *StructType.fromDDL("words array<string>, row_starts array<int>, numbers array<int>, counts array<int>").fields,
-    ])
-    shards = tables.stored(given.mapInArrow(run, schema), "matrix-shards")
-    used = shards.select("shard", F.posexplode("words").alias("number", "word"))
-    dictionary = tables.stored(used.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()), "dictionary")
-    ids = used.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("number", "word_id"))).alias("ids"))
-    renamed = shards.drop("words").join(ids.select("shard", F.col("ids.word_id").alias("ids")), "shard", "left")
-
-    def run_global(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1)
-                word_ids = row.column("ids").flatten().take(row.column("numbers").flatten())
-                kept = [row.column(c) for c in ("shard", "docs", "row_starts", "counts")]
-                yield pa.RecordBatch.from_arrays([*kept, _list_of_all(word_ids)], ["shard", "docs", "row_starts", "counts", "word_ids"])
-
-    encoded = StructType([*(schema[c] for c in ("shard", "docs", "row_starts", "counts")), StructField("word_ids", ArrayType(LongType()))])
-    return renamed.select("shard", "docs", "row_starts", "numbers", "counts", "ids").mapInArrow(run_global, encoded), dictionary
+                encoded = (word.encode() for word in words.to_pylist())
+                ids = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(HASH_SEED)), np.uint64, len(words))
+                columns = [part.column("doc"), words, pa.array(ids.view(np.int64)), *(pa.array(r, pa.int32()) for r in rows)]
+                yield pa.RecordBatch.from_arrays([_list_of_all(c) for c in columns], schema.names)
+
+    given = docs.select(F.struct(*(c for c in docs.columns if c != text_column)).alias("doc"), F.col(text_column).alias("text"))
+    entries = "words array<string>, word_ids array<bigint>, row_starts array<int>, numbers array<int>, counts array<int>"
+    schema = StructType([StructField("docs", ArrayType(given.schema["doc"].dataType)), *StructType.fromDDL(entries).fields])
+    return given.mapInArrow(run, schema)
+
+
+def dictionary(matrix: DataFrame) -> DataFrame:
+    """The distinct words of all shards with their ids: word, word_id."""
+    return matrix.select(F.explode(F.arrays_zip("words", "word_ids")).alias("w")).select(
+        F.col("w.words").alias("word"), F.col("w.word_ids").alias("word_id")
+    ).distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ratewise.llm import clustering, filter_audit, simhash, term_matrix
 from tests.helpers import data_dir
@@ -190,12 +191,13 @@ def test_filter_report_of_odd_texts(spark, odd_docs):
 
 def test_matrix_holds_every_word_count(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 4_000)
-    matrix, dictionary = term_matrix.term_matrix(odd_docs)
-    word = {r["word_id"]: r["word"] for r in dictionary.collect()}
-    assert len(word) == len(set(word.values()))
+    matrix = term_matrix.term_matrix(odd_docs)
+    ids = term_matrix.dictionary(matrix).withColumn("same", F.col("word_id") == F.xxhash64("word")).collect()
+    word = {r["word_id"]: r["word"] for r in ids}
+    assert len(word) == len(ids) == len(set(word.values())) and all(r["same"] for r in ids)
     got = {}
     for shard in matrix.collect():
         for i, doc in enumerate(shard["docs"]):
             row = slice(shard["row_starts"][i], shard["row_starts"][i + 1])
-            got[doc["doc_id"]] = {word[w]: n for w, n in zip(shard["word_ids"][row], shard["counts"][row])}
+            got[doc["doc_id"]] = {word[shard["word_ids"][w]]: n for w, n in zip(shard["numbers"][row], shard["counts"][row])}
     assert got == {r["doc_id"]: Counter(SPACE.findall(r["text"] or "")) for r in odd_docs.collect()}
