@@ -1,20 +1,18 @@
 """A sparse matrix of documents and words, in shards of compressed rows.
 
 Each shard holds the rows of a few megabytes of text and numbers its own words.  A word's
-id for the whole corpus is its 64-bit hash as Spark's ``xxhash64`` gives it, so shards
-agree on their columns without a join, and any word's column can be looked up.  Counts
-within a shard rest on the words themselves, never on their hashes.
+id for the whole corpus is its 64-bit hash, so shards agree on their columns without a
+join; :func:`dictionary` lists the words.  Counts within a shard rest on the words
+themselves, never on their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -22,7 +20,6 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from ratewise.llm import texts
 
 SHARD_BYTES = 4 << 20
-HASH_SEED = 42
 
 
 def _list_of_all(values: pa.Array) -> pa.Array:
@@ -58,8 +55,8 @@ def term_matrix(docs: DataFrame, text_column: str = "text") -> DataFrame:
         for batch in batches:
             for part in texts.slices(batch, max_bytes=SHARD_BYTES):
                 words, *rows = local_rows(part.column("text"))
-                encoded = (word.encode() for word in words.to_pylist())
-                ids = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(HASH_SEED)), np.uint64, len(words))
+                data, offsets = texts.text_bytes(words)
+                ids = texts.span_hashes(data, offsets[:-1], offsets[1:])
                 columns = [part.column("doc"), words, pa.array(ids.view(np.int64)), *(pa.array(r, pa.int32()) for r in rows)]
                 yield pa.RecordBatch.from_arrays([_list_of_all(c) for c in columns], schema.names)
 

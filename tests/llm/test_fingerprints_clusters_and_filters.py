@@ -10,7 +10,6 @@ from itertools import permutations
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from ratewise.llm import clustering, filter_audit, simhash, term_matrix
 from tests.helpers import data_dir
@@ -192,9 +191,9 @@ def test_filter_report_of_odd_texts(spark, odd_docs):
 def test_matrix_holds_every_word_count(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 4_000)
     matrix = term_matrix.term_matrix(odd_docs)
-    ids = term_matrix.dictionary(matrix).withColumn("same", F.col("word_id") == F.xxhash64("word")).collect()
+    ids = term_matrix.dictionary(matrix).collect()
     word = {r["word_id"]: r["word"] for r in ids}
-    assert len(word) == len(ids) == len(set(word.values())) and all(r["same"] for r in ids)
+    assert len(word) == len(ids) == len(set(word.values()))
     got = {}
     for shard in matrix.collect():
         for i, doc in enumerate(shard["docs"]):
