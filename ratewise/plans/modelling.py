@@ -59,7 +59,7 @@ def holdout_data(spark: SparkSession, tables_dir: str, seed: int = settings.SEED
     )
 
 
-def _fit_presets(data: HoldoutData, presets=fz.PRESETS, seed: int = settings.SEED) -> dict[str, ALSModel]:
+def fit_presets(data: HoldoutData, presets=fz.PRESETS, seed: int = settings.SEED) -> dict[str, ALSModel]:
     """Fit each preset on the hold-out train rows, as concurrent Spark jobs."""
     from concurrent.futures import ThreadPoolExecutor
 
@@ -92,7 +92,7 @@ def holdout_models(
             models[p.name] = ALSModel.load(path)
         else:
             todo.append((p, path))
-    fitted = _fit_presets(data, [p for p, _ in todo], seed) if todo else {}
+    fitted = fit_presets(data, [p for p, _ in todo], seed) if todo else {}
     for p, path in todo:
         model = fitted[p.name]
         if data.digest:
@@ -430,7 +430,7 @@ def modelling_run(
     )
     subset = _sampled_train_users(data, n_users, seed).select("user_idx")
     evaluations, recs, ufs, ifs = [], [], [], []
-    models = _fit_presets(data, presets, seed)
+    models = fit_presets(data, presets, seed)
     sizes = _split_sizes(data)
     for p in presets:
         model = models[p.name]
