@@ -22,10 +22,10 @@ def explicit_ratings(valid: DataFrame) -> DataFrame:
     return valid.where(explicit_rating(F.col("rating"))).select("user_id", "isbn", "rating")
 
 
-def explicit_from_feed(feed: DataFrame) -> DataFrame:
-    """Explicit ratings straight from the raw feed (same rules as validation, then 1..10)."""
+def explicit_from_feed(feed: DataFrame, *others: str) -> DataFrame:
+    """Explicit ratings straight from the raw feed (same rules as validation, then 1..10), with ``others`` kept."""
     ok = F.col("user_id").isNotNull() & has_text(F.col("isbn")) & explicit_rating(F.col("book_rating"))
-    return feed.where(ok).select("user_id", "isbn", F.col("book_rating").alias("rating"))
+    return feed.where(ok).select("user_id", "isbn", F.col("book_rating").alias("rating"), *others)
 
 
 def dedupe_ratings(explicit: DataFrame) -> DataFrame:

@@ -19,29 +19,36 @@ def assign_folds(
     rows: DataFrame,
     k: int = settings.NUM_FOLDS,
     seed: int = settings.SEED,
-    salt_digits: int = 4,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Deal each reader's rows into k folds: rows + ``fold``.
 
     Within a reader, rows are ordered by h = md5('fold|seed|user_id|isbn'), then isbn;
     the j-th row (from 1) gets fold j mod k, so folds run 1, 2, .., k-1, 0, 1, ...
 
-    A reader with a large share of all rows must not be numbered in one task.  The
-    first ``salt_digits`` hex digits of h split each reader into up to 16^salt_digits
-    buckets that follow the sort order, so a row's position is the number of the
-    reader's rows in earlier buckets plus its position inside its own bucket.  The
-    per-bucket counts are tiny, and the numbering window sorts one bucket at a time.
+    Rows are sorted over range partitions, so a reader with a large share of all rows spans
+    several of them instead of one task.  A row's number is its distance from the reader's
+    first row in its partition plus the reader's rows in earlier partitions; that table
+    has one row per reader and partition the reader is in.
     """
-    h = keyed_digest("fold", seed, F.col("user_id"), F.col("isbn"))
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, salt_digits))
-    local = F.row_number().over(Window.partitionBy("user_id", "_b").orderBy("_h", "isbn"))
-    numbered = keyed.withColumn("_j", local)
-    # Bucket sizes are read off the numbered rows, so both branches share one shuffle.
-    sizes = numbered.groupBy("user_id", "_b").agg(F.max("_j").alias("_c"))
-    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("user_id", "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
-    fold = ((F.col("_off") + F.col("_j")) % F.lit(k)).cast("int")
-    return numbered.join(offsets, ["user_id", "_b"]).select(*rows.columns, fold.alias("fold"))
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id()
+    order = ["user_id", "_h", "isbn"]
+    placed = rows.withColumn("_h", keyed_digest("fold", seed, F.col("user_id"), F.col("isbn"))).repartitionByRange(n, *order)
+    placed = placed.sortWithinPartitions(*order).select(
+        *rows.columns, part.alias("_part"), (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("_pos")
+    )
+    placed = stored(placed, "rows-in-fold-order")
+    offsets = stored(fold_offsets(placed), "fold-offsets")
+    fold = ((F.col("_pos") + F.col("_shift")) % F.lit(k)).cast("int")
+    return placed.join(offsets, ["user_id", "_part"]).select(*rows.columns, fold.alias("fold"))
+
+
+def fold_offsets(placed: DataFrame) -> DataFrame:
+    """(user_id, _part, _shift): what turns a row's position in its partition into its number within the reader."""
+    runs = placed.groupBy("user_id", "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return runs.select("user_id", "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
 
 
 def fold_split(folded: DataFrame, f: int) -> DataFrame:

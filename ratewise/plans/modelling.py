@@ -8,6 +8,7 @@ parameters, and skips finished folds when it runs again, so a stopped run resume
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALSModel
@@ -312,13 +313,41 @@ def recommend_top_k(
     return out
 
 
+def model_report(
+    spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The model report as one dated table: section, model, subject, pos, label, value, run_date.
+
+    Sections are 'rmse' (hold-out error), 'histogram' (readers per bin of their
+    cross-validation error) and 'recommendations' (titled books of sampled readers).  Errors
+    and recommendations come from the same fit, which :func:`holdout_models` keeps.
+    """
+    everyone = F.lit("all").alias("subject")
+    error = holdout_evaluation(spark, tables_dir).select(
+        F.lit("rmse").alias("section"), "model", everyone, F.lit(0).alias("pos"), F.lit(None).cast("string").alias("label"), F.col("rmse").alias("value")
+    )
+    histogram = cv_rmse_histogram(spark, tables_dir).select(
+        F.lit("histogram"), "model", everyone, F.round(F.col("bin_start") / settings.HIST_WIDTH).cast("int"),
+        F.format_string("%.2f", "bin_start"), F.col("n").cast("double"),
+    )
+    lists = recommend_top_k(spark, tables_dir).select(
+        F.lit("recommendations"), "model", F.col("user_id").cast("string"), "rank", "title", F.col("score").cast("double")
+    )
+    stamp = F.current_date() if run_date is None else F.lit(run_date)
+    report = error.union(histogram).union(lists).withColumn("run_date", stamp)
+    out = out_dir or settings.job_path(spark, "model_report", settings.run_key(tables_dir))
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
+
+
 def recommend_all_users(spark: SparkSession, tables_dir: str, k: int = settings.TOP_K) -> DataFrame:
     """Top-k books for every reader each preset knows: model, user_id, rank, isbn, score."""
     data = holdout_data(spark, tables_dir)
     out = None
     for name, model in holdout_models(spark, data).items():
-        part = fz.recommendations(model, data.users, data.items, k).select(
-            F.lit(name).alias("model"), "user_id", "rank", "isbn", "score"
+        readers, books = fz.user_factor_table(model, data.users), fz.item_factor_table(model, data.items)
+        part = ranking.top_k_by_factors(readers.select("user_id", "features"), books.select("isbn", "features"), k).select(
+            F.lit(name).alias("model"), "user_id", "rank", "isbn", F.col("score").cast("float").alias("score")
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -337,11 +366,15 @@ def item_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save both presets (overwriting), load them and compare predictions on scoreable test rows."""
+    """Save both presets (overwriting), load them and compare predictions on scoreable test rows.
+
+    The presets are fitted here, not taken from an earlier job, whose models were loaded
+    from disk themselves.
+    """
     data = holdout_data(spark, tables_dir)
     out = out_dir or settings.job_path(spark, "models", settings.run_key(tables_dir))
     parts = []
-    for name, model in holdout_models(spark, data).items():
+    for name, model in fit_presets(data).items():
         path = f"{out}/{name}"
         model.write().overwrite().save(path)
         loaded = ALSModel.load(path)

@@ -16,16 +16,12 @@ from ratewise.sources.validate import write_split_feed
 
 
 def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ratings feed read as stored, with original export column names renamed.
+    """The ratings feed under the library's names and types, whatever names it is stored under.
 
-    Hyphenated names of the original exports ('User-ID', 'ISBN', 'Book-Rating') become
-    the library's names and the columns are cast to the declared feed schema, so files
-    in either naming feed the same jobs.
+    Hyphenated names of the original exports ('User-ID', 'ISBN', 'Book-Rating') are
+    renamed, and columns that those exports lack, such as the timestamps, are NULL.
     """
-    from ratewise.sources import RATINGS_FEED_SCHEMA, normalize_columns as rename, table_path
-
-    stored = rename(spark.read.parquet(table_path(tables_dir, "book_ratings")))
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RATINGS_FEED_SCHEMA.fields])
+    return read_ratings_feed(spark, tables_dir)
 
 
 NORMALIZE_COLUMNS_SQL = "SELECT user_id, isbn, book_rating, rated_at, loaded_at FROM book_ratings"

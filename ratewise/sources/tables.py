@@ -1,12 +1,14 @@
 """Declared schemas and readers for the ratings feed, the catalogue and reader profiles.
 
-Every reader passes an explicit ``StructType`` so that no job infers types from the
-data and Parquet scans read only the columns a plan needs.
+Every reader returns the declared columns and types.  Tables may be stored under the
+hyphenated names of the original exports, with other types or without some columns.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -58,17 +60,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_ratings_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ratings feed: user_id, isbn, book_rating, rated_at, loaded_at."""
-    return spark.read.schema(RATINGS_FEED_SCHEMA).parquet(table_path(tables_dir, RATINGS_TABLE))
+    return read_declared(spark, table_path(tables_dir, RATINGS_TABLE), RATINGS_FEED_SCHEMA)
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The book catalogue as stored, repeated isbns included."""
-    return spark.read.schema(CATALOG_SCHEMA).parquet(table_path(tables_dir, CATALOG_TABLE))
+    return read_declared(spark, table_path(tables_dir, CATALOG_TABLE), CATALOG_SCHEMA)
 
 
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader profiles, one row per user_id."""
-    return spark.read.schema(PROFILES_SCHEMA).parquet(table_path(tables_dir, PROFILES_TABLE))
+    return read_declared(spark, table_path(tables_dir, PROFILES_TABLE), PROFILES_SCHEMA)
 
 
 # Column names of the original book-rating exports and the library's names for them.
@@ -93,3 +95,37 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     """
     present = {old: new for old, new in ORIGINAL_COLUMN_NAMES.items() if old in df.columns}
     return df.withColumnsRenamed(present) if present else df
+
+
+def declared(stored: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a table as stored, whatever their stored names and types.
+
+    A value that its declared type cannot hold becomes NULL, and so does an absent column.
+    """
+    renamed = normalize_columns(stored)
+    types = {f.name.lower(): f.dataType for f in renamed.schema.fields}
+
+    def column(field: StructField):
+        kind = types.get(field.name.lower())
+        value = F.lit(None).cast(field.dataType) if kind is None else F.col(field.name)
+        return (value if kind in (None, field.dataType) else value.try_cast(field.dataType)).alias(field.name)
+
+    return renamed.select(*(column(f) for f in schema.fields))
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with the columns and types of ``schema``."""
+    return declared(spark.read.parquet(path), schema)
+
+
+def source_identity(spark: SparkSession, path: str) -> str:
+    """What tells a table that grew from one that was written anew: its oldest file, or '' without files.
+
+    Growing tables only add files, so their oldest file stays.  The files' contents are not read.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        oldest = files.agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0]
+    except AnalysisException:
+        return ""
+    return oldest or ""

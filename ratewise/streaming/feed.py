@@ -8,10 +8,11 @@ twice; readers combine the batch folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.sources.tables import RATINGS_FEED_SCHEMA, RATINGS_TABLE
+from ratewise.sources.tables import RATINGS_FEED_SCHEMA, RATINGS_TABLE, declared
 
 # Files of one micro-batch, so that a long backlog is worked off in bounded steps.
 MAX_FILES = 1_000
@@ -28,8 +29,13 @@ def ratings_stream(
     A table may be one file or a folder of part files.  Files are taken in arrival order;
     ``max_files_per_trigger`` (default :data:`MAX_FILES`) bounds a micro-batch.
     """
-    reader = spark.readStream.schema(RATINGS_FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{file_pattern}")
+    path = f"{source_dir.rstrip('/')}/{file_pattern}"
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException:  # no file has arrived yet
+        stored = RATINGS_FEED_SCHEMA
+    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES)
+    return declared(reader.parquet(path), RATINGS_FEED_SCHEMA)
 
 
 def batch_path(out: str, batch_id: int) -> str:

@@ -5,6 +5,9 @@ folder, writes each micro-batch's output idempotently (see ``ratewise.streaming.
 and, when run with ``trigger(availableNow=True)``, processes what has arrived and
 stops.  Running a job again with the same checkpoint resumes after the last committed
 batch, so no row is counted twice.  The returned DataFrame reads the current result.
+
+Sources grow by new files.  One whose oldest file changed was written anew, and starts a new
+state; an ``out_dir`` given by the caller must always be used with the same source.
 """
 
 from __future__ import annotations
@@ -17,12 +20,17 @@ from ratewise.functions.columns import explicit_rating, has_text, utc_day
 from ratewise.plans.common import EXPLICIT_SQL, VALID_SQL
 from ratewise.plans.profiling import TOP_ITEMS_SQL, USER_ACTIVITY_HISTOGRAM_SQL
 from ratewise.sources import read_catalog
+from ratewise.sources.tables import RATINGS_TABLE, source_identity
 from ratewise.sources.validate import quarantine_reason
 from ratewise.streaming.feed import batch_ids, current_by_key, ratings_stream, write_batch, write_changes
 
 
 def _folder(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> str:
-    return out_dir or settings.job_path(spark, job, settings.run_key(source_dir))
+    """Where a job keeps its state: a folder of its own for each source, also when one is written anew."""
+    if out_dir:
+        return out_dir
+    identity = source_identity(spark, f"{source_dir.rstrip('/')}/{RATINGS_TABLE}*.parquet")
+    return settings.job_path(spark, job, settings.run_key(source_dir, identity))
 
 
 def _run(query_writer, checkpoint: str, once: bool = True):

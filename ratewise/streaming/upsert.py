@@ -1,189 +1,74 @@
-"""Daily merge of new explicit ratings into a stored one-rating-per-pair table.
+"""A stored one-rating-per-pair table that catches up with the feed as it is delivered.
 
-Keeping the larger rating per (user_id, isbn) is idempotent and order-free, so the
-store is merge-on-read:
-
-* every merge appends the batch's explicit rows as ``delta/seq=<n>``;
-* every ``compact_every`` merges, the current table is written as ``base/seq=<n>``;
-* the current table is the newest base plus the deltas after it, deduplicated.
-
-A merge costs a write of its own batch instead of a rewrite of the whole table.  The
-log is a folder of empty marker files (``seq=<n>,last_day=<day>`` for a merge and
-``seq=<n>,kind=base`` for a compaction) written after the data they describe, so a
-merge or compaction that stops half-way is ignored and simply redone.  Re-applying a batch adds rows that
-change no maximum, and any batch boundaries give the same table.
+The store is one Parquet table of explicit ratings, partitioned by the UTC month in which
+rows were loaded.  Rows only ever arrive with later load times, so catching up means to
+write the newest stored month again, then the months after it, in order.  A pair's largest
+rating is taken on reading, which makes the order and the size of deliveries irrelevant and
+lets a month be merged any number of times.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import settings
-from ratewise.functions.columns import explicit_rating, has_text, utc_day
-from ratewise.operators.cleaning import dedupe_ratings
+from ratewise.functions.columns import utc_day
+from ratewise.operators.cleaning import dedupe_ratings, explicit_from_feed
 from ratewise.plans.common import DEDUPED_SQL
 from ratewise.sources import read_ratings_feed
+from ratewise.sources.tables import source_identity
 
-STORE_SCHEMA = "user_id long, isbn string, rating int"
-COMPACT_EVERY = 30
-
-
-class LogEntry(NamedTuple):
-    seq: int
-    last_day: dt.date
-    base: bool
-
-
-def _fs(spark: SparkSession, path: str):
-    sc = spark.sparkContext
-    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+STORE_SCHEMA = "user_id long, isbn string, rating int, load_month int"
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    marker, fs = _fs(spark, path)
-    fs.create(marker, True).close()
-
-
-def log_entries(spark: SparkSession, store: str) -> list[LogEntry]:
-    """Every logged merge, oldest first, from one listing of the log's marker files."""
-    jpath, fs = _fs(spark, f"{store}/log")
-    if not fs.exists(jpath):
-        return []
-    days: dict[int, dt.date] = {}
-    bases: set[int] = set()
-    for status in fs.listStatus(jpath):
-        fields = dict(part.split("=", 1) for part in status.getPath().getName().split(",") if "=" in part)
-        if "seq" not in fields:
-            continue
-        seq = int(fields["seq"])
-        if "last_day" in fields:
-            days[seq] = dt.date.fromisoformat(fields["last_day"])
-        if fields.get("kind") == "base":
-            bases.add(seq)
-    return [LogEntry(seq, days[seq], seq in bases) for seq in sorted(days)]
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table: the newest base and the later deltas, one row per pair."""
-    entries = log_entries(spark, store)
-    bases = [e.seq for e in entries if e.base]
-    start = bases[-1] if bases else -1
-    deltas = [f"{store}/delta/seq={e.seq}" for e in entries if e.seq > start]
-    parts = ([f"{store}/base/seq={start}"] if bases else []) + deltas
-    if not parts:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    rows = spark.read.schema(STORE_SCHEMA).parquet(*parts)
-    return dedupe_ratings(rows) if deltas else rows
-
-
-def merged_through(spark: SparkSession, store: str) -> dt.date | None:
-    """Last load day covered by the store, or None before the first merge."""
-    entries = log_entries(spark, store)
-    return entries[-1].last_day if entries else None
-
-
-def merge_batch(
-    spark: SparkSession,
-    store: str,
-    batch: DataFrame,
-    last_day: dt.date,
-    compact_every: int = COMPACT_EVERY,
-) -> int:
-    """Merge explicit rows (user_id, isbn, rating) into the store; returns the merge's sequence number.
-
-    The batch is appended as it is (a filter and a write, no shuffle); duplicates
-    within and across deltas are resolved when the table is read or compacted.
-    """
-    entries = log_entries(spark, store)
-    seq = (entries[-1].seq + 1) if entries else 0
-    batch.select("user_id", "isbn", "rating").write.mode("overwrite").parquet(f"{store}/delta/seq={seq}")
-    _touch(spark, f"{store}/log/seq={seq},last_day={last_day.isoformat()}")
-    bases = [e.seq for e in entries if e.base]
-    since = seq - (bases[-1] if bases else -1)
-    if since >= compact_every:
-        current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
-        _touch(spark, f"{store}/log/seq={seq},kind=base")
-    return seq
-
-
-def explicit_by_load_day(feed: DataFrame) -> DataFrame:
-    """Explicit feed rows with the UTC day they were loaded: user_id, isbn, rating, load_day, loaded_at."""
-    ok = F.col("user_id").isNotNull() & has_text(F.col("isbn")) & explicit_rating(F.col("book_rating"))
-    return feed.where(ok).select(
-        "user_id",
-        "isbn",
-        F.col("book_rating").alias("rating"),
-        utc_day(F.col("loaded_at")).alias("load_day"),
-        "loaded_at",
-    )
+    """The stored table, one row per (user_id, isbn) with the largest rating."""
+    return dedupe_ratings(_stored_rows(spark, store))
 
 
-def _day_start(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+def _by_month(feed: DataFrame) -> DataFrame:
+    """Explicit feed rows with the month they were loaded in, as a number like 202405."""
+    day = utc_day(F.col("loaded_at"))
+    return explicit_from_feed(feed.withColumn("load_month", F.year(day) * 100 + F.month(day)), "load_month")
 
 
-def upsert_days(
-    spark: SparkSession,
-    feed: DataFrame,
-    store: str,
-    days_per_batch: int = 1,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Merge every load day from the store's last merged day on, oldest first.
+def upsert_months(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
+    """Merge what ``feed`` has loaded since the newest month in ``store``, and return the stored table.
 
-    Days are grouped ``days_per_batch`` at a time (1 = one merge per day), each group one
-    merge with its own sequence number.  All pending merges are written by one job: the
-    rows are tagged with their merge's number through a broadcast table of pending days
-    (bounded by the calendar) and written partitioned by it, replacing only those
-    partitions; the log markers follow in order, then a compaction when one is due.
-    Only the list of pending days is brought to the driver, and the pending range is a
-    ``loaded_at`` filter the Parquet scan uses to skip row groups.
+    A first load is one write; if it stops half-way, it has no success marker and starts
+    again.  Later months are written one by one, so that a run that stops leaves no gap and
+    the next one goes on from the newest month.
     """
-    rows = explicit_by_load_day(feed)
-    entries = log_entries(spark, store)
-    if entries:
-        # The last merged day may have grown since; merging it again changes nothing else.
-        rows = rows.where(F.col("loaded_at") >= F.lit(_day_start(entries[-1].last_day)))
-    days = [r["load_day"] for r in rows.select("load_day").distinct().orderBy("load_day").collect()]
-    if not days:
+    if not settings.path_exists(spark, f"{store}/_SUCCESS"):
+        _by_month(feed).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_month").parquet(store)
         return current_table(spark, store)
-    first = (entries[-1].seq + 1) if entries else 0
-    plan = [(day, first + i // days_per_batch) for i, day in enumerate(days)]
-    seqs = spark.createDataFrame(plan, "load_day date, seq int")
-    tagged = rows.join(F.broadcast(seqs), "load_day").select("user_id", "isbn", "rating", "seq")
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("seq").parquet(
-        f"{store}/delta"
-    )
-    last_days: dict[int, dt.date] = {}
-    for day, seq in plan:
-        last_days[seq] = day
-    bases = [e.seq for e in entries if e.base]
-    last_base = bases[-1] if bases else -1
-    for seq in sorted(last_days):
-        _touch(spark, f"{store}/log/seq={seq},last_day={last_days[seq].isoformat()}")
-    if seq - last_base >= compact_every:
-        current_table(spark, store).write.mode("overwrite").parquet(f"{store}/base/seq={seq}")
-        _touch(spark, f"{store}/log/seq={seq},kind=base")
+    newest = _stored_rows(spark, store).agg(F.max("load_month")).first()[0]
+    if newest:
+        feed = feed.where(F.col("loaded_at") >= F.lit(dt.datetime(newest // 100, newest % 100, 1, tzinfo=dt.timezone.utc)))
+    pending = _by_month(feed)
+    for row in pending.select("load_month").distinct().orderBy("load_month").collect():
+        month = pending.where(F.col("load_month") == row["load_month"])
+        month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(store)
     return current_table(spark, store)
 
 
-def upsert_deduped_ratings(
-    spark: SparkSession,
-    tables_dir: str,
-    store: str | None = None,
-    days_per_batch: int = 1,
-) -> DataFrame:
-    """Catch the stored deduplicated table up with the feed, merging load days in order.
+def upsert_deduped_ratings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Catch the stored deduplicated table up with the feed: user_id, isbn, rating.
 
-    Each UTC load day is one merge; all pending ones are written by one job.
+    The default store belongs to the feed's files; a feed that was written anew gets a new
+    one.  A ``store`` given by the caller must always be used with the same, growing feed.
     """
-    store = store or settings.job_path(spark, "deduped_store", settings.run_key(tables_dir))
-    return upsert_days(spark, read_ratings_feed(spark, tables_dir), store, days_per_batch)
+    store = store or settings.job_path(
+        spark, "deduped_store", settings.run_key(tables_dir, source_identity(spark, f"{tables_dir}/book_ratings.parquet"))
+    )
+    return upsert_months(spark, read_ratings_feed(spark, tables_dir), store)
 
 
 UPSERT_DEDUPED_RATINGS_SQL = DEDUPED_SQL

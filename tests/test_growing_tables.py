@@ -20,8 +20,8 @@ def test_rows_delivered_later_on_a_merged_day_are_merged(spark, tmp_path):
     early = [(1, "a", 3, _at(1, 1), _at(1, 2)), (1, "b", 5, _at(2, 1), _at(2, 2))]
     late = [(1, "b", 9, _at(2, 3), _at(2, 20)), (2, "a", 4, _at(2, 3), _at(2, 21))]
     store = str(tmp_path / "store")
-    upsert.upsert_days(spark, spark.createDataFrame(early, RATINGS_FEED_SCHEMA), store)
-    merged = upsert.upsert_days(spark, spark.createDataFrame(early + late, RATINGS_FEED_SCHEMA), store)
+    upsert.upsert_months(spark, spark.createDataFrame(early, RATINGS_FEED_SCHEMA), store)
+    merged = upsert.upsert_months(spark, spark.createDataFrame(early + late, RATINGS_FEED_SCHEMA), store)
     assert {tuple(r) for r in merged.collect()} == {(1, "a", 3), (1, "b", 9), (2, "a", 4)}
 
 

@@ -35,7 +35,7 @@ def test_fold_sizes_differ_by_at_most_one(rows):
     assert bad.count() == 0
 
 
-def test_salted_numbering_equals_plain_window(rows):
+def test_numbering_over_partitions_equals_plain_window(rows):
     from pyspark.sql import Window
 
     from ratewise.functions.columns import keyed_digest
@@ -45,8 +45,8 @@ def test_salted_numbering_equals_plain_window(rows):
         "fold", (F.row_number().over(Window.partitionBy("user_id").orderBy(h, "isbn")) % 5).cast("int")
     )
     cols = ["user_id", "isbn", "fold"]
-    assert as_set(plain, cols) == as_set(splits.assign_folds(rows, salt_digits=1), cols)
-    assert as_set(plain, cols) == as_set(splits.assign_folds(rows, salt_digits=4), cols)
+    assert as_set(plain, cols) == as_set(splits.assign_folds(rows, num_partitions=1), cols)
+    assert as_set(plain, cols) == as_set(splits.assign_folds(rows, num_partitions=50), cols)
 
 
 def test_holdout_ignores_partitioning_and_is_disjoint(rows):
@@ -152,3 +152,14 @@ def test_explicit_rows_push_filters_and_prune_columns(spark):
     assert "GreaterThanOrEqual(book_rating,1)" in plan and "LessThanOrEqual(book_rating,10)" in plan
     read = plan[plan.index("ReadSchema"):]
     assert "rated_at" not in read.split("\n")[0] and "loaded_at" not in read.split("\n")[0]
+
+
+def test_fold_offsets_are_far_fewer_than_rows(spark):
+    """One busy reader with half of all rows spans partitions; every reader has about one offset."""
+    rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, 0, id % 100) AS user_id", "CAST(id AS string) AS isbn", "5 AS rating")
+    placed = rows.repartitionByRange(16, "user_id", "isbn").sortWithinPartitions("user_id", "isbn").select(
+        "user_id", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
+    ).checkpoint()
+    offsets = splits.fold_offsets(placed)
+    assert placed.where("user_id = 0").select("_part").distinct().count() > 4
+    assert offsets.count() <= 51 + 16

@@ -94,3 +94,25 @@ def test_ranking_equals_brute_force(spark):
         scored = sorted(((-float(np.dot(fu, fi)), isbn) for isbn, fi in items))
         want = [isbn for _, isbn in scored[:7]]
         assert [isbn for _, isbn, _ in sorted(got[u])] == want
+
+
+def test_short_factors_skip_blocks_without_changing_the_lists(spark):
+    """Book factors differ much in length, so most readers need few blocks; some need all."""
+    rng = np.random.default_rng(11)
+    length = np.exp(rng.normal(0, 1.5, 600))
+    items = [(f"i{i:04d}", [float(x) for x in rng.normal(0.3, 1, 4) * length[i]]) for i in range(600)]
+    users = [(u, [float(x) for x in rng.normal(0, 1, 4)]) for u in range(80)] + [(99, [0.0] * 4)]
+    uf = spark.createDataFrame(users, "user_id long, features array<double>")
+    itf = spark.createDataFrame(items, "isbn string, features array<double>")
+    got = {(r["user_id"], r["rank"]): (r["isbn"], round(r["score"], 9)) for r in ranking.top_k_by_factors(uf, itf, 5, 30, 16).collect()}
+    want = {}
+    for u, fu in users:
+        scored = sorted((-round(float(np.dot(fu, fi)), 9), isbn) for isbn, fi in items)
+        want |= {(u, rank): (isbn, -s) for rank, (s, isbn) in enumerate(scored[:5], 1)}
+    assert got == want
+    books, bounds = ranking.length_blocks(itf, 30)
+    assert len(bounds) == 20 and (np.diff(bounds) <= 0).all()
+    first = ranking.block_candidates(uf, books.where("ib = 0"), bounds, 1, 5, 0, 0)
+    needed = {r["user_id"]: r["needed"] for r in first.collect()}
+    assert needed[99] == 20
+    assert sum(20 - n for n in needed.values()) > 20 * len(users) / 2

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from ratewise.sources import normalize_columns
+from pyspark.sql import functions as F
+
+from ratewise.plans import profiling
+from ratewise.sources import RATINGS_FEED_SCHEMA, normalize_columns
 from ratewise.sources.sinks import publish, read_published_text
+from ratewise.sources.tables import ORIGINAL_COLUMN_NAMES, declared
+from tests.helpers import canonical, data_dir, spark_rows
 
 
 def test_normalize_original_names(spark):
@@ -13,6 +18,29 @@ def test_normalize_original_names(spark):
     assert normalize_columns(same).columns == ["user_id", "isbn"]
 
 
+def test_jobs_read_tables_under_their_original_names(spark, tmp_path):
+    """Ratings and the catalogue as first exported: hyphenated names, wider types, no timestamps."""
+    tables = data_dir("sf0.001")
+    old = {new: name for name, new in ORIGINAL_COLUMN_NAMES.items()}
+    feed = spark.read.parquet(f"{tables}/book_ratings.parquet").drop("rated_at", "loaded_at")
+    feed = feed.withColumn("book_rating", F.col("book_rating").cast("bigint"))
+    catalog = spark.read.parquet(f"{tables}/book_catalog.parquet")
+    for name, df in (("book_ratings", feed), ("book_catalog", catalog)):
+        df.withColumnsRenamed({c: old[c] for c in df.columns}).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (profiling.explicit_ratings, profiling.top_items, profiling.load_catalog):
+        got, want = job(spark, str(tmp_path)), job(spark, tables)
+        assert got.schema == want.schema and canonical(spark_rows(got)) == canonical(spark_rows(want))
+    rows = profiling.normalize_columns(spark, str(tmp_path))
+    assert rows.schema == RATINGS_FEED_SCHEMA
+    assert rows.where("rated_at IS NOT NULL OR loaded_at IS NOT NULL").isEmpty() and rows.count() == feed.count()
+
+
+def test_values_that_do_not_fit_become_null(spark):
+    stored = spark.createDataFrame([("7", "x", "ten"), ("u", "y", "10")], "`User-ID` string, ISBN string, `Book-Rating` string")
+    rows = declared(stored, RATINGS_FEED_SCHEMA).select("user_id", "isbn", "book_rating").collect()
+    assert [tuple(r) for r in rows] == [(7, "x", None), (None, "y", 10)]
+
+
 def test_publish_text_round_trip(spark, tmp_path):
     # Made-up titles with line breaks, pipes, tabs, quotes and non-ASCII text.
     rows = [("a|b", 1), ("line\nbreak\r", 2), (None, 3), ('tab\tand "quote"', 4), ("Ève ЖЖ 漢字", 5)]

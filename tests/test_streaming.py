@@ -8,6 +8,8 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from ratewise.operators.cleaning import dedupe_ratings, explicit_from_feed
+from ratewise.sources import read_ratings_feed
 from ratewise.streaming import jobs, upsert
 from tests.helpers import assert_same, data_dir
 
@@ -64,54 +66,41 @@ def test_stream_quarantine_counts(spark, tmp_path):
     assert valid + bad == pq.read_metadata(os.path.join(src, "book_ratings.parquet")).num_rows
 
 
-@pytest.mark.parametrize("days", [45, 400])
-def test_upsert_any_batches_equals_dedupe(spark, tmp_path, days):
-    from ratewise.plans.common import DEDUPED_SQL
-
-    src = data_dir("sf0.001")
-    store = str(tmp_path / "store")
-    result = upsert.upsert_deduped_ratings(spark, src, store=store, days_per_batch=days)
-    assert_same(result, src, DEDUPED_SQL)
+def _pairs(df):
+    return sorted(map(tuple, df.collect()))
 
 
-def test_upsert_day_by_day(spark, tmp_path):
+def test_upsert_in_steps_equals_dedupe(spark, tmp_path):
+    """The feed grows in four steps that end within a month, at its end, and with nothing new."""
     from pyspark.sql import functions as F
 
-    from ratewise.operators.cleaning import dedupe_ratings, explicit_from_feed
-    from ratewise.sources import read_ratings_feed
-
     feed = read_ratings_feed(spark, data_dir("odd"))
-    first_days = feed.where(F.col("loaded_at") < F.lit("2023-03-01").cast("timestamp"))
     store = str(tmp_path / "store")
-    got = upsert.upsert_days(spark, first_days, store, days_per_batch=1, compact_every=5)
-    want = dedupe_ratings(explicit_from_feed(first_days))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    days = upsert.explicit_by_load_day(first_days).select("load_day").distinct().count()
-    entries = upsert.log_entries(spark, store)
-    assert len(entries) == days
-    # One run compacts once at most, after its last merge.
-    assert days > 5
-    assert [e.seq for e in entries if e.base] == [days - 1]
-
-
-def test_upsert_reapply_and_resume(spark, tmp_path):
-    from pyspark.sql import functions as F
+    for until in ("2023-03-10", "2023-03-25", "2024-02-01", "2024-02-01", "2099-01-01"):
+        loaded = feed.where(F.col("loaded_at") < F.lit(until).cast("timestamp"))
+        got = upsert.upsert_months(spark, loaded, store)
+        assert _pairs(got) == _pairs(dedupe_ratings(explicit_from_feed(loaded)))
 
-    from ratewise.sources import read_ratings_feed
 
-    src = data_dir("sf0.001")
+def test_upsert_starts_again_after_an_unfinished_first_load(spark, tmp_path):
+    feed = read_ratings_feed(spark, data_dir("sf0.001"))
     store = str(tmp_path / "store")
-    feed = read_ratings_feed(spark, src)
-    first_half = feed.where(F.col("loaded_at") < F.lit("2025-01-01").cast("timestamp"))
-    upsert.upsert_days(spark, first_half, store, days_per_batch=200)
-    mid = upsert.merged_through(spark, store)
-    batch = upsert.explicit_by_load_day(first_half).where(F.col("load_day") <= F.lit(mid))
-    before = sorted(map(tuple, upsert.current_table(spark, store).collect()))
-    upsert.merge_batch(spark, store, batch, mid)
-    assert sorted(map(tuple, upsert.current_table(spark, store).collect())) == before
-    from ratewise.plans.common import DEDUPED_SQL
-
-    assert_same(upsert.upsert_days(spark, feed, store, days_per_batch=200), src, DEDUPED_SQL)
+    upsert.upsert_months(spark, feed, store)
+    # What a first load leaves that stopped half-way: some months and no success marker.
+    os.rename(f"{store}/_SUCCESS", f"{store}/_stopped")
+    months = sorted(d for d in os.listdir(store) if d.startswith("load_month="))
+    os.rename(f"{store}/{months[3]}", str(tmp_path / "lost"))
+    assert _pairs(upsert.upsert_months(spark, feed, store)) == _pairs(dedupe_ratings(explicit_from_feed(feed)))
+
+
+@pytest.mark.parametrize("job,sql", [*JOBS, (upsert.upsert_deduped_ratings, upsert.UPSERT_DEDUPED_RATINGS_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_a_table_written_anew_gives_its_own_result(spark, tmp_path, job, sql):
+    source = str(tmp_path)
+    for scale in ("sf0.001", "odd"):
+        for name in ("book_ratings", "book_catalog"):
+            table = spark.read.parquet(f"{data_dir(scale)}/{name}.parquet")
+            table.limit(300).coalesce(1).write.mode("overwrite").parquet(f"{source}/{name}.parquet")
+        assert_same(job(spark, source), source, sql)
 
 
 @pytest.mark.parametrize("job,sql", JOBS[1:2] + JOBS[4:5], ids=["item_counts", "daily_counts"])
