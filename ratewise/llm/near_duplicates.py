@@ -13,9 +13,10 @@
 Two texts of similarity 0.75 share no band with a probability of 5 in a million.  Bands
 are read in sorted order.  In a band of up to five texts all pairs are compared; in a
 larger one each text first meets its neighbours and the first text of its task, which
-joins most large groups by a number of pairs in proportion to their size.  Crowded bands
-whose texts are then still in several groups are compared in full, block by block: every
-text outside the band's largest group meets all texts of other groups.
+joins most large groups by a number of pairs in proportion to their size.  Texts of crowded
+bands that are then still in several groups are brought together with their shingle sets
+and compared in place.  That returns only links which join groups, so the rows that leave
+it grow with the number of texts, not with the number of pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import tables, texts
-from ratewise.llm.components import components
+from ratewise.operators.components import connected_components as components
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -38,8 +39,8 @@ KEPT_BITS = 2
 MIN_ESTIMATE = 0.55
 # Texts before it in its band that a text is compared with, besides the first.
 NEIGHBOURS = 4
-# Texts that one block of a crowded band holds on average.
-BLOCK_ROWS = 512
+# Shingles of crowded texts that are compared in one piece; more are compared piece by piece.
+PIECE_SHINGLES = 1 << 20
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -169,55 +170,101 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
-def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different ``groups`` that share a crowded band and look similar: a > b, estimate.
+def joining_links(ids: np.ndarray, groups: np.ndarray, bits: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+    """Confirmed links that join all ``groups`` of texts which near copies connect, and no more.
 
-    ``sets`` has id, n_shingles, signature and bands; ``groups`` (id, component) is what
-    links found so far connect.  Bands whose texts are all in one group need no more
-    comparing.  In the others, texts outside the largest group are packed in blocks, and
-    these meet blocks of all texts of the band.
+    Text i has packed signature ``bits[i]`` and the shingles ``first[i]`` to ``first[i + 1]``.
+    Each text meets the texts that nothing connects to it yet, small groups first, so the
+    largest group never meets itself.
+    """
+    sizes = np.diff(first)
+    _, shingles = np.unique(shingles, return_inverse=True)
+    of_text = np.zeros(len(shingles) + 1, dtype=bool)
+    order = np.argsort(groups, kind="stable")
+    opens = np.flatnonzero(np.append(True, groups[order][1:] != groups[order][:-1]))
+    members = np.split(order, opens[1:])
+    group_of = np.empty(len(ids), dtype=np.int64)
+    group_of[order] = np.repeat(np.arange(len(members)), np.diff(np.append(opens, len(ids))))
+    left, links = np.ones(len(ids), dtype=bool), []
+    for group in sorted(members, key=len):
+        reached = list(group) if left[group[0]] else []
+        left[reached] = False
+        while reached:
+            one = reached.pop()
+            others = np.flatnonzero(left)
+            least, most = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
+            others = others[100 * least >= THRESHOLD_PERCENT * most]
+            others = others[estimated_similarity(bits[others], bits[one]) >= MIN_ESTIMATE]
+            if not len(others):
+                continue
+            own = shingles[first[one]:first[one + 1]]
+            of_text[own] = True
+            ends = np.cumsum(sizes[others])
+            theirs = np.arange(ends[-1]) + np.repeat(first[others] - ends + sizes[others], sizes[others])
+            shared = np.add.reduceat(of_text[shingles[theirs]], ends - sizes[others], dtype=np.int64)
+            of_text[own] = False
+            for other in others[100 * shared >= THRESHOLD_PERCENT * (sizes[others] + sizes[one] - shared)]:
+                if left[other]:
+                    links.append((int(ids[one]), int(ids[other])))
+                    joined = members[group_of[other]]
+                    left[joined] = False
+                    reached.extend(joined)
+    return links
+
+
+def with_shingles(docs: DataFrame) -> DataFrame:
+    """The shingle hashes of each row of ``docs`` (id, text): id, shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch):
+                found = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"))], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("id"), found], ["id", "shingles"])
+
+    return docs.select("id", "text").mapInArrow(run, "id bigint, shingles array<bigint>")
+
+
+def crowded_links(sets: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join different ``groups`` of texts which share crowded bands.
+
+    ``sets`` has id, n_shingles, signature and bands, ``groups`` (id, component) is what
+    links found so far connect, and ``docs`` has id and text.  Bands whose texts are all in
+    one group need no more comparing.  Texts that the others connect form a crowd; a crowd
+    with very many shingles is dealt into pieces, and every two pieces meet in a task.
     """
     width = len(_FACTORS) * KEPT_BITS // 64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, others in zip(batch.column("some"), batch.column("others")):
-                (i, g, n, x), (j, h, m, y) = (
-                    (*(c.to_numpy() for c in block[:3]), texts.binary_rows(block[3], width))
-                    for block in (some.values.flatten(), others.values.flatten())
-                )
-                estimate = estimated_similarity(x[:, None], y[None])
-                n, m = n[:, None], m[None]
-                alike = 100 * np.minimum(n, m) >= THRESHOLD_PERCENT * np.maximum(n, m)
-                a, b = np.nonzero(alike & (estimate >= MIN_ESTIMATE) & (g[:, None] != h[None]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(i[a], j[b])), pa.array(np.minimum(i[a], j[b])), pa.array(estimate[a, b])],
-                    ["a", "b", "estimate"],
+            links = []
+            for crowd in batch.column("members"):
+                ids, component, signature, shingles = crowd.values.flatten()
+                first = np.append(0, np.cumsum(shingles.value_lengths().to_numpy()))
+                links += joining_links(
+                    ids.to_numpy(), component.to_numpy(), texts.binary_rows(signature, width), shingles.flatten().to_numpy(), first
                 )
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in np.array(links, np.int64).reshape(-1, 2).T], ["a", "b"])
 
     known = sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     grouped = tables.stored(known.select("id", "component", "n_shingles", "signature", "bands"), "grouped-sets")
-    crowded = (
-        grouped.select("component", F.explode("bands").alias("band")).groupBy("band")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") != F.col("high")))
-    )
-    crowded = tables.stored(crowded.select("band", "n"), "crowded-bands")
-    rows = grouped.select(F.explode("bands").alias("band"), "id", "component", "n_shingles", "signature").join(
-        tables.sent_if_small(crowded), "band"
+    banded = grouped.select("id", "component", F.explode("bands").alias("band"))
+    crowded = banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub")
     )
-    largest = (
-        rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    crowded = tables.stored(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("band", "hub"), "crowded-bands")
+    ties = banded.join(tables.sent_if_small(crowded), "band").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    crowds = tables.stored(components(tables.stored(ties.distinct(), "crowd-ties")).toDF("id", "crowd"), "crowds")
+    members = grouped.drop("bands").join(crowds, "id")
+    sizes = tables.stored(members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / PIECE_SHINGLES).cast("int").alias("pieces")), "crowd-sizes")
+    filled = with_shingles(docs.join(tables.sent_if_small(crowds.select("id")), "id", "left_semi").dropDuplicates(["id"]))
+    dealt = (
+        members.join(tables.stored(filled, "crowd-shingles"), "id").join(sizes, "crowd")
+        .withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .groupBy("crowd", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+        .agg(F.collect_list(F.struct("id", "component", "signature", "shingles")).alias("members"))
     )
-    rows = tables.stored(rows.join(tables.stored(largest, "largest-groups"), "band"), "crowded-rows")
-    text = F.struct("id", "component", "n_shingles", "signature")
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS))).groupBy("band", "block")
-    some = F.collect_list(F.when(F.col("component") != F.col("largest"), text))
-    packed = tables.stored(blocks.agg(some.alias("some"), F.collect_list(text).alias("others")), "crowded-blocks")
-    met = packed.where(F.size("some") > 0).select("band", "some").join(packed.select("band", "others"), "band")
-    pairs = met.select("some", "others").mapInArrow(run, "a bigint, b bigint, estimate double")
-    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+    return dealt.select("members").mapInArrow(run, "a bigint, b bigint")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -278,8 +325,8 @@ def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFr
     """Components of the confirmed pairs, testing no pair whose ends are already connected.
 
     In the first pass each document tests the smallest id it may be a copy of; in the
-    second, each group that came of it does so again.  The third tests all pairs left,
-    with those that only the full comparison of crowded bands gives.
+    second, each group that came of it does so again.  The third tests all pairs left.
+    Crowded bands are then searched for links between the groups that remain.
     """
     compared = _compared_texts(pairs, rows)
     tested = links = groups = None
@@ -288,8 +335,6 @@ def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFr
             left = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
         else:
             of = {c: groups.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab"}
-            if last:
-                pairs = pairs.unionByName(crowded_pairs(sets, groups)).dropDuplicates(["a", "b"])
             left = (
                 pairs.join(tested, ["a", "b"], "left_anti")
                 .join(of["a"], "a", "left").join(of["b"], "b", "left")
@@ -301,14 +346,13 @@ def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFr
             left = left.groupBy(F.greatest("group_a", "group_b")).agg(best.alias("p")).select("p.*")
         left = tables.stored(left.select("a", "b"), "tested-pairs")
         tested = left if tested is None else tested.union(left)
-        if last and not left.isEmpty():
-            compared = _compared_texts(left, rows)
         found = tables.stored(confirmed(left, compared), "confirmed-pairs")
         if links is not None and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
         groups = components(links)
-    return groups
+    found = tables.stored(crowded_links(sets, groups, rows), "crowded-links")
+    return groups if found.isEmpty() else components(links.union(found))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -276,3 +276,31 @@ def test_empty_tables_give_empty_results(docs):
     assert decontamination.passage_matches(none, none.selectExpr("doc_id AS item_id", "text")).count() == 0
     lexicon = toxicity.learn(none.selectExpr("text", "1 AS toxic"))
     assert toxicity.score(docs, lexicon).where("toxicity >= 0.5").count() == 0
+
+
+def test_crowded_bands_join_all_groups_that_near_copies_connect(spark, monkeypatch):
+    """300 made-up edits of one text share bands; only some are near copies of each other."""
+    monkeypatch.setattr(near_duplicates, "PIECE_SHINGLES", 5_000)
+    draw = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for at in draw.choice(120, draw.integers(1, 7), replace=False):
+            words[at] = f"changed{i}x{at}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "id bigint, text string")
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(116)} for i, t in rows}
+    want = {i: i for i in sets}
+    for _ in range(20):
+        for a in sets:
+            for b in range(a):
+                shared = len(sets[a] & sets[b])
+                if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                    want[a] = want[b] = min(want[a], want[b])
+    signed = tables.stored(near_duplicates.signatures(docs), "signed")
+    alone = docs.selectExpr("id", "id AS component")
+    links = near_duplicates.crowded_links(signed, alone, docs)
+    got = {i: i for i in sets} | {r["id"]: r["component"] for r in components.components(links).collect()}
+    assert got == want and 1 < len(set(want.values())) < 200
+    assert near_duplicates.crowded_links(signed, docs.selectExpr("id", "0L AS component"), docs).count() == 0
