@@ -1,9 +1,10 @@
 """Record linkage of catalogue rows that are editions of one work.
 
-Titles and authors are brought to a common form, and books equal in both form one work.
-Between works that are left, misspellings are looked for only within blocks: the same title
-and the author's initials, or the same author and the start of the title.  A book without a
-title or an author is linked to none.
+Titles and authors are brought to a common form, and books equal in both form one work.  An
+initial stands for a first name when the title and surname leave only one.  Between works
+that are left, misspellings are looked for only within blocks: the same title and first
+name, or the same author and the start of the title.  A book without a title or an author
+is linked to none.
 """
 
 from __future__ import annotations
@@ -40,12 +41,10 @@ def surname(author: Column) -> Column:
     return _plain(before)
 
 
-def initial(author: Column) -> Column:
-    """The first letter of the first name; empty for a single name."""
-    first = F.when(F.contains(author, F.lit(",")), F.substring_index(author, ",", -1)).when(
-        F.contains(F.trim(author), F.lit(" ")), author
-    ).otherwise(F.lit(""))
-    return F.substring(_plain(first), 1, 1)
+def first_name(author: Column) -> Column:
+    """All names before the last one, or just an initial; empty for a single name."""
+    before = F.regexp_replace(F.trim(author), r"\S+$", "")
+    return _plain(F.when(F.contains(author, F.lit(",")), F.substring_index(author, ",", -1)).otherwise(before))
 
 
 def _numbers(title: str) -> Column:
@@ -55,16 +54,16 @@ def _numbers(title: str) -> Column:
 
 def misspelled_works(works: DataFrame) -> DataFrame:
     """Links (a, b) between ``works`` (id, title, surname, initial) that differ by a slip."""
-    a, b = (works.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "title", "surname", "initial"))) for side in "ab")
+    a, b = (works.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "title", "surname", "first"))) for side in "ab")
     one_slip = F.levenshtein("surname_a", "surname_b", 1) == 1
     names = a.join(
-        b, (F.col("title_a") == F.col("title_b")) & (F.col("initial_a") == F.col("initial_b"))
+        b, (F.col("title_a") == F.col("title_b")) & (F.col("first_a") == F.col("first_b"))
         & (F.substring("surname_a", 1, 1) == F.substring("surname_b", 1, 1)),
     ).where((F.col("id_a") < F.col("id_b")) & (F.least(F.length("surname_a"), F.length("surname_b")) >= 5) & one_slip)
     slips = F.levenshtein("title_a", "title_b")
     allowed = F.floor(F.least(F.length("title_a"), F.length("title_b")) / CHARACTERS_PER_SLIP)
     titles = a.join(
-        b, (F.col("surname_a") == F.col("surname_b")) & (F.col("initial_a") == F.col("initial_b"))
+        b, (F.col("surname_a") == F.col("surname_b")) & (F.col("first_a") == F.col("first_b"))
         & (F.substring("title_a", 1, 3) == F.substring("title_b", 1, 3)),
     ).where((F.col("id_a") < F.col("id_b")) & (slips <= allowed) & (_numbers("title_a") == _numbers("title_b")))
     return names.union(titles).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
@@ -74,11 +73,20 @@ def link_editions(books: DataFrame) -> DataFrame:
     """(isbn, work_id) for every row of ``books`` (isbn, book_title, book_author), isbns distinct."""
     keyed = books.select(
         "isbn", title_key(F.col("book_title")).alias("title"), surname(F.col("book_author")).alias("surname"),
-        initial(F.col("book_author")).alias("initial"),
+        first_name(F.col("book_author")).alias("first"),
     )
     known = (F.length("title") > 0) & (F.length("surname") > 0)
     keyed = stored(keyed.withColumn("known", F.coalesce(known, F.lit(False))), "edition-keys")
-    keys = ["title", "surname", "initial"]
+    full = F.when(F.length("first") > 1, F.col("first"))
+    spelled_out = keyed.where("known").groupBy("title", "surname", F.substring("first", 1, 1).alias("initial")).agg(
+        F.min(full).alias("low"), F.max(full).alias("high")
+    )
+    spelled_out = stored(spelled_out.where("low = high").drop("high"), "names-behind-initials").withColumnsRenamed({"title": "t", "surname": "s"})
+    same = (F.col("title") == F.col("t")) & (F.col("surname") == F.col("s")) & (F.col("first") == F.col("initial"))
+    keyed = stored(
+        keyed.join(spelled_out, same, "left").select("isbn", "title", "surname", F.coalesce("low", "first").alias("first"), "known"), "full-edition-keys"
+    )
+    keys = ["title", "surname", "first"]
     works = stored(keyed.where("known").groupBy(*keys).agg(F.min("isbn").alias("id")), "equal-editions")
     groups = connected_components(stored(misspelled_works(works), "misspelled-works"))
     named = works.join(groups, "id", "left").select(*keys, F.coalesce("component", "id").alias("work_id"))

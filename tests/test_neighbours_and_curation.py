@@ -78,6 +78,7 @@ def test_editions_of_one_work_are_linked(spark):
         ("07", "Iron Lantern (Book 1)", "Elwen Tamkasel", 3), ("08", "Iron Lantern (Book 2)", "Elwen Tamkasel", 4),
         ("09", None, "Elwen Tamkasel", 5), ("10", None, "Elwen Tamkasel", 6), ("11", "The Quiet Harbor", None, 7), ("12", "", "", 8),
         ("13", "Iron Lantern (Book 1): Revised Edition", "E. Tamkasel", 3),
+        ("14", "Voyage", "Rosven Isdunka", 9), ("15", "The Voyage", "Relo Isdunka", 10), ("16", "Voyage", "R. Isdunka", 11),
     ]
     books = spark.createDataFrame(rows, "isbn string, book_title string, book_author string, work int")
     got = {r["isbn"]: r["work_id"] for r in editions.link_editions(books).collect()}
