@@ -23,10 +23,9 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
-        path = f"{path}/*.parquet" if os.path.isdir(path) else path
-        if not os.path.exists(os.path.join(tables_dir, f"{t}.parquet")):
-            continue
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 
