@@ -3,8 +3,12 @@
 A text is the average of the embeddings of its two- to four-byte subwords, which share
 hashed rows of one table.  Embeddings and the softmax are trained together by stochastic
 gradient descent on a bounded sample of labelled texts.  A temperature fitted on texts
-set aside calibrates the scores, and their lowest correct ones set the level below which
-a prediction is rejected.
+set aside calibrates the scores.
+
+A softmax is sure of itself even on languages it never saw, so rejection looks at how
+familiar a text is: its subwords' average log share of the training texts that hold them,
+in the language where that is highest.  The level below which a text is rejected comes
+from the texts set aside, once with their own language known and once without it.
 """
 
 from __future__ import annotations
@@ -27,10 +31,13 @@ MAX_LABELLED = 8_000
 SUBWORDS = (2, 3, 4)
 BUCKET_BITS = 16
 DIMENSIONS = 8
+# Distinct subwords of a labelled text that are learned from; longer texts give a random choice of theirs.
+MAX_SUBWORDS = 4_096
 EPOCHS = 6
 RATE = 0.5
-# Share of correct predictions on texts set aside that rejection may lose.
-LOST_SHARE = 0.001
+# Share of texts in known languages that rejection may lose, and share of others that it aims to find.
+LOST_SHARE = 0.002
+FOUND_SHARE = 0.99
 
 _LETTERS = np.where(np.arange(256) < 128, 0x20, np.arange(256)).astype(np.uint8)
 _LETTERS[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -39,13 +46,13 @@ _LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 @dataclass
 class LanguageModel:
-    """Scores of each bucket for each language (embedding times softmax weights)."""
+    """For each bucket its score (embedding times softmax weights), then its familiarity, in each language."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    reject_below: float = -np.inf
 
 
 def _subwords(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -65,14 +72,23 @@ def _subwords(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def training_rows(labelled: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, buckets and their shares of each labelled text (text, lang); only these reach the driver."""
+    """Language, buckets and their shares of each labelled text (text, lang).
+
+    Only these reach the driver, at most ``MAX_SUBWORDS`` of a text: 32 KB, however long it is.
+    """
+
+    def chosen(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(keys) <= MAX_SUBWORDS:
+            return keys, counts
+        some = np.sort(np.random.default_rng(len(keys)).choice(len(keys), MAX_SUBWORDS, replace=False))
+        return keys[some], counts[some]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch):
                 buckets, offsets = _subwords(part.column("text"))
                 each = [
-                    np.unique(np.concatenate([k[a:b - n + 1] for k, n in zip(buckets, SUBWORDS)]), return_counts=True)
+                    chosen(*np.unique(np.concatenate([k[a:b - n + 1] for k, n in zip(buckets, SUBWORDS)]), return_counts=True))
                     for a, b in zip(offsets, offsets[1:])
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -98,8 +114,8 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> Lang
     rows = sorted(rows, key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
     languages = sorted({r[0] for r in rows})
     size = 1 << BUCKET_BITS
-    if len(languages) < 2:
-        return LanguageModel(languages, np.zeros((size, len(languages)), np.float32), np.zeros(len(languages)))
+    if not languages:
+        return LanguageModel([], np.zeros((size, 0), np.float32), np.zeros(0))
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     aside, learned = order[::5], np.setdiff1d(order, order[::5])
@@ -120,12 +136,22 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> Lang
             bias -= 0.1 * rate * p
             # Shares are small, so rows of the table take a step scaled up by their number.
             embedding[buckets] -= np.outer(shares * min(len(buckets), 100), step)
-    model = LanguageModel(languages, (embedding @ softmax).astype(np.float32), bias)
-    return _calibrated(model, [rows[i] for i in aside])
+    scores = np.hstack([embedding @ softmax, _familiarity([rows[i] for i in learned], languages)])
+    return _calibrated(LanguageModel(languages, scores.astype(np.float32), bias), [rows[i] for i in aside])
+
+
+def _familiarity(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str]) -> np.ndarray:
+    """Log share of each language's texts that hold each bucket, counts raised by a half."""
+    held, known = np.zeros((1 << BUCKET_BITS, len(languages))), np.zeros(len(languages))
+    for lang, buckets, _ in rows:
+        held[buckets, languages.index(lang)] += 1
+        known[languages.index(lang)] += 1
+    return np.log((held + 0.5) / (known + 1))
 
 
 def _calibrated(model: LanguageModel, rows: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
-    logits = np.array([shares @ model.scores[buckets] for _, buckets, shares in rows]) + model.bias
+    averages = np.array([shares @ model.scores[buckets] for _, buckets, shares in rows])
+    logits, familiar = averages[:, :len(model.languages)] + model.bias, averages[:, len(model.languages):]
     truth = np.array([model.languages.index(lang) for lang, _, _ in rows])
 
     def probabilities(temperature: float) -> np.ndarray:
@@ -136,11 +162,13 @@ def _calibrated(model: LanguageModel, rows: list[tuple[str, np.ndarray, np.ndarr
     model.temperature = min(
         np.geomspace(0.1, 10, 41), key=lambda t: -np.log(np.maximum(probabilities(t)[each, truth], 1e-12)).sum()
     )
-    p = probabilities(model.temperature)
-    right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    # Texts that look like none of the languages score near an even split; correct ones rarely do.
-    level = np.quantile(right, LOST_SHARE) if len(right) else 0.0
-    model.reject_below = float(min(level, 1.2 / len(model.languages)))
+    level = np.quantile(familiar.max(axis=1), LOST_SHARE)
+    if len(model.languages) > 1:
+        # Without its own language's column, a text stands for one in a language not learned.
+        foreign = familiar.copy()
+        foreign[each, truth] = -np.inf
+        level = min(level, np.quantile(foreign.max(axis=1), FOUND_SHARE))
+    model.reject_below = float(level)
     return model
 
 
@@ -164,8 +192,11 @@ def fit(docs: DataFrame, id_column: str = "doc_id") -> LanguageModel:
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred, lang_score (0 to 1) and lang_rejected, from the whole ``text`` alone.
 
-    A null text and one without a letter get ``und``, score 0 and are rejected, as does
-    every text when the model knows no language.
+    A text is rejected when it is less familiar than texts in the learned languages are;
+    lang_pred still names the nearest one.  A null text and one without a letter get
+    ``und``, score 0 and are rejected, as does every text when the model knows no
+    language.  Columns of those names are replaced, all others pass through unchanged,
+    repeated rows too.
     """
     names = ("lang_pred", "lang_score", "lang_rejected")
     kept = [c for c in docs.columns if c not in names]
@@ -174,7 +205,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for part in texts.slices(batch):
                 column = part.column("text")
-                best, score = _best(column, model)
+                best, score, familiar = _best(column, model)
                 letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 letters = letters & bool(model.languages)
                 languages = np.array([*model.languages, UNKNOWN], dtype=object)
@@ -183,7 +214,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         *part.columns,
                         pa.array(languages[np.where(letters, best, len(model.languages))], pa.string()),
                         pa.array(np.where(letters, score, 0.0)),
-                        pa.array(~letters | (score < model.reject_below)),
+                        pa.array(~letters | (familiar < model.reject_below)),
                     ],
                     [*kept, *names],
                 )
@@ -192,19 +223,21 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(*kept).mapInArrow(run, schema)
 
 
-def _best(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+def _best(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each text's likeliest language, its probability, and the text's highest familiarity."""
     if not model.languages:
-        return np.zeros(len(column), int), np.zeros(len(column))
+        return np.zeros(len(column), int), np.zeros(len(column)), np.zeros(len(column))
     buckets, offsets = _subwords(column)
-    total = np.zeros((len(column), len(model.languages)))
+    total = np.zeros((len(column), model.scores.shape[1]))
     for keys, n in zip(buckets, SUBWORDS):
         # Sums from each text's first to its last subword; every other one lies between texts.
         bounds = np.column_stack([offsets[:-1], offsets[1:] - n + 1]).ravel()[:-1]
         total += np.add.reduceat(model.scores[keys], bounds, axis=0)[::2]
     sizes = sum(np.diff(offsets) - n + 1 for n in SUBWORDS)
-    logits = (total / sizes[:, None] + model.bias) / model.temperature
+    averages = total / sizes[:, None]
+    logits = (averages[:, :len(model.languages)] + model.bias) / model.temperature
     p = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return p.argmax(axis=1), p.max(axis=1) / p.sum(axis=1)
+    return p.argmax(axis=1), p.max(axis=1) / p.sum(axis=1), averages[:, len(model.languages):].max(axis=1)
 
 
 def predict_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratewise.llm import (
     components, context_tree, decontamination, host_quality, language, mixture, near_duplicates, tables, toxicity,
 )
+from tests.helpers import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, component_id string"
@@ -197,6 +199,26 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(made, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("left_out", ["en", "de", "es", "fr"])
+def test_texts_in_a_language_not_learned_are_rejected(spark, left_out):
+    docs = tables.read(spark, data_dir("sf0.01"), "documents").where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.where(~held_out & (F.col("lang") != left_out)))
+    found = language.predict(docs.where(held_out | (F.col("lang") == left_out)), model).toPandas()
+    unknown = found[found.lang == left_out]
+    assert unknown.lang_rejected.mean() >= 0.9
+    known = found[found.lang != left_out]
+    assert known.lang_rejected.mean() <= 0.02 and (known.lang_pred == known.lang).mean() >= 0.97
+
+
+def test_learning_takes_a_bounded_number_of_subwords(spark):
+    # A made-up text of random letters holds nearly every subword bucket.
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), 300_000)
+    rows = language.training_rows(spark.createDataFrame([("en", "".join(letters)), ("de", "kurz")], "lang string, text string"))
+    assert sorted(len(buckets) for _, buckets, _ in rows)[1] == language.MAX_SUBWORDS
+    assert all(shares.sum() == pytest.approx(1, abs=1e-3) for _, _, shares in rows)
+
+
 def test_toxicity_finds_disguised_terms_and_spares_exceptions(spark):
     random = np.random.default_rng(4)
     plain = [f"word{chr(97 + i)}" for i in range(20)]
