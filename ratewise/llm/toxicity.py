@@ -24,9 +24,10 @@ from ratewise.llm import tables
 
 # Labelled rows that the lexicon is learned from, at most.
 MAX_LABELLED = 40_000
-MAX_TERMS = 5_000
 MIN_TEXTS = 3
 MIN_WEIGHT = 1.5
+# A phrase around a term is an exception when chance would leave it out of toxic texts this seldom.
+CHANCE = 0.05
 # Texts are as toxic as their weight divided by words ** this.
 LENGTH_POWER = 0.25
 
@@ -73,10 +74,14 @@ def density(text: str | None, automaton: ahocorasick.Automaton) -> float:
     text = folded(text)
     if not len(automaton):
         return 0.0
-    terms, excepted = [], []
-    for end, (length, weight) in automaton.iter(text):
-        (excepted if weight is None else terms).append((end - length + 1, end, weight))
-    total = sum(w for a, b, w in terms if not any(x <= a and b <= y for x, y, _ in excepted))
+    found = [(end - length + 1, weight is not None, end, weight) for end, (length, weight) in automaton.iter(text)]
+    # In order of their starts, exceptions first: a term lies in one if any so far reaches its end.
+    total, reached = 0.0, -1
+    for _, is_term, end, weight in sorted(found, key=lambda f: f[:3]):
+        if not is_term:
+            reached = max(reached, end)
+        elif end > reached:
+            total += weight
     return total / text.count(" ") ** LENGTH_POWER
 
 
@@ -84,10 +89,11 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
     """A lexicon from ``labelled`` (text, toxic), which should be of bounded length.
 
     A term's weight is the log ratio of its share of toxic and of other texts, each
-    count raised by a half.  Word counts are made by shuffles; at most ``MAX_TERMS``
-    terms reach the driver.  A two-word phrase around a term becomes an exception when
-    it is found in other texts but in no toxic one.  Without toxic rows the lexicon is
-    empty and every text scores low.
+    count raised by a half.  Word counts are made by shuffles; terms and phrases that
+    enough of the texts share reach the driver.  A two-word phrase around a term becomes
+    an exception when it is found in other texts and in no toxic one, more often than
+    the term alone would let expect.  Without toxic rows the lexicon is empty and every
+    text scores low.
     """
     rows = labelled.where("toxic IS NOT NULL").select(F.col("toxic").cast("int").alias("toxic"), "text")
 
@@ -105,31 +111,36 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
         .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
         .where(F.col("bad") >= MIN_TEXTS)
         .withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
-        .orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "word").limit(MAX_TERMS)
-        .collect()
+        .orderBy("word").collect()
     )
     weights = {r["word"]: float(r["weight"]) for r in best}
-    lexicon = Lexicon(weights, sorted({*map(str.strip, map(folded, exceptions))} | _harmless_phrases(rows, weights)))
+    harmless = {r["word"]: (r["good"] + 0.5) / (r["good"] + r["bad"] + 1) for r in best}
+    lexicon = Lexicon(weights, sorted({*map(str.strip, map(folded, exceptions))} | _harmless_phrases(rows, harmless)))
     return _fitted(rows, lexicon)
 
 
-def _harmless_phrases(rows: DataFrame, weights: dict[str, float]) -> set[str]:
-    """Two-word phrases with a term that at least ``MIN_TEXTS`` other texts hold, and no toxic one."""
+def _harmless_phrases(rows: DataFrame, harmless: dict[str, float]) -> set[str]:
+    """Two-word phrases with a term that at least ``MIN_TEXTS`` other texts hold, and no toxic one.
+
+    ``harmless`` tells which share of the texts with a term is not toxic.  That share to the
+    power of a phrase's texts is the chance that none of them is toxic although the phrase
+    means nothing.
+    """
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
                 words = folded(text).split()
-                found.append(sorted({f"{a} {b}" for a, b in zip(words, words[1:]) if a in weights or b in weights}))
+                found.append(sorted({f"{a} {b}" for a, b in zip(words, words[1:]) if a in harmless or b in harmless}))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "phrases"])
 
-    if not weights:
+    if not harmless:
         return set()
     counted = rows.mapInArrow(phrases, "toxic int, phrases array<string>").select("toxic", F.explode("phrases").alias("p"))
     good = counted.groupBy("p").agg(F.max("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-    found = good.where((F.col("toxic") == 0) & (F.col("n") >= MIN_TEXTS)).orderBy(F.desc("n"), "p").limit(MAX_TERMS)
-    return {r["p"] for r in found.collect()}
+    found = good.where((F.col("toxic") == 0) & (F.col("n") >= MIN_TEXTS)).collect()
+    return {r["p"] for r in found if min(harmless.get(w, 1) for w in r["p"].split()) ** r["n"] < CHANCE}
 
 
 def _fitted(rows: DataFrame, lexicon: Lexicon) -> Lexicon:
@@ -158,7 +169,11 @@ def _fitted(rows: DataFrame, lexicon: Lexicon) -> Lexicon:
 
 
 def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1, of the whole ``text``; null counts as empty."""
+    """``docs`` with a column ``toxicity`` from 0 to 1, of the whole ``text``.
+
+    A null text counts as empty and scores low.  A column of that name is replaced; all
+    others pass through unchanged, repeated rows too.
+    """
     kept = [c for c in docs.columns if c != "toxicity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
