@@ -21,6 +21,7 @@ ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
 # Stands for all unlabelled segments of a node whose segments vary.
 ANY_SEGMENT = "**"
+# Levels of the tree; the last one takes all that is left of a path as one segment.
 DEPTH = 3
 # Segments vary where each is found on fewer pages than this on average.
 MIN_REPEATS = 2
@@ -71,10 +72,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _segments(path: Column) -> list[Column]:
-    """The first segments of a path, with numbers and long ids as wildcards; empty where it is shorter."""
+    """The segments of a path by level, with numbers and long ids as wildcards; empty where it is shorter."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
     plain = F.transform(parts, lambda s: F.regexp_replace(F.regexp_replace(s, r"^[0-9a-fA-F-]{16,}", WILDCARD), r"\d+", WILDCARD))
-    return [F.coalesce(F.get(plain, F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(_LEVELS)]
+    single = [F.coalesce(F.get(plain, F.lit(i)), F.lit("")) for i in range(DEPTH - 1)]
+    rest = F.coalesce(F.array_join(F.slice(plain, DEPTH, F.greatest(F.size(plain), F.lit(1))), "/"), F.lit(""))
+    return [segment.alias(name) for segment, name in zip([*single, rest], _LEVELS)]
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
