@@ -26,6 +26,8 @@ FILE_BYTES = 256 << 20
 # Records this close together are fetched with one read, which ends at so many bytes.
 MAX_GAP = 64 << 10
 MAX_READ = 8 << 20
+# Bytes of records, as stored, that one task reads.
+TASK_BYTES = 16 << 20
 
 _INDEX = "id bigint, url string, record_type string, refers_to bigint, digest string, path string, offset bigint, length bigint"
 _RECORDS = "id bigint, url string, record_type string, refers_to bigint, digest string, payload_bytes bigint, payload binary"
@@ -179,7 +181,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 records = [parse_record(zlib.decompress(data[o - start:o - start + n], wbits=31)) for _, o, n in group]
                 yield from _batch([tuple(r.values()) for r in records], _RECORDS)
 
-    ordered = index.select("path", "offset", "length").repartitionByRange("path", "offset")
+    # Tasks get their share of the records' bytes: the index alone is too small to tell their number.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    ordered = index.select("path", "offset", "length").repartitionByRange(1 + size // TASK_BYTES, "path", "offset")
     return ordered.sortWithinPartitions("path", "offset").mapInArrow(read, _RECORDS)
 
 
