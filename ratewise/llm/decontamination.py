@@ -22,6 +22,8 @@ WINDOW_WORDS = 10
 RARE_TERMS = 2
 # Words by which rare terms may be out of place in a proximity match.
 SLACK = 3
+# Share of a window's words that a proximity match holds, each within the slack of its place.
+NEAR_SHARE = 0.7
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,9 +55,9 @@ def rare_places(windows: DataFrame, words: DataFrame) -> DataFrame:
     A term that no document holds is the rarest and rules its windows out.
     """
     placed = windows.select("window", "items", F.size("words").alias("n"), F.posexplode("words").alias("place", "term"))
-    vocabulary = tables.stored(placed.select("term").distinct().coalesce(8), "benchmark-terms")
+    vocabulary = tables.stored(placed.select("term").distinct(), "benchmark-terms")
     frequency = tables.stored(
-        words.join(vocabulary, "term").groupBy("term").agg(F.count(F.lit(1)).alias("_df")).coalesce(8), "term-counts"
+        words.join(vocabulary, "term").groupBy("term").agg(F.count(F.lit(1)).alias("_df")), "term-counts"
     )
     ranked = placed.join(frequency, "term", "left").groupBy("window", "n").agg(
         F.first("items").alias("items"),
@@ -72,17 +74,16 @@ def passage_matches(docs: DataFrame, items: DataFrame, slack: int = 0) -> DataFr
     """``docs`` (any columns and a text) with n_words and the benchmark passages found in them.
 
     ``items`` has item_id and text.  ``phrases`` lists exact windows as (start, n, items),
-    starting from word 1; ``near`` lists windows whose rarest terms lie within ``slack``
-    words of their places but whose words differ, and is empty when slack is 0.  A null
+    starting from word 1; ``near`` lists windows that differ, but have their rarest terms
+    and ``NEAR_SHARE`` of all their words within ``slack`` words of their places, and is
+    empty when slack is 0.  A null
     or empty text has no words and no matches.  Columns of those names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_words", "phrases", "near")]
     keyed = docs.select(F.xxhash64(*(F.col(c) for c in kept if c != "text"), "text").alias("_key"), *kept)
-    rare = tables.stored(
-        rare_places(item_windows(items), docs.select(F.explode(word_list(F.col("text"))).alias("term"))).coalesce(8),
-        "rare-places",
-    )
-    terms = tables.stored(rare.select("term").distinct().coalesce(8), "rare-terms")
+    windows = tables.stored(item_windows(items), "benchmark-windows")
+    rare = tables.stored(rare_places(windows, docs.select(F.explode(word_list(F.col("text"))).alias("term"))), "rare-places")
+    terms = tables.stored(rare.select("term").distinct(), "rare-terms")
     words = keyed.select("_key", F.posexplode(word_list(F.col("text"))).alias("_at", "term"))
     postings = tables.stored(words.join(terms, "term").select("term", "_key", "_at"), "postings")
 
@@ -99,13 +100,22 @@ def passage_matches(docs: DataFrame, items: DataFrame, slack: int = 0) -> DataFr
             "_key", "window", F.floor(F.col("start") / step).alias("_cell"), F.col("start").alias("_other")
         )
         met = met.join(other, ["_key", "window", "_cell"]).where(F.abs(F.col("start") - F.col("_other")) <= slack).drop("_other")
-    found = met.groupBy("_key").agg(F.collect_set(F.struct("start", "n", "window", "items")).alias("_met"))
+    met = met.join(windows.select("window", "words"), "window")
+    found = met.groupBy("_key").agg(F.collect_set(F.struct("start", "n", "words", "items")).alias("_met"))
 
     joined = keyed.join(found, "_key", "left").withColumn("_words", word_list(F.col("text")))
-    same = lambda m: (m.start >= 1) & (F.xxhash64(F.slice("_words", F.greatest(m.start, F.lit(1)), m.n)) == m.window)
+    same = lambda m: (m.start >= 1) & (F.slice("_words", F.greatest(m.start, F.lit(1)), m.n) == m.words)
+
+    def close(m: Column) -> Column:
+        """Whether enough words of a window lie near their places, counted from its start."""
+        first = lambda i: F.greatest(m.start + i - slack, F.lit(1))
+        around = lambda i: F.slice("_words", first(i), F.greatest(m.start + i + slack + 1 - first(i), F.lit(0)))
+        placed = F.filter(F.sequence(F.lit(0), m.n - 1), lambda i: F.array_contains(around(i), F.get(m.words, i)))
+        return F.size(placed) >= NEAR_SHARE * m.n
+
     plain = lambda m: F.struct(m.start.alias("start"), m.n.alias("n"), m["items"].alias("items"))
     met = F.coalesce("_met", F.array().cast(found.schema["_met"].dataType))
-    near = F.filter(met, lambda m: ~same(m)) if slack else F.slice(met, 1, 0)
+    near = F.filter(met, lambda m: ~same(m) & close(m)) if slack else F.slice(met, 1, 0)
     return joined.select(
         *kept,
         F.when(F.col("text").isNull(), 0).otherwise(F.size("_words")).cast("bigint").alias("n_words"),
