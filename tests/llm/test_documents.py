@@ -232,6 +232,31 @@ def test_toxicity_finds_disguised_terms_and_spares_exceptions(spark):
     assert all(found[i] < 0.5 for i in (2, 3, 4, 5))
 
 
+def test_terms_inside_exceptions_do_not_count_in_texts_of_any_length():
+    random = np.random.default_rng(6)
+    # Made-up terms, one of them also a phrase of two words.
+    weights = {"a": 1.0, "b": 2.0, "a c": 4.0}
+    exceptions = ["a b", "b a c", "c d"]
+    automaton = toxicity.Lexicon(weights, exceptions).automaton()
+    for size in (1, 5, 40, 60_000):
+        words = [str(w) for w in random.choice(list("abcde"), size)]
+        places = lambda phrase: [i for i in range(size) if words[i:i + len(phrase.split())] == phrase.split()]
+        inside = {(i + j, i + j + n) for p in exceptions for i in places(p) for n in (1, 2) for j in range(len(p.split()) - n + 1)}
+        want = sum(w for t, w in weights.items() for i in places(t) if (i, i + len(t.split())) not in inside)
+        assert toxicity.density(" ".join(words), automaton) == pytest.approx(want / (size + 1) ** toxicity.LENGTH_POWER)
+
+
+def test_windows_with_few_shared_words_are_no_proximity_matches(spark):
+    item = "one two three four five six seven eight nine ten"
+    # The second made-up text shares only four words of the window, the third has them in another order.
+    made = [item.replace("six", "6"), "one two three four v w x y z u", "ten nine eight seven six five four three two one"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id int, text string")
+    found = decontamination.passage_matches(docs, spark.createDataFrame([(1, item)], "item_id int, text string"), slack=3)
+    assert {r.doc_id for r in found.where("size(near) > 0").collect()} <= {0}
+    inserted = spark.createDataFrame([(0, item.replace("six", "extra six"))], "doc_id int, text string")
+    assert decontamination.passage_matches(inserted, spark.createDataFrame([(1, item)], "item_id int, text string"), slack=3).where("size(near) = 1").count() == 1
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     item = "One two, three four five six seven eight nine ten eleven twelve"

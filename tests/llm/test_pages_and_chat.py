@@ -23,6 +23,14 @@ def test_archives_return_every_record(spark, tmp_path):
     assert warc.read_records(index.limit(0)).count() == 0
 
 
+def test_reading_is_spread_by_the_size_of_the_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2_000)
+    rows = [(i, "http://h/", str(i).encode()) for i in range(100)]
+    index = warc.write_archives(spark.createDataFrame(rows, "id bigint, url string, payload binary"), str(tmp_path / "archives"))
+    tasks = warc.read_records(index).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(t["count"] for t in tasks) == 100
+
+
 def test_neighbouring_records_share_a_read():
     ranges = [("a", 0, 10), ("a", 10, 10), ("a", 10**7, 5), ("b", 10**7 + 5, 5)]
     assert [len(g) for g in warc.coalesced(ranges)] == [2, 1, 1]
@@ -45,6 +53,12 @@ def test_a_template_with_mostly_blocked_pages_is_rejected(spark):
     assert {r.template: r.rejected for r in found.collect()} == {"a/*": True, "b/*": False, "c/*": False}
 
 
+def test_segments_far_down_a_path_tell_templates_apart(spark):
+    rows = [("h", f"/a/b/c/d/{name}/{i}", name == "bad") for name in ("bad", "good") for i in range(20)] + [("h", "/a/b", None), ("h", "/a/b/c", None)]
+    found = url_templates.template_verdicts(spark.createDataFrame(rows, "host string, path string, blocked boolean"))
+    assert {r.template: r.rejected for r in found.collect()} == {"a/b/c/d/bad/*": True, "a/b/c/d/good/*": False, "a/b": False, "a/b/c": False}
+
+
 def test_labels_of_some_segments_do_not_judge_others(spark):
     rules = [url_templates.Rule("block", "net", "/es/"), url_templates.Rule("block", "net", "/fr/")]
     for sections in (10, 80):
