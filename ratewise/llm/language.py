@@ -7,8 +7,9 @@ set aside calibrates the scores.
 
 A softmax is sure of itself even on languages it never saw, so rejection looks at how
 familiar a text is: its subwords' average log share of the training texts that hold them,
-in the language where that is highest.  The level below which a text is rejected comes
-from the texts set aside, once with their own language known and once without it.
+each in the language where that is highest, so that texts in two known languages pass.
+The level below which a text is rejected lies halfway between texts set aside as they are
+and the same texts without what was learned of their own language.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ RATE = 0.5
 # Share of texts in known languages that rejection may lose, and share of others that it aims to find.
 LOST_SHARE = 0.002
 FOUND_SHARE = 0.99
+# Subwords of usual familiarity that every text is given, since short texts vary by chance.
+USUAL_SUBWORDS = 100
 
 _LETTERS = np.where(np.arange(256) < 128, 0x20, np.arange(256)).astype(np.uint8)
 _LETTERS[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -46,14 +49,23 @@ _LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 @dataclass
 class LanguageModel:
-    """For each bucket its score (embedding times softmax weights), then its familiarity, in each language."""
+    """For each bucket its score (embedding times softmax weights) in each language, then its familiarity."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    usual: float = 0.0
     reject_below: float = -np.inf
 
+    def familiarity(self, average: np.ndarray, subwords: np.ndarray) -> np.ndarray:
+        """Average familiarity of texts of so many subwords, with the usual ones added."""
+        return (average * subwords + self.usual * USUAL_SUBWORDS) / (subwords + USUAL_SUBWORDS)
+
+
+# Language, buckets, their shares, and the number of subwords of a labelled text.
+LabelledText = tuple[str, np.ndarray, np.ndarray, int]
+
 
 def _subwords(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Buckets of all subwords by length, and where each text starts; texts are padded with two spaces."""
@@ -71,8 +83,8 @@ def _subwords(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return buckets, offsets
 
 
-def training_rows(labelled: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, buckets and their shares of each labelled text (text, lang).
+def training_rows(labelled: DataFrame) -> list[LabelledText]:
+    """Language, buckets, their shares and number of subwords of each labelled text (text, lang).
 
     Only these reach the driver, at most ``MAX_SUBWORDS`` of a text: 32 KB, however long it is.
     """
@@ -96,20 +108,21 @@ def training_rows(labelled: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray
                         part.column("lang"),
                         pa.array([k.astype(np.int32) for k, _ in each], pa.list_(pa.int32())),
                         pa.array([(n / n.sum()).astype(np.float32) for _, n in each], pa.list_(pa.float32())),
+                        pa.array([int(n.sum()) for _, n in each], pa.int64()),
                     ],
-                    ["lang", "buckets", "shares"],
+                    ["lang", "buckets", "shares", "subwords"],
                 )
 
-    found = labelled.select("lang", "text").mapInArrow(run, "lang string, buckets array<int>, shares array<float>")
+    found = labelled.select("lang", "text").mapInArrow(run, "lang string, buckets array<int>, shares array<float>, subwords bigint")
     rows = found.toArrow()
     lists = [rows.column(c).combine_chunks() for c in ("buckets", "shares")]
     return [
-        (lang.as_py(), lists[0][i].values.to_numpy(), lists[1][i].values.to_numpy())
-        for i, lang in enumerate(rows.column("lang"))
+        (lang.as_py(), lists[0][i].values.to_numpy(), lists[1][i].values.to_numpy(), n.as_py())
+        for i, (lang, n) in enumerate(zip(rows.column("lang"), rows.column("subwords")))
     ]
 
 
-def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> LanguageModel:
+def train(rows: list[LabelledText], seed: int = 0) -> LanguageModel:
     """Fit the model on rows of :func:`training_rows`; every fifth is set aside for calibration."""
     rows = sorted(rows, key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
     languages = sorted({r[0] for r in rows})
@@ -126,7 +139,7 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> Lang
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         for i in random.permutation(learned):
-            lang, buckets, shares = rows[i]
+            lang, buckets, shares, _ = rows[i]
             hidden = shares @ embedding[buckets]
             p = np.exp((z := hidden @ softmax + bias) - z.max())
             p /= p.sum()
@@ -136,23 +149,24 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> Lang
             bias -= 0.1 * rate * p
             # Shares are small, so rows of the table take a step scaled up by their number.
             embedding[buckets] -= np.outer(shares * min(len(buckets), 100), step)
-    scores = np.hstack([embedding @ softmax, _familiarity([rows[i] for i in learned], languages)])
-    return _calibrated(LanguageModel(languages, scores.astype(np.float32), bias), [rows[i] for i in aside])
+    held = _log_shares([rows[i] for i in learned], languages)
+    scores = np.hstack([embedding @ softmax, held.max(axis=1, keepdims=True)]).astype(np.float32)
+    return _calibrated(LanguageModel(languages, scores, bias), held, [rows[i] for i in aside])
 
 
-def _familiarity(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str]) -> np.ndarray:
+def _log_shares(rows: list[LabelledText], languages: list[str]) -> np.ndarray:
     """Log share of each language's texts that hold each bucket, counts raised by a half."""
     held, known = np.zeros((1 << BUCKET_BITS, len(languages))), np.zeros(len(languages))
-    for lang, buckets, _ in rows:
+    for lang, buckets, _, _ in rows:
         held[buckets, languages.index(lang)] += 1
         known[languages.index(lang)] += 1
     return np.log((held + 0.5) / (known + 1))
 
 
-def _calibrated(model: LanguageModel, rows: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
-    averages = np.array([shares @ model.scores[buckets] for _, buckets, shares in rows])
-    logits, familiar = averages[:, :len(model.languages)] + model.bias, averages[:, len(model.languages):]
-    truth = np.array([model.languages.index(lang) for lang, _, _ in rows])
+def _calibrated(model: LanguageModel, held: np.ndarray, rows: list[LabelledText]) -> LanguageModel:
+    averages = np.array([shares @ model.scores[buckets] for _, buckets, shares, _ in rows])
+    logits = averages[:, :-1] + model.bias
+    truth = np.array([model.languages.index(lang) for lang, *_ in rows])
 
     def probabilities(temperature: float) -> np.ndarray:
         p = np.exp((logits - logits.max(axis=1, keepdims=True)) / temperature)
@@ -162,12 +176,14 @@ def _calibrated(model: LanguageModel, rows: list[tuple[str, np.ndarray, np.ndarr
     model.temperature = min(
         np.geomspace(0.1, 10, 41), key=lambda t: -np.log(np.maximum(probabilities(t)[each, truth], 1e-12)).sum()
     )
-    level = np.quantile(familiar.max(axis=1), LOST_SHARE)
+    subwords = np.array([n for *_, n in rows])
+    model.usual = float(averages[:, -1].mean())
+    level = np.quantile(model.familiarity(averages[:, -1], subwords), LOST_SHARE)
     if len(model.languages) > 1:
         # Without its own language's column, a text stands for one in a language not learned.
-        foreign = familiar.copy()
-        foreign[each, truth] = -np.inf
-        level = min(level, np.quantile(foreign.max(axis=1), FOUND_SHARE))
+        others = [np.delete(held, i, axis=1).max(axis=1) for i in range(len(model.languages))]
+        foreign = np.array([shares @ others[i][buckets] for i, (_, buckets, shares, _) in zip(truth, rows)])
+        level = min(level, (level + np.quantile(model.familiarity(foreign, subwords), FOUND_SHARE)) / 2)
     model.reject_below = float(level)
     return model
 
@@ -224,7 +240,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _best(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place of each text's likeliest language, its probability, and the text's highest familiarity."""
+    """Place of each text's likeliest language, its probability, and the text's familiarity."""
     if not model.languages:
         return np.zeros(len(column), int), np.zeros(len(column)), np.zeros(len(column))
     buckets, offsets = _subwords(column)
@@ -235,9 +251,9 @@ def _best(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
         total += np.add.reduceat(model.scores[keys], bounds, axis=0)[::2]
     sizes = sum(np.diff(offsets) - n + 1 for n in SUBWORDS)
     averages = total / sizes[:, None]
-    logits = (averages[:, :len(model.languages)] + model.bias) / model.temperature
+    logits = (averages[:, :-1] + model.bias) / model.temperature
     p = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return p.argmax(axis=1), p.max(axis=1) / p.sum(axis=1), averages[:, len(model.languages):].max(axis=1)
+    return p.argmax(axis=1), p.max(axis=1) / p.sum(axis=1), model.familiarity(averages[:, -1], sizes)
 
 
 def predict_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,8 +215,8 @@ def test_learning_takes_a_bounded_number_of_subwords(spark):
     # A made-up text of random letters holds nearly every subword bucket.
     letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), 300_000)
     rows = language.training_rows(spark.createDataFrame([("en", "".join(letters)), ("de", "kurz")], "lang string, text string"))
-    assert sorted(len(buckets) for _, buckets, _ in rows)[1] == language.MAX_SUBWORDS
-    assert all(shares.sum() == pytest.approx(1, abs=1e-3) for _, _, shares in rows)
+    assert sorted(len(buckets) for _, buckets, *_ in rows)[1] == language.MAX_SUBWORDS
+    assert all(shares.sum() == pytest.approx(1, abs=1e-3) for _, _, shares, _ in rows)
 
 
 def test_toxicity_finds_disguised_terms_and_spares_exceptions(spark):
