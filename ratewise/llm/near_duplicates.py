@@ -122,9 +122,9 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of rows (id, signature, bands) that share a band and look similar: a > b, estimate.
+    """Pairs of rows (id, signature, bands) that share a band and look similar: a > b, estimate, crowded.
 
-    Rows are sorted by band and a second hash over range partitions, so that a band with
+    ``crowded`` pairs share only bands in which not all pairs are compared.  Rows are sorted by band and a second hash over range partitions, so that a band with
     very many rows spreads over several tasks.
     """
     width = len(_FACTORS) * KEPT_BITS // 64
@@ -149,16 +149,16 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
                 first_id[carried], first_bits[carried] = head_id[0], head_bits[0]
             place, head_id, head_bits = grown, first_id, first_bits
             new = np.arange(done, len(band))
-            found = [(ids[new], head_id[new], bits[new], head_bits[new])]
+            found = [(ids[new], head_id[new], bits[new], head_bits[new], place[new] > NEIGHBOURS)]
             for back in range(1, NEIGHBOURS + 1):
                 near = new[(place[new] >= back) & (new >= back) & ((back == 1) | (place[new] <= NEIGHBOURS))]
-                found.append((ids[near], ids[near - back], bits[near], bits[near - back]))
-            a, b, x, y = (np.concatenate(c) for c in zip(*found))
+                found.append((ids[near], ids[near - back], bits[near], bits[near - back], place[near] > NEIGHBOURS))
+            a, b, x, y, crowded = (np.concatenate(c) for c in zip(*found))
             estimate = estimated_similarity(x, y)
             good = (estimate >= MIN_ESTIMATE) & (a != b)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.maximum(a, b)[good]), pa.array(np.minimum(a, b)[good]), pa.array(estimate[good])],
-                ["a", "b", "estimate"],
+                [pa.array(np.maximum(a, b)[good]), pa.array(np.minimum(a, b)[good]), pa.array(estimate[good]), pa.array(crowded[good])],
+                ["a", "b", "estimate", "crowded"],
             )
             keep = slice(-NEIGHBOURS, None)
             band, ids, bits, place, head_id, head_bits = (v[keep] for v in (band, ids, bits, place, head_id, head_bits))
@@ -166,8 +166,8 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     banded = sets.select("id", "signature", F.explode("bands").alias("band"))
     order = F.xxhash64("id", "band")
     ranged = banded.repartitionByRange("band", order).sortWithinPartitions("band", order)
-    pairs = ranged.select("band", "id", "signature").mapInArrow(run, "a bigint, b bigint, estimate double")
-    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+    pairs = ranged.select("band", "id", "signature").mapInArrow(run, "a bigint, b bigint, estimate double, crowded boolean")
+    return pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.min("crowded").alias("crowded"))
 
 
 def joining_links(ids: np.ndarray, groups: np.ndarray, bits: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
@@ -252,8 +252,12 @@ def crowded_links(sets: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub")
     )
     crowded = tables.stored(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") != F.col("high"))).select("band", "hub"), "crowded-bands")
-    ties = banded.join(tables.sent_if_small(crowded), "band").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    crowds = tables.stored(components(tables.stored(ties.distinct(), "crowd-ties")).toDF("id", "crowd"), "crowds")
+    # Bands that share a text belong to one crowd.  Only their hubs are linked, not all their texts.
+    hubs = banded.join(tables.sent_if_small(crowded), "band").groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    hubs = tables.stored(hubs.select("id", F.array_min("hubs").alias("hub"), "hubs"), "crowd-hubs")
+    ties = hubs.select(F.col("hub").alias("b"), F.explode("hubs").alias("a")).where("a != b").distinct()
+    joined = tables.stored(components(ties).toDF("hub", "crowd"), "joined-hubs")
+    crowds = tables.stored(hubs.join(joined, "hub", "left").select("id", F.coalesce("crowd", "hub").alias("crowd")), "crowds")
     members = grouped.drop("bands").join(crowds, "id")
     sizes = tables.stored(members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / PIECE_SHINGLES).cast("int").alias("pieces")), "crowd-sizes")
     filled = with_shingles(docs.join(tables.sent_if_small(crowds.select("id")), "id", "left_semi").dropDuplicates(["id"]))
@@ -321,22 +325,33 @@ def _compared_texts(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after further links (a, b): only the links between groups are followed."""
+    of = {c: groups.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab"}
+    between = links.join(of["a"], "a", "left").join(of["b"], "b", "left").select(
+        F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")
+    )
+    joined = components(between)
+    moved = groups.join(joined.toDF("component", "_to"), "component", "left").select("id", F.coalesce("_to", "component").alias("component"))
+    return tables.stored(moved.union(joined.join(groups, "id", "left_anti")), "groups")
+
+
 def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     """Components of the confirmed pairs, testing no pair whose ends are already connected.
 
     In the first pass each document tests the smallest id it may be a copy of; in the
-    second, each group that came of it does so again.  The third tests all pairs left.
-    Crowded bands are then searched for links between the groups that remain.
+    second, each group that came of it does so again.  The third tests all pairs left but
+    the crowded ones: crowded bands are then searched for links between the groups that remain.
     """
     compared = _compared_texts(pairs, rows)
-    tested = links = groups = None
+    tested = groups = None
     for last in (False, False, True):
         if groups is None:
             left = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
         else:
             of = {c: groups.select(F.col("id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab"}
             left = (
-                pairs.join(tested, ["a", "b"], "left_anti")
+                (pairs.where("NOT crowded") if last else pairs).join(tested, ["a", "b"], "left_anti")
                 .join(of["a"], "a", "left").join(of["b"], "b", "left")
                 .select("a", "b", "estimate", F.coalesce("_a", "a").alias("group_a"), F.coalesce("_b", "b").alias("group_b"))
                 .where("group_a != group_b")
@@ -347,12 +362,12 @@ def _linked_groups(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFr
         left = tables.stored(left.select("a", "b"), "tested-pairs")
         tested = left if tested is None else tested.union(left)
         found = tables.stored(confirmed(left, compared), "confirmed-pairs")
-        if links is not None and found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        if groups is None:
+            groups = components(found)
+        elif not found.isEmpty():
+            groups = _joined_groups(groups, found)
     found = tables.stored(crowded_links(sets, groups, rows), "crowded-links")
-    return groups if found.isEmpty() else components(links.union(found))
+    return groups if found.isEmpty() else _joined_groups(groups, found)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -351,3 +351,25 @@ def test_crowded_bands_join_all_groups_that_near_copies_connect(spark, monkeypat
     got = {i: i for i in sets} | {r["id"]: r["component"] for r in components.components(links).collect()}
     assert got == want and 1 < len(set(want.values())) < 200
     assert near_duplicates.crowded_links(signed, docs.selectExpr("id", "0L AS component"), docs).count() == 0
+
+
+def test_pairs_tested_text_by_text_grow_with_the_texts(spark, monkeypatch):
+    """300 made-up edits of one text make thousands of similar pairs, few of which are links."""
+    draw = np.random.default_rng(6)
+    rows = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(120)]
+        for at in draw.choice(120, 3, replace=False):
+            words[at] = f"changed{i}x{at}"
+        rows.append((i, " ".join(words)))
+    tested, confirmed = [], near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", lambda pairs, docs: tested.append(pairs.count()) or confirmed(pairs, docs))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    sets = {i: shingles(t) for i, t in rows}
+    want = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+    assert sum(tested) < 10 * len(rows)
