@@ -6,9 +6,11 @@ was 0 or 1 after that context in the training texts.  Context-tree weighting mix
 estimators of all depths: a node's weight is the posterior probability that no longer
 context is needed there.
 
-The tree has one node for each context and choice of the corpus and lives in tables, one
-per depth, that grow with the corpus.  Texts are scored in chunks: the distinct byte
-sequences and words of a chunk meet their scores in joins, and come back to its texts.
+The tree has one node for each context and choice of the corpus.  Only counts of byte
+sequences are stored.  All nodes below two preceding bytes form a subtree, which a task
+builds from its counts; the nodes above, at most 65,535, are sent to every task.  Texts are
+scored in chunks: the distinct byte sequences and words of a chunk travel in lists, one for
+each subtree, and come back with their scores.
 """
 
 from __future__ import annotations
@@ -34,7 +36,11 @@ END_OF_TEXT = 0
 _DOC_BITS = np.uint64(16)
 _FLUSH_KEYS = 2_000_000
 # Text of a chunk: the more, the more often a byte sequence is looked up only once.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
+# Nodes with one preceding byte: that byte and the decided bits of the next.
+_TOP = 1 << 16
+_WORD_PARTS = 1 << 10
 
 
 def byte_sequences(column: pa.Array, depth: int) -> np.ndarray:
@@ -106,76 +112,143 @@ def count_sequences(docs: DataFrame, depth: int) -> DataFrame:
     return partial.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def log_gamma(x: Column) -> Column:
+def _part(kind: int, key: np.ndarray | Column) -> np.ndarray | Column:
+    """Where a key is looked up: a byte sequence in the subtree of the two bytes before its last."""
+    if isinstance(key, Column):
+        return (F.shiftright(key, 8).bitwiseAND(_TOP - 1) if kind == BYTES else key.bitwiseAND(_WORD_PARTS - 1)).cast("int")
+    return ((key >> np.uint64(8)) & np.uint64(_TOP - 1) if kind == BYTES else key & np.uint64(_WORD_PARTS - 1)).astype(np.int32)
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for positive values (Stirling's series from 8 up)."""
-    shift = x
+    shift = x.copy()
     for i in range(1, 8):
-        shift = shift * (x + i)
+        shift *= x + i
     y = x + 8
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
-
-
-def _weighted(nodes: DataFrame, deepest: bool) -> DataFrame:
-    """Adds each node's evidence and weight to node, zeros, ones and below (its children's evidence)."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    alone = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-    own = nodes.withColumn("_alone", alone)
-    if deepest:
-        return own.select("node", "zeros", "ones", F.col("_alone").alias("evidence"), F.lit(1.0).alias("weight"))
-    more = F.col("below") - F.col("_alone")
-    both = F.greatest("below", "_alone") + F.log1p(F.exp(-F.abs(more))) - math.log(2)
-    return own.select("node", "zeros", "ones", both.alias("evidence"), (1 / (1 + F.exp(more))).alias("weight"))
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - np.log(shift)
+
+
+def _alone(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Evidence of a node's own estimator."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def _mixed(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence of nodes whose children have the evidence ``below``, and the weight of their own estimators."""
+    alone = _alone(zeros, ones)
+    evidence = np.logaddexp(below, alone) - math.log(2)
+    return evidence, np.exp(alone - math.log(2) - evidence)
+
+
+def _choices(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight nodes of each sequence (its context, then a 1 and the decided bits) and what is chosen there."""
+    last, bit = (keys & 0xFF)[:, None], np.arange(8)
+    return ((keys >> 8 << 8)[:, None] | last >> (8 - bit) | 1 << bit).ravel(), (last >> (7 - bit) & 1).ravel()
+
+
+def _subtree(keys: np.ndarray, n: np.ndarray, depth: int) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+    """Nodes of a subtree by depth from 2 on, as (node, zeros, ones, weight), and the evidence of the first."""
+    node, one = _choices(keys)
+    n = np.repeat(n, 8)
+    node, at = np.unique(node, return_inverse=True)
+    summed = lambda values: np.bincount(at, weights=values, minlength=len(node))
+    zeros, ones = summed(n * (1 - one)), summed(n * one)
+    evidence = _alone(zeros, ones)
+    levels = [(node, zeros, ones, np.ones(len(node)))]
+    for d in range(depth - 1, 1, -1):
+        node, at = np.unique(node & ((1 << 8 * (d + 1)) - 1), return_inverse=True)
+        zeros, ones = summed(zeros), summed(ones)
+        evidence, weight = _mixed(zeros, ones, summed(evidence))
+        levels.insert(0, (node, zeros, ones, weight))
+    return levels, evidence
+
+
+def _top(counts: DataFrame, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node with one preceding byte: the settled part of the mixture, the share open below, and P(1) if it stops there."""
+
+    def run(part: pa.Table) -> pa.Table:
+        levels, evidence = _subtree(part.column("key").to_numpy(), part.column("n").to_numpy(), depth)
+        node, at = np.unique(levels[0][0] & (_TOP - 1), return_inverse=True)
+        sums = [np.bincount(at, weights=v, minlength=len(node)) for v in (levels[0][1], levels[0][2], evidence)]
+        return pa.table([node, *sums], ["node", "zeros", "ones", "below"])
+
+    subtrees = counts.where(F.col("kind") == BYTES).groupBy(_part(BYTES, F.col("key")).alias("part"))
+    nodes = subtrees.applyInArrow(run, "node bigint, zeros double, ones double, below double").groupBy("node").agg(
+        *(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))
+    ).toArrow()
+    zeros, ones, below = np.zeros((3, _TOP))
+    for dense, name in ((zeros, "zeros"), (ones, "ones"), (below, "below")):
+        dense[nodes.column("node").to_numpy()] = nodes.column(name).to_numpy()
+    evidence, weight = _mixed(zeros, ones, below)
+    # Nodes of no preceding byte, then their children; a node that training never reached takes its parent's P(1).
+    over = lambda values: values.reshape(-1, 256).sum(axis=0)
+    settled, left, stop = np.zeros(256), np.ones(256), np.full(256, 0.5)
+    root = over(zeros), over(ones), _mixed(over(zeros), over(ones), over(evidence))[1]
+    for a, b, own in (root, (zeros, ones, weight)):
+        settled, left, stop = (np.resize(v, len(a)) for v in (settled, left, stop))
+        here = (b + 0.5) / (a + b + 1)
+        stop = np.where(a + b > 0, settled + left * here, stop)
+        settled, left = settled + left * own * here, left * (1 - own)
+    return settled, left, stop
+
+
+def _sequence_logs(keys: np.ndarray, trained: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, ...], depth: int) -> np.ndarray:
+    """log10 P(last byte | the bytes before it) of ``keys`` of one subtree with the counts ``n`` of ``trained``."""
+    node, one = _choices(keys)
+    settled, left, stop = top
+    p, above = stop[node & (_TOP - 1)], np.arange(_TOP)
+    for d, (known, zeros, ones, weight) in enumerate(_subtree(trained, n, depth)[0] if len(trained) else [], 2):
+        parent = np.searchsorted(above, known & ((1 << 8 * d) - 1))
+        here = (ones + 0.5) / (zeros + ones + 1)
+        settled, left = settled[parent], left[parent]
+        stop = settled + left * here
+        settled, left, above = settled + left * weight * here, left * (1 - weight), known
+        wanted = node & ((1 << 8 * (d + 1)) - 1)
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        p = np.where(known[at] == wanted, stop[at], p)
+    return np.log10(np.where(one == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+
+
+def _looked_up(counts: DataFrame, asked: DataFrame, depth: int) -> DataFrame:
+    """``asked`` (_for, kind, part, keys) with the ``found`` value of each key: a sequence's log10 probability, a word's count."""
+    top = _top(counts, depth)
+
+    def run(seen: pa.Table, lists: pa.Table) -> pa.Table:
+        if not len(lists):
+            return pa.table([[]] * 4, schema)
+        listed = lists.column("keys").combine_chunks()
+        keys, at = np.unique(listed.flatten().to_numpy(), return_inverse=True)
+        trained, n = seen.column("key").to_numpy(), seen.column("n").to_numpy()
+        if lists.column("kind")[0].as_py() == BYTES:
+            values = _sequence_logs(keys, trained, n, top, depth)
+        else:
+            values = np.zeros(len(keys))
+            known = np.isin(trained, keys)
+            values[np.searchsorted(keys, trained[known])] = n[known]
+        ends = np.append(0, np.cumsum(listed.value_lengths().to_numpy())).astype(np.int32)
+        found = pa.ListArray.from_arrays(pa.array(ends), pa.array(values[at]))
+        return pa.table([lists.column("_for"), lists.column("kind"), listed, found], schema)
+
+    schema = pa.schema([("_for", pa.int64()), ("kind", pa.int8()), ("keys", pa.list_(pa.int64())), ("found", pa.list_(pa.float64()))])
+    part = F.when(F.col("kind") == BYTES, _part(BYTES, F.col("key"))).otherwise(_part(WORD, F.col("key")))
+    seen = counts.select("kind", part.alias("part"), "key", "n")
+    return seen.groupBy("kind", "part").cogroup(asked.groupBy("kind", "part")).applyInArrow(
+        run, "_for bigint, kind tinyint, keys array<bigint>, found array<double>"
+    )
 
 
 def sequence_scores(counts: DataFrame, wanted: DataFrame, depth: int = DEPTH) -> DataFrame:
     """log10 P(last byte | the bytes before it) of each distinct ``wanted.key``: key, value.
 
-    Keys are packed sequences of depth + 1 bytes; ``counts`` comes from
-    :func:`count_sequences`.  Wanted sequences join the tree with a count of 0, which
-    changes no other node.  Where training never saw a context, the mixture stops at the
-    next shorter one.
+    Keys are packed sequences of depth + 1 bytes, with a depth of at least 2; ``counts``
+    comes from :func:`count_sequences`.  Where training never saw a context, the mixture
+    stops at the next shorter one.
     """
-    seen = counts.where(F.col("kind") == BYTES).select("key", "n", F.lit(False).alias("wanted"))
-    asked = wanted.select("key").distinct().select("key", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("wanted"))
-    sequences = tables.stored(
-        seen.unionByName(asked).groupBy("key").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted")), "sequences"
+    asked = wanted.select("key").distinct().groupBy(_part(BYTES, F.col("key")).alias("part")).agg(F.collect_list("key").alias("keys"))
+    asked = asked.select(F.lit(0).cast("bigint").alias("_for"), F.lit(BYTES).cast("tinyint").alias("kind"), "part", "keys")
+    return _looked_up(counts, asked, depth).select(F.explode(F.arrays_zip("keys", "found")).alias("s")).select(
+        F.col("s.keys").alias("key"), F.col("s.found").alias("value")
     )
-    # A node is its context, then a 1 and the bits of the last byte that are already decided.
-    last, context = F.col("key").bitwiseAND(0xFF), F.shiftleft(F.shiftright("key", 8), 8)
-    choices = sequences.select("*", F.explode(F.array(*(
-        F.struct(
-            context.bitwiseOR(F.shiftright(last, 8 - bit)).bitwiseOR(F.lit(1 << bit)).alias("node"),
-            F.shiftright(last, 7 - bit).bitwiseAND(1).alias("one"),
-        )
-        for bit in range(8)
-    ))).alias("c")).select("key", "n", "wanted", "c.node", "c.one")
-
-    parent = lambda d: F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1).cast("bigint"))
-    nodes = choices.groupBy("node").agg(F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"))
-    levels = [tables.stored(_weighted(nodes, True), f"nodes-{depth}")]
-    for d in range(depth, 0, -1):
-        nodes = levels[0].groupBy(parent(d).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("evidence").alias("below")
-        )
-        levels.insert(0, tables.stored(_weighted(nodes, False), f"nodes-{d - 1}"))
-
-    # From the root down: the settled part of the mixture, the share still open, and P(1) if it stops here.
-    mixed = None
-    for d, level in enumerate(levels):
-        if mixed is None:
-            level = level.withColumns({"_settled": F.lit(0.0), "_open": F.lit(1.0), "_above": F.lit(0.5)})
-        else:
-            level = level.withColumn("_parent", parent(d)).join(mixed, "_parent")
-        here = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        mixed = level.select(
-            F.col("node").alias("_parent"),
-            (F.col("_settled") + F.col("_open") * F.col("weight") * here).alias("_settled"),
-            (F.col("_open") * (1 - F.col("weight"))).alias("_open"),
-            F.when(F.col("zeros") + F.col("ones") > 0, F.col("_settled") + F.col("_open") * here).otherwise(F.col("_above")).alias("_above"),
-        )
-    found = mixed.select(F.col("_parent").alias("node"), F.col("_above").alias("p"))
-    chosen = F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return choices.where("wanted").join(found, "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
 
 
 def _word_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,25 +261,42 @@ def _word_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def _lists(kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted ``keys`` by part: the kind and part of each list, its length, and all keys."""
+    part = _part(kind, keys)
+    order = np.argsort(part, kind="stable")
+    parts, sizes = _runs(part[order])
+    return np.full(len(parts), kind, dtype=np.int8), parts, sizes, keys[order].view(np.int64)
+
+
 def _in_chunks(docs: DataFrame, depth: int) -> DataFrame:
-    """``docs`` with the _chunk of each row; a chunk's first row lists its distinct _bytes and _words."""
+    """``docs`` with the _chunk of each row; some rows list what their chunk must look up in _asked."""
 
-    names = [*docs.columns, "_chunk", "_bytes", "_words"]
+    names = [*docs.columns, "_chunk", "_asked"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        chunk, size = TaskContext.get().partitionId() << 32, 0
+        listed = [np.zeros(0, dtype=np.uint64)] * 2
         for batch in batches:
-            for part in texts.slices(batch, max_bytes=_CHUNK_BYTES):
+            for part in texts.slices(batch, max_bytes=_SLICE_BYTES):
                 column = part.column("text")
+                if size >= _CHUNK_BYTES:
+                    chunk, size, listed = chunk + 1, 0, [listed[0][:0]] * 2
+                size += pc.sum(pc.binary_length(column)).as_py() or 0
                 keys = _runs(byte_sequences(column, depth) >> _DOC_BITS)[0], np.unique(_word_runs(column)[0])
-                lists = [
-                    pa.ListArray.from_arrays(pa.array([0] + [len(k)] * len(part), pa.int32()), pa.array(k.view(np.int64)))
-                    for k in keys
-                ]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), chunk)), *lists], names)
-                chunk += 1
-
-    return docs.mapInArrow(run, tables.widened(docs, "_chunk bigint, _bytes array<bigint>, _words array<bigint>"))
+                new = [np.setdiff1d(k, known, assume_unique=True) for k, known in zip(keys, listed)]
+                listed = [np.sort(np.concatenate(both), kind="stable") for both in zip(listed, new)]
+                kinds, parts, sizes, values = (np.concatenate(c) for c in zip(*(_lists(kind, k) for kind, k in enumerate(new))))
+                ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                lists = pa.StructArray.from_arrays(
+                    [pa.array(kinds), pa.array(parts), pa.ListArray.from_arrays(ends, pa.array(values))], ["kind", "part", "keys"]
+                )
+                asked = pa.ListArray.from_arrays(pa.array([0] + [len(lists)] * len(part), pa.int32()), lists)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), chunk)), asked], names)
+
+    return docs.mapInArrow(
+        run, tables.widened(docs, "_chunk bigint, _asked array<struct<kind: tinyint, part: int, keys: array<bigint>>>")
+    )
 
 
 _SCORES = {
@@ -232,46 +322,38 @@ def score(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     tokens, slots = int(total["n"] or 0), int(total["n"] or 0) + int(total["v"]) + 1
 
     chunks = tables.stored(_in_chunks(docs, depth), "text-chunks")
-    listed = lambda kind, name: chunks.where(F.size(name) > 0).select(
-        F.col("_chunk").alias("_for"), F.lit(kind).cast("tinyint").alias("kind"), F.explode(name).alias("key")
-    )
-    by_bytes = listed(BYTES, "_bytes")
-    values = tables.stored(
-        sequence_scores(counts, by_bytes, depth).select(F.lit(BYTES).cast("tinyint").alias("kind"), "key", "value")
-        .unionByName(known.select("kind", "key", F.col("n").cast("double").alias("value"))),
-        "sequence-scores",
-    )
-    wanted = by_bytes.unionByName(listed(WORD, "_words")).join(values, ["kind", "key"])
-
-    def run(part: pa.Table, found: pa.Table) -> pa.Table:
-        column = part.column("text").combine_chunks()
-        kind, key, value = (found.column(c).to_numpy() for c in ("kind", "key", "value"))
-        key = key.view(np.uint64)
-
-        def looked_up(of: int, keys: np.ndarray) -> np.ndarray:
-            own, values = key[kind == of], value[kind == of]
-            order = np.argsort(own)
-            # Words that training never saw have no value.
-            own, values = np.append(own[order], np.uint64(0)), np.append(values[order], 0.0)
-            at = np.searchsorted(own[:-1], keys)
-            return np.where(own[at] == keys, values[at], 0.0)
-
-        sequences = byte_sequences(column, depth)
-        distinct, n = _runs(sequences >> _DOC_BITS)
-        summed = lambda rows, each: np.bincount(rows, weights=each, minlength=len(part))
-        logs = summed((sequences & np.uint64(0xFFFF)).astype(np.int64), np.repeat(looked_up(BYTES, distinct), n))
-        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) + 1
-        words, rows = _word_runs(column)
-        count = looked_up(WORD, words)
-        scores = [
-            logs, -logs * math.log2(10) / sizes,
-            np.bincount(rows, minlength=len(part)), summed(rows, count > 0).astype(np.int64),
-            np.full(len(part), tokens), summed(rows, np.log10(count + 1) - math.log10(slots)),
-        ]
-        return pa.table([*(part.column(c) for c in kept), *map(pa.array, scores)], [*kept, *_SCORES])
+    asked = chunks.select(F.col("_chunk").alias("_for"), F.explode("_asked").alias("a")).select("_for", "a.*")
+
+    def run(rows: pa.Table, lists: pa.Table) -> pa.Table:
+        kinds, found = lists.column("kind").to_numpy(), {}
+        for kind in (BYTES, WORD):
+            own = lists.filter(pa.array(kinds == kind))
+            keys, values = (own.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "found"))
+            order = np.argsort(keys.view(np.uint64))
+            found[kind] = keys.view(np.uint64)[order], values[order]
+        looked_up = lambda kind, keys: found[kind][1][np.searchsorted(found[kind][0], keys)]
+        scored = []
+        for batch in rows.combine_chunks().to_batches():
+            for part in texts.slices(batch, max_bytes=_SLICE_BYTES):
+                column = part.column("text")
+                sequences = byte_sequences(column, depth)
+                distinct, n = _runs(sequences >> _DOC_BITS)
+                summed = lambda rows, each: np.bincount(rows, weights=each, minlength=len(part))
+                logs = summed((sequences & np.uint64(0xFFFF)).astype(np.int64), np.repeat(looked_up(BYTES, distinct), n))
+                sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) + 1
+                words, at = _word_runs(column)
+                count = looked_up(WORD, words)
+                scores = [
+                    logs, -logs * math.log2(10) / sizes,
+                    np.bincount(at, minlength=len(part)), summed(at, count > 0).astype(np.int64),
+                    np.full(len(part), tokens), summed(at, np.log10(count + 1) - math.log10(slots)),
+                ]
+                scored.append(pa.table([*(part.column(c) for c in kept), *map(pa.array, scores)], [*kept, *_SCORES]))
+        return pa.concat_tables(scored)
 
     schema = tables.widened(docs, ", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
-    return chunks.drop("_bytes", "_words").groupBy("_chunk").cogroup(wanted.groupBy("_for")).applyInArrow(run, schema)
+    wanted = _looked_up(counts, asked, depth)
+    return chunks.drop("_asked").groupBy("_chunk").cogroup(wanted.groupBy("_for")).applyInArrow(run, schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,14 @@ def test_tree_scores_equal_a_tree_with_one_node_for_each_context(spark):
     assert [found[i] for i in range(len(want))] == pytest.approx(want)
 
 
+def test_scoring_writes_texts_and_no_tree_nodes(docs, monkeypatch):
+    rows = docs.select("doc_id", "text")
+    counts, written, stored = tables.stored(context_tree.count_sequences(rows, 4), "test-counts"), [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda df, name: written.append(df.count()) or stored(df, name))
+    assert context_tree.score(rows, counts).count() == rows.count()
+    assert sum(written) == rows.count()
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     words = {"en": "the of and to in that was with for this are from".split(), "de": "der die und das nicht mit von ist auch für ein eine".split()}
