@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratewise.functions.columns import histogram_bin
@@ -116,3 +117,17 @@ def test_short_factors_skip_blocks_without_changing_the_lists(spark):
     needed = {r["user_id"]: r["needed"] for r in first.collect()}
     assert needed[99] == 20
     assert sum(20 - n for n in needed.values()) > 20 * len(users) / 2
+
+
+def test_best_books_of_a_block_equal_a_full_sort():
+    """Made-up factors with many equal scores, and a reader without valid factors."""
+    draw = np.random.default_rng(4)
+    readers = draw.integers(0, 3, (40, 4)).astype(float)
+    readers[7] = np.nan
+    books = draw.integers(0, 3, (90, 4)).astype(float)
+    users = pd.DataFrame({"user_id": np.arange(40), "features": list(readers)})
+    items = pd.DataFrame({"isbn": [f"{i:03d}" for i in range(90)], "features": list(books)})
+    found = ranking._block_top_k(10, np.array([9.0, 1.0]))(users, items.sample(frac=1, random_state=1))
+    best = np.argsort(-(readers @ books.T), axis=1, kind="stable")[:, :10]
+    assert found["isbn"].tolist() == [f"{i:03d}" for i in best.ravel()]
+    assert found["user_id"].tolist() == np.repeat(np.arange(40), 10).tolist()
