@@ -6,10 +6,13 @@ import datetime as dt
 import random
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 
 from ratewise.operators import accounts, editions, similarity
 from ratewise.operators.components import connected_components
+from ratewise.operators.stored import stored
 from ratewise.plans import backtesting, curation, neighbours
 from tests.helpers import assert_same, data_dir
 
@@ -39,6 +42,44 @@ def test_busy_readers_count_in_every_pair(spark, monkeypatch):
     assert want and got == want
 
 
+def test_pairs_of_busy_readers_are_not_written(spark, monkeypatch):
+    """Eight readers who rated all of 200 books share 19,900 pairs; only ratings and nearest books are stored."""
+    written = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    rated = [(u, f"b{i:03}", 1 + (u * i) % 10) for u in range(8) for i in range(200)]
+    got = similarity.similar_books(spark.createDataFrame(rated, "user_id bigint, isbn string, rating int")).collect()
+    assert len(got) == 2_000 and {r["n_common"] for r in got} == {8}
+    assert max(written) <= 2_000
+
+
+@pytest.mark.parametrize("at_once", [1, 40, 300, 4_000_000])
+def test_common_readers_do_not_depend_on_how_many_are_counted_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(similarity, "TRIPLES_AT_ONCE", at_once)
+    draw = random.Random(3)
+    rated = {(u, b): draw.randint(0, 10) for u in range(30) for b in draw.sample(range(20), draw.randint(1, 15))}
+    table = pd.DataFrame([(b, u, r) for (u, b), r in rated.items()], columns=["book", "user_id", "rating"])
+    left, right = table[table["book"] < 12], table[table["book"] >= 8]
+    got = {(a, b): (n, p) for found in similarity._common(left, right, 5) for a, b, n, p in zip(*(x.tolist() for x in found))}
+    want = {}
+    for a in range(12):
+        for b in range(8, 20):
+            common = [u for u in range(30) if (u, a) in rated and (u, b) in rated]
+            if a != b and len(common) >= 5:
+                want[a, b] = len(common), sum(rated[u, a] * rated[u, b] for u in common)
+    assert want and got == want
+
+
+def test_similarities_round_halves_up():
+    values = np.array([0.0078125, 0.1234565, 0.12345649999, 0.9999995, 1.0, 0.0])
+    assert similarity._millionths(values).tolist() == [7813, 123457, 123456, 1_000_000, 1_000_000, 0]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_repaired_ids_match_sql_and_stay_repaired(spark, tmp_path, scale):
     tables = data_dir(scale)
